@@ -5,29 +5,40 @@ title + ' ' + description with no ASCII letter or digit directly before or
 after it.  This is not ``\\b``: "t-sql" and "my_sql" contain "sql", "mysql"
 and "python3" contain neither "sql" nor "python".
 
-Two plans give the same rows:
+The rule has a token form that makes matching cheap.  Split the text into
+its maximal runs of ``[a-z0-9]``: a phrase that is itself one such run
+("python", "sql", "r") occurs exactly when it is one of the text's tokens,
+so all such phrases are found at once by a hash-based ``array_intersect``
+with the posting's distinct tokens.  Any other phrase ("power bi", "c++",
+".net") contains an anchor, its longest letter-digit run, which must then
+also be a token of the text; only phrases whose anchor is present are
+checked with their boundary regex.
+
+Two plans use this:
 
 * ``inline`` (taxonomies up to ``INLINE_PHRASE_LIMIT`` phrases): the phrases
-  become literal expressions, one cheap ``contains`` guard and one compiled
-  regex per phrase, evaluated in the scan's codegen stage.  No shuffle.
-* ``anchored`` (any size): every phrase has an anchor, its longest run of
-  letters and digits, which must occur as a whole token of the text.  The
-  distinct tokens of each posting are joined to the anchors, and only those
-  candidates are checked with the phrase's regex.  Work grows with the
-  tokens, not with tokens x phrases.
+  are literals in one expression evaluated in the scan's stage, with each
+  regex compiled once per task.  No shuffle.
+* ``anchored`` (any size): the distinct tokens of each posting are joined to
+  a table of anchors and only those candidates are checked; work grows with
+  the number of tokens, not with tokens x phrases.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import strip_whitespace
 
-INLINE_PHRASE_LIMIT = 2000
+INLINE_PHRASE_LIMIT = 5000
 
 _ALNUM = "a-z0-9"
 _TOKEN = f"[{_ALNUM}]+"
+_BEFORE = f"(?<![{_ALNUM}])"
+_AFTER = f"(?![{_ALNUM}])"
 
 
 def taxonomy_phrases(taxonomy: DataFrame) -> DataFrame:
@@ -41,10 +52,6 @@ def taxonomy_phrases(taxonomy: DataFrame) -> DataFrame:
             .distinct())
 
 
-_BEFORE = f"(?<![{_ALNUM}])"
-_AFTER = f"(?![{_ALNUM}])"
-
-
 def phrase_pattern(phrase: str) -> str:
     """Java regex: the literal phrase with no ASCII letter or digit beside it."""
     quoted = "\\Q" + phrase.replace("\\E", "\\E\\\\E\\Q") + "\\E"
@@ -58,10 +65,22 @@ def phrase_pattern_column(phrase: Column) -> Column:
     return F.concat(F.lit(_BEFORE), quoted, F.lit(_AFTER))
 
 
+def is_single_token(phrase: str) -> bool:
+    """True when the phrase is one run of ASCII letters and digits."""
+    return re.fullmatch(_TOKEN, phrase) is not None
+
+
+def phrase_anchor(phrase: str) -> str | None:
+    """The phrase's longest run of ASCII letters and digits (first on ties)."""
+    runs = re.findall(_TOKEN, phrase)
+    return max(runs, key=len) if runs else None
+
+
 def phrase_anchor_column(phrase: Column) -> Column:
-    """The phrase's longest run of ASCII letters and digits, null if it has none."""
+    """A longest letter-digit run of the phrase as a column, null if none."""
     runs = F.regexp_extract_all(phrase, F.lit(_TOKEN), 0)
-    longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("r"))))
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"),
+                                                               r.alias("r"))))
     return longest.getField("r")
 
 
@@ -70,35 +89,53 @@ def searched_text(title: Column, description: Column) -> Column:
     return F.concat(F.lower(title), F.lit(" "), F.lower(description))
 
 
+def text_tokens(text: Column) -> Column:
+    """Distinct maximal runs of ASCII letters and digits of a lower-cased text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+
+
 def _sql_string(value: str) -> str:
-    """A SQL string literal (the analyzer reads it, so quotes and backslashes are escaped)."""
+    """A Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _phrase_array_sql(phrases: list[tuple[str, str]]) -> str:
-    """SQL for a literal array of struct(skill, category, pattern)."""
-    items = [f"named_struct('skill', {_sql_string(s)}, 'category', {_sql_string(c)}, "
-             f"'pattern', {_sql_string(phrase_pattern(s))})"
-             for c, s in sorted(set(phrases), key=lambda p: (p[1], p[0]))]
-    if not items:
-        return "array()"
-    return "array(" + ", ".join(items) + ")"
+def _sql_array(values) -> str:
+    return "array(" + ", ".join(_sql_string(v) for v in values) + ")"
 
 
-def _inline_hits(text_col: str, phrases: list[tuple[str, str]]) -> Column:
-    """Array of ``struct(skill, category)`` whose phrase occurs in ``text_col``.
+def inline_skill_hits(text_col: str, tokens_col: str, present_col: str, skills) -> Column:
+    """Array of the distinct ``skills`` found, as one literal expression.
 
-    The taxonomy is one constant array; per posting it is filtered first by
-    a plain ``contains`` (cheap, rules out most phrases) and then by the
-    phrase's boundary regex.  Everything stays in the JVM.
+    ``text_col`` holds the searched text, ``tokens_col`` its ``text_tokens``
+    and ``present_col`` the anchors found among them (``present_anchors``).
     """
-    if not phrases:
-        return F.array().cast("array<struct<skill:string,category:string>>")
-    arr = _phrase_array_sql(phrases)
-    return F.expr(
-        f"transform(filter(filter({arr}, p -> contains({text_col}, p.skill)), "
-        f"p -> regexp({text_col}, p.pattern)), "
-        f"p -> named_struct('skill', p.skill, 'category', p.category))")
+    skills = sorted(set(skills))
+    single = [s for s in skills if is_single_token(s)]
+    other = [s for s in skills if not is_single_token(s)]
+    parts = []
+    if single:
+        parts.append(f"array_intersect({tokens_col}, {_sql_array(single)})")
+    if other:
+        tests = []
+        for s in other:
+            a = phrase_anchor(s)
+            gate = (f"array_contains({present_col}, {_sql_string(a)})" if a
+                    else f"contains({text_col}, {_sql_string(s)})")
+            tests.append(f"IF({gate} AND {text_col} RLIKE {_sql_string(phrase_pattern(s))}, "
+                         f"{_sql_string(s)}, NULL)")
+        parts.append(f"array_compact(array({', '.join(tests)}))")
+    if not parts:
+        return F.array().cast("array<string>")
+    return F.expr(parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})")
+
+
+def present_anchors(tokens_col: str, skills) -> Column:
+    """Anchors of the multi-token ``skills`` that occur among the tokens."""
+    anchors = sorted({phrase_anchor(s) for s in set(skills)
+                      if not is_single_token(s) and phrase_anchor(s)})
+    if not anchors:
+        return F.array().cast("array<string>")
+    return F.expr(f"array_intersect({tokens_col}, {_sql_array(anchors)})")
 
 
 def _collect_bounded(phrases: DataFrame, limit: int) -> list[tuple[str, str]] | None:
@@ -123,14 +160,19 @@ def skill_mentions(postings: DataFrame, phrases: DataFrame, carry=(),
         inline = _collect_bounded(phrases, INLINE_PHRASE_LIMIT)
         if inline is None and method == "inline":
             raise ValueError(f"more than {INLINE_PHRASE_LIMIT} phrases; use method='anchored'")
-    if inline is not None:
-        text = searched_text(F.col(title_col), F.col(description_col))
-        with_text = postings.select("job_id", *carry, text.alias("_text"))
-        return (with_text
-                .select("job_id", *carry, F.explode(_inline_hits("_text", inline)).alias("h"))
-                .select("job_id", F.col("h.skill").alias("skill"),
-                        F.col("h.category").alias("category"), *carry))
-    return _anchored_mentions(postings, phrases, carry, title_col, description_col)
+    if inline is None:
+        return _anchored_mentions(postings, phrases, carry, title_col, description_col)
+    spark = postings.sparkSession
+    # The size check above bounds this table, so broadcasting it is safe.
+    categories = F.broadcast(spark.createDataFrame(inline, "category string, skill string"))
+    text = searched_text(F.col(title_col), F.col(description_col))
+    skills = [s for _, s in inline]
+    docs = (postings.select("job_id", *carry, text.alias("_text"))
+            .withColumn("_tokens", text_tokens(F.col("_text")))
+            .withColumn("_present", present_anchors("_tokens", skills)))
+    hits = inline_skill_hits("_text", "_tokens", "_present", skills)
+    found = docs.select("job_id", *carry, F.explode(hits).alias("skill"))
+    return found.join(categories, "skill").select("job_id", "skill", "category", *carry)
 
 
 def _anchored_mentions(postings: DataFrame, phrases: DataFrame, carry, title_col: str,
@@ -142,9 +184,9 @@ def _anchored_mentions(postings: DataFrame, phrases: DataFrame, carry, title_col
         raise ValueError("phrases without a letter or digit need method='inline'")
     text = searched_text(F.col(title_col), F.col(description_col))
     docs = postings.select("job_id", *carry, text.alias("_text"))
-    tokens = docs.select("job_id", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.col("_text"), F.lit(_TOKEN), 0))).alias("anchor"))
-    candidates = tokens.join(keyed, "anchor").select("job_id", "category", "skill", "pattern")
+    tokens = docs.select("job_id", F.explode(text_tokens(F.col("_text"))).alias("anchor"))
+    candidates = (tokens.join(keyed, "anchor")
+                  .select("job_id", "category", "skill", "pattern"))
     return (candidates.join(docs, "job_id")
             .where(F.expr("_text rlike pattern"))
             .select("job_id", "skill", "category", *carry)
