@@ -15,6 +15,7 @@ location pattern compiled once; the kept view ids are exploded.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,8 +140,9 @@ def location_text(view: dict) -> str:
 def invalid_location_views(spark, view_rows: list[dict]) -> list:
     """Ids of views whose location text is not a valid Java regular expression.
 
-    Patterns are compiled by Spark itself, all at once; only when that fails
-    are they tried one by one to find the culprits.
+    Patterns are compiled by Spark itself.  Those Python's parser accepts are
+    tried together in one probe and the rest one by one; if the joint probe
+    fails, the list is halved until the culprits are isolated.
     """
     texts = [(v["view_id"], location_text(v)) for v in view_rows if location_text(v)]
     if not texts:
@@ -155,14 +157,34 @@ def invalid_location_views(spark, view_rows: list[dict]) -> list:
         except Exception:  # an invalid pattern raises during planning
             return False
 
-    if compiles([t for _, t in texts]):
-        return []
-    bad = [vid for vid, t in texts if not compiles([t])]
+    def invalid(group):
+        if compiles([t for _, t in group]):
+            return []
+        if len(group) == 1:
+            return [group[0][0]]
+        mid = len(group) // 2
+        return invalid(group[:mid]) + invalid(group[mid:])
+
+    # Python's parser flags the likely culprits first; Spark has the final say.
+    suspects = [(vid, t) for vid, t in texts if not _python_compiles(t)]
+    likely_ok = [(vid, t) for vid, t in texts if _python_compiles(t)]
+    if compiles([t for _, t in likely_ok]):
+        bad = [vid for vid, t in suspects if not compiles([t])]
+    else:
+        bad = invalid(texts)
     for vid in bad:
         log.warning("saved view %s has an invalid location pattern and keeps nothing", vid)
     return bad
 
 
+def _python_compiles(pattern: str) -> bool:
+    try:
+        re.compile(pattern)
+        return True
+    except re.error:
+        return False
+
+
 def _view_predicate(view: dict, dated: Column, invalid: set) -> Column:
     if view["view_id"] in invalid:
         return F.lit(False)

@@ -187,3 +187,67 @@ SELECT category, count(*) AS mentions, count(DISTINCT job_id) AS postings,
 FROM view_mentions GROUP BY category"""
 
 
+
+
+# ------------------------------------------------------------ whole refresh
+
+def refresh_views(spark: SparkSession, staged: DataFrame, skills: DataFrame,
+                  views: DataFrame, out_dir: str) -> DataFrame:
+    """Compute every panel of every saved view from stored tables; write each panel.
+
+    Returns, per panel and view, the number of rows written (views without
+    rows in a panel are absent from that panel's count).
+    """
+    from hirelens.sources.tables import read_table, replace_table
+    rows = dash.read_views(views)
+    invalid = dash.invalid_location_views(spark, rows)
+    kept = dash.view_postings(staged.select("job_id", "role_family", "location", "posted_date"),
+                              rows, invalid)
+    replace_table(kept.select("view_id", "job_id", "role_family", "posted_date"), out_dir,
+                  "view_jobs")
+    jobs = read_table(spark, out_dir, "view_jobs")
+    mentions = (jobs.join(skills.select("job_id", "skill", "category"), "job_id")
+                .select("view_id", "job_id", "skill", "category", "role_family", "posted_date"))
+    replace_table(mentions, out_dir, "view_mentions")
+    mentions = read_table(spark, out_dir, "view_mentions")
+    panels = {
+        "view_kpis": dash.view_kpis(views, jobs, mentions),
+        "view_top_skills": dash.view_top_skills(mentions, views),
+        "view_skill_trend": dash.view_skill_trend(mentions, views),
+        "view_top_skills_by_role": dash.view_top_skills_by_role(mentions),
+        "view_skill_options": dash.view_skill_options(mentions),
+    }
+    counts = [jobs.groupBy("view_id").count().select(F.lit("view_jobs").alias("panel"), "view_id",
+                                                     F.col("count").alias("rows")),
+              mentions.groupBy("view_id").count().select(F.lit("view_mentions").alias("panel"),
+                                                         "view_id", F.col("count").alias("rows"))]
+    for name, panel in panels.items():
+        replace_table(panel, out_dir, name)
+        stored = read_table(spark, out_dir, name)
+        counts.append(stored.groupBy("view_id").count().select(
+            F.lit(name).alias("panel"), "view_id", F.col("count").alias("rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def skill_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dashboard's whole refresh from the stored staged and skill tables.
+
+    Builds the warehouse tables first (under ``out_dir``), then refreshes
+    every panel of every saved view from them.
+    """
+    from hirelens.plans.warehouse import SKILLS_TABLE, STAGED_TABLE, write_warehouse
+    from hirelens.session import run_dir
+    from hirelens.sources.tables import read_table
+    root = out_dir or run_dir(spark, "dashboard")
+    write_warehouse(spark, data_dir, f"{root}/warehouse")
+    staged = read_table(spark, f"{root}/warehouse", STAGED_TABLE)
+    skills = read_table(spark, f"{root}/warehouse", SKILLS_TABLE)
+    return refresh_views(spark, staged, skills, inputs.views(spark, data_dir), f"{root}/panels")
+
+
+# Mentions per skill over all staged postings (no view filter).
+SKILL_COUNTS_SQL_ALL = f"""WITH {DEFAULT_VIEW_CTE}
+SELECT skill, count(*) AS mentions FROM mentions GROUP BY skill"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +40,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, where jobs keep work tables.
 
     Reads ``spark.checkpoint.dir`` (or the folder set through
-    ``SparkContext.setCheckpointDir``).  There is no fallback to a local
-    temporary folder: on a cluster that would not be visible to executors.
+    ``SparkContext.setCheckpointDir``).  Only a local-mode session without
+    one gets a fresh temporary folder; on a cluster a machine-local folder
+    would not be visible to executors, so the setting is required there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-"))
+        path = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
