@@ -62,10 +62,21 @@ def land_raw_postings(raw: DataFrame, index_column: str = "record_id") -> DataFr
     return raw.select(*cols)
 
 
-def cleaned_records(raw: DataFrame, key_length: int = DEFAULT_KEY_LENGTH) -> DataFrame:
-    """Per raw row: ``record_id``, ``job_id`` and the cleaned staged fields."""
+_LONG_TEXT = {"Description": "description_short", "Descriptions": "description_full"}
+
+
+def cleaned_records(raw: DataFrame, key_length: int = DEFAULT_KEY_LENGTH,
+                    clean_long_text: bool = True) -> DataFrame:
+    """Per raw row: ``record_id``, ``job_id`` and the cleaned staged fields.
+
+    With ``clean_long_text`` False the two description columns are passed on
+    as landed, to be cleaned after deduplication (``finish_staging``), so the
+    expensive pass over long texts runs once per surviving posting and after
+    the shuffle rather than in the scan.
+    """
     require_columns(raw, ("record_id",) + SCRAPED_COLUMNS, "raw postings")
-    cleaned = {c: clean_text(F.col(c)) for c in SCRAPED_TEXT_COLUMNS}
+    cleaned = {c: clean_text(F.col(c)) if clean_long_text or c not in _LONG_TEXT else F.col(c)
+               for c in SCRAPED_TEXT_COLUMNS}
     key = job_id(cleaned["Title"], cleaned["Company"], cleaned["Location"],
                  cleaned["Date"], cleaned["Links"], key_length)
     return raw.select(
@@ -108,8 +119,16 @@ def keep_first_record(records: DataFrame) -> DataFrame:
 
 
 def finish_staging(survivors: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
-                   keep_record_id: bool = False) -> DataFrame:
-    """Add ``posted_date`` and ``role_family`` and order the staged columns."""
+                   keep_record_id: bool = False, clean_long_text: bool = False) -> DataFrame:
+    """Add ``posted_date`` and ``role_family`` and order the staged columns.
+
+    ``clean_long_text`` cleans the descriptions here, for survivors built
+    from ``cleaned_records(..., clean_long_text=False)``.
+    """
+    if clean_long_text:
+        survivors = (survivors
+                     .withColumn("description_short", clean_text(F.col("description_short")))
+                     .withColumn("description_full", clean_text(F.col("description_full"))))
     out = (survivors
            .withColumn("posted_date", resolve_posted_date(F.col("posted_date_raw"), snapshot))
            .withColumn("role_family", role_family(F.col("title"))))
@@ -125,8 +144,8 @@ def stage_postings(raw: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
     ``keep_record_id`` adds the surviving record's id as a 13th column, which
     later upserts need to decide whether a new record replaces the survivor.
     """
-    survivors = keep_first_record(cleaned_records(raw, key_length))
-    return finish_staging(survivors, snapshot, keep_record_id)
+    survivors = keep_first_record(cleaned_records(raw, key_length, clean_long_text=False))
+    return finish_staging(survivors, snapshot, keep_record_id, clean_long_text=True)
 
 
 def merge_postings(staged_with_record: DataFrame, new_raw: DataFrame,

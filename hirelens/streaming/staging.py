@@ -35,13 +35,13 @@ SKILL_CHANGES = "skill_changes"
 def survivor_updates(landed: DataFrame) -> DataFrame:
     """Streaming survivors per job_id (record_id and cleaned fields)."""
     survivor = F.min(F.struct(*[F.col(c) for c in _SURVIVOR_FIELDS])).alias("s")
-    return (cleaned_records(landed).groupBy("job_id").agg(survivor)
+    return (cleaned_records(landed, clean_long_text=False).groupBy("job_id").agg(survivor)
             .select("job_id", *[F.col(f"s.{c}").alias(c) for c in _SURVIVOR_FIELDS]))
 
 
 def _write_batch(table_dir: str, phrases: DataFrame | None, snapshot: dt.date):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = finish_staging(batch, snapshot, keep_record_id=True).persist()
+        rows = finish_staging(batch, snapshot, keep_record_id=True, clean_long_text=True).persist()
         rows.write.mode("overwrite").parquet(f"{table_dir}/{CHANGES}/batch={batch_id:012d}")
         if phrases is not None:
             skills = skill_mentions(rows, phrases, carry=("record_id",))
