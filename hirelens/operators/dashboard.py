@@ -203,17 +203,30 @@ def _view_predicate(view: dict, dated: Column, invalid: set) -> Column:
     return cond & (date_ok | ~dated)
 
 
-def view_postings(staged: DataFrame, view_rows: list[dict], invalid=()) -> DataFrame:
-    """Staged postings with ``view_id``: one row per (view, posting kept by it)."""
+def with_view_ids(staged: DataFrame, view_rows: list[dict], invalid=()) -> DataFrame:
+    """Staged postings with ``view_ids``: the saved views that keep each posting.
+
+    Work that depends only on the posting (skill matching) can run on these
+    rows before ``explode_views`` multiplies them by views.
+    """
     invalid = set(invalid)
     dated = F.col("_dated")
     kept = [F.when(_view_predicate(v, dated, invalid), F.lit(v["view_id"]).cast("bigint"))
             for v in view_rows]
-    if not kept:
-        return staged.withColumn("view_id", F.lit(None).cast("bigint")).where(F.lit(False))
-    with_flag = staged.withColumn("_dated", any_dated(staged))
-    ids = F.array_compact(F.array(*kept))
-    return (with_flag.select("*", F.explode(ids).alias("view_id")).drop("_dated"))
+    ids = F.array_compact(F.array(*kept)) if kept else F.array().cast("array<bigint>")
+    return (staged.withColumn("_dated", any_dated(staged))
+            .withColumn("view_ids", ids).drop("_dated")
+            .where(F.size("view_ids") > 0))
+
+
+def explode_views(rows: DataFrame) -> DataFrame:
+    """One row per (view, row) from rows carrying ``view_ids``."""
+    return rows.select("*", F.explode("view_ids").alias("view_id")).drop("view_ids")
+
+
+def view_postings(staged: DataFrame, view_rows: list[dict], invalid=()) -> DataFrame:
+    """Staged postings with ``view_id``: one row per (view, posting kept by it)."""
+    return explode_views(with_view_ids(staged, view_rows, invalid))
 
 
 def view_kpis(view_ids: DataFrame, view_jobs: DataFrame, view_mentions: DataFrame) -> DataFrame:

@@ -107,15 +107,33 @@ _SURVIVOR_FIELDS = ("record_id", "title", "company", "location", "rating", "post
                     "salary_raw", "job_link", "description_short", "description_full")
 
 
-def keep_first_record(records: DataFrame) -> DataFrame:
-    """One row per ``job_id``: the fields of its smallest ``record_id``.
+# Staged columns computed from others, and what they are computed from.
+_DERIVED = {"posted_date": "posted_date_raw", "role_family": "title"}
+
+
+def survivor_fields(columns=None) -> list[str]:
+    """record_id plus the stored fields needed for the staged ``columns``."""
+    if columns is None:
+        return list(_SURVIVOR_FIELDS)
+    unknown = set(columns) - set(STAGED_COLUMNS) - {"record_id"}
+    if unknown:
+        raise ValueError(f"not staged columns: {', '.join(sorted(unknown))}")
+    needed = {_DERIVED.get(c, c) for c in columns}
+    return [c for c in _SURVIVOR_FIELDS if c == "record_id" or c in needed]
+
+
+def keep_first_record(records: DataFrame, fields=None) -> DataFrame:
+    """One row per ``job_id``: the ``fields`` of its smallest ``record_id``.
 
     Works on ``cleaned_records`` output, or on already-staged rows that
-    carry ``record_id`` (which makes it the merge step of an upsert).
+    carry ``record_id`` (which makes it the merge step of an upsert).  Only
+    the listed fields travel through the shuffle; record_id comes first in
+    the struct, so it alone decides the minimum.
     """
-    survivor = F.min(F.struct(*[F.col(c) for c in _SURVIVOR_FIELDS])).alias("s")
+    fields = list(fields or _SURVIVOR_FIELDS)
+    survivor = F.min(F.struct(*[F.col(c) for c in fields])).alias("s")
     return (records.groupBy("job_id").agg(survivor)
-            .select("job_id", *[F.col(f"s.{c}").alias(c) for c in _SURVIVOR_FIELDS]))
+            .select("job_id", *[F.col(f"s.{c}").alias(c) for c in fields]))
 
 
 def finish_staging(survivors: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
@@ -125,27 +143,40 @@ def finish_staging(survivors: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
     ``clean_long_text`` cleans the descriptions here, for survivors built
     from ``cleaned_records(..., clean_long_text=False)``.
     """
+    have = set(survivors.columns)
+    out = survivors
     if clean_long_text:
-        survivors = (survivors
-                     .withColumn("description_short", clean_text(F.col("description_short")))
-                     .withColumn("description_full", clean_text(F.col("description_full"))))
-    out = (survivors
-           .withColumn("posted_date", resolve_posted_date(F.col("posted_date_raw"), snapshot))
-           .withColumn("role_family", role_family(F.col("title"))))
-    cols = list(STAGED_COLUMNS) + (["record_id"] if keep_record_id else [])
+        for c in ("description_short", "description_full"):
+            if c in have:
+                out = out.withColumn(c, clean_text(F.col(c)))
+    if "posted_date_raw" in have:
+        out = out.withColumn("posted_date", resolve_posted_date(F.col("posted_date_raw"), snapshot))
+    if "title" in have:
+        out = out.withColumn("role_family", role_family(F.col("title")))
+    cols = [c for c in STAGED_COLUMNS if c in out.columns]
+    if keep_record_id:
+        cols.append("record_id")
     return out.select(*cols)
 
 
 def stage_postings(raw: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
                    key_length: int = DEFAULT_KEY_LENGTH,
-                   keep_record_id: bool = False) -> DataFrame:
+                   keep_record_id: bool = False, columns=None) -> DataFrame:
     """Staged postings: cleaned, keyed, dated, classified, one row per ``job_id``.
 
     ``keep_record_id`` adds the surviving record's id as a 13th column, which
     later upserts need to decide whether a new record replaces the survivor.
+    ``columns`` limits the result to those staged columns (job_id is always
+    kept); the survivor then carries only the fields they need through the
+    shuffle, and the scan reads only those plus the five key fields.
     """
-    survivors = keep_first_record(cleaned_records(raw, key_length, clean_long_text=False))
-    return finish_staging(survivors, snapshot, keep_record_id, clean_long_text=True)
+    fields = survivor_fields(columns)
+    survivors = keep_first_record(cleaned_records(raw, key_length, clean_long_text=False), fields)
+    out = finish_staging(survivors, snapshot, keep_record_id, clean_long_text=True)
+    if columns is None:
+        return out
+    keep = ["job_id"] + [c for c in STAGED_COLUMNS if c in columns and c != "job_id"]
+    return out.select(*keep, *(["record_id"] if keep_record_id else []))
 
 
 def merge_postings(staged_with_record: DataFrame, new_raw: DataFrame,
@@ -157,12 +188,21 @@ def merge_postings(staged_with_record: DataFrame, new_raw: DataFrame,
     stored survivor replaces its values.  Because the rule is a minimum, the
     result equals a full restage and merging the same batch twice changes
     nothing.  Output keeps ``record_id`` so the result can be merged again.
+
+    Only postings the batch touches are re-aggregated: stored rows are split
+    by a semi and an anti join against the batch's keys (a broadcast when the
+    batch is small), and untouched rows pass through without a shuffle of
+    their own.
     """
     require_columns(staged_with_record, ("record_id",) + STAGED_COLUMNS, "staged postings")
-    stored = staged_with_record.select("job_id", *_SURVIVOR_FIELDS)
-    incoming = cleaned_records(new_raw, key_length).select("job_id", *_SURVIVOR_FIELDS)
-    return finish_staging(keep_first_record(stored.unionByName(incoming)), snapshot,
-                          keep_record_id=True)
+    stored = staged_with_record.select("job_id", *_SURVIVOR_FIELDS, "posted_date", "role_family")
+    incoming = cleaned_records(new_raw, key_length)
+    touched = incoming.select("job_id").distinct()
+    kept = stored.join(touched, "job_id", "left_anti")
+    contested = (stored.join(touched, "job_id", "left_semi").select("job_id", *_SURVIVOR_FIELDS)
+                 .unionByName(incoming.select("job_id", *_SURVIVOR_FIELDS)))
+    merged = finish_staging(keep_first_record(contested), snapshot, keep_record_id=True)
+    return kept.select(*STAGED_COLUMNS, "record_id").unionByName(merged)
 
 
 def duplicate_postings(raw: DataFrame, key_length: int = DEFAULT_KEY_LENGTH) -> DataFrame:

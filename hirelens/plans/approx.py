@@ -22,5 +22,5 @@ def approx_top_skills(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
 
 def approx_companies_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct employers asking for each skill."""
-    staged = inputs.staged(spark, data_dir)
+    staged = inputs.staged(spark, data_dir, columns=("company",) + inputs.SKILL_TEXT)
     return approx.approx_companies_per_skill(inputs.mentions(spark, data_dir, staged, ("company",)))

@@ -17,12 +17,12 @@ from hirelens.plans.sql_common import DEFAULT_VIEW_CTE, STAGED_POSTINGS_CTE
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest posted date over all staged postings."""
-    return dash.date_bounds(inputs.staged(spark, data_dir))
+    return dash.date_bounds(inputs.staged(spark, data_dir, columns=("posted_date",)))
 
 
 def role_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role families offered by the role selector."""
-    return dash.role_options(inputs.staged(spark, data_dir))
+    return dash.role_options(inputs.staged(spark, data_dir, columns=("role_family",)))
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,10 @@ def category_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- saved views
 
+# Staged columns the saved-view filters read.
+VIEW_COLUMNS = ("role_family", "location", "posted_date")
+
+
 def _views(spark: SparkSession, data_dir: str):
     views = inputs.views(spark, data_dir)
     rows = dash.read_views(views)
@@ -87,20 +91,24 @@ def _views(spark: SparkSession, data_dir: str):
 
 
 def _view_postings(spark: SparkSession, data_dir: str, staged: DataFrame | None = None):
+    """Saved views and the staged postings carrying the ids of the views keeping them."""
     views, rows, invalid = _views(spark, data_dir)
-    staged = inputs.staged(spark, data_dir) if staged is None else staged
-    return views, dash.view_postings(staged, rows, invalid)
+    if staged is None:
+        staged = inputs.staged(spark, data_dir, columns=VIEW_COLUMNS + inputs.SKILL_TEXT)
+    return views, dash.with_view_ids(staged, rows, invalid)
 
 
 def view_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(view_id, job_id) for every posting each saved view keeps."""
     _, kept = _view_postings(spark, data_dir)
-    return kept.select("view_id", "job_id")
+    return dash.explode_views(kept).select("view_id", "job_id")
 
 
 def _view_mentions_of(kept: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Skill rows of each kept posting, matched once per posting, then per view."""
     from hirelens.operators.skills import skill_mentions
-    return (skill_mentions(kept, phrases, carry=("view_id", "role_family", "posted_date"))
+    found = skill_mentions(kept, phrases, carry=("view_ids", "role_family", "posted_date"))
+    return (dash.explode_views(found)
             .select("view_id", "job_id", "skill", "category", "role_family", "posted_date"))
 
 
@@ -113,7 +121,7 @@ def view_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts of every saved view."""
     views, kept = _view_postings(spark, data_dir)
-    return dash.view_kpis(views, kept.select("view_id", "job_id"),
+    return dash.view_kpis(views, dash.explode_views(kept).select("view_id", "job_id"),
                           _view_mentions_of(kept, inputs.phrases(spark, data_dir)))
 
 

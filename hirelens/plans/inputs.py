@@ -21,9 +21,15 @@ def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW, ["record_id", *SCRAPED_COLUMNS])
 
 
-def staged(spark: SparkSession, data_dir: str, keep_record_id: bool = False) -> DataFrame:
-    """Staged postings computed from the raw table."""
-    return stage_postings(raw_postings(spark, data_dir), keep_record_id=keep_record_id)
+# Staged columns that skill matching reads.
+SKILL_TEXT = ("title", "description_full")
+
+
+def staged(spark: SparkSession, data_dir: str, keep_record_id: bool = False,
+           columns=None) -> DataFrame:
+    """Staged postings computed from the raw table, limited to ``columns`` if given."""
+    return stage_postings(raw_postings(spark, data_dir), keep_record_id=keep_record_id,
+                          columns=columns)
 
 
 def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +45,8 @@ def mentions(spark: SparkSession, data_dir: str, postings: DataFrame, carry=())
 def default_view(spark: SparkSession, data_dir: str,
                  carry=("role_family", "posted_date")) -> tuple[DataFrame, DataFrame]:
     """Jobs kept by the default dashboard view and their skill mentions."""
-    jobs = default_view_jobs(staged(spark, data_dir))
+    jobs = default_view_jobs(staged(spark, data_dir,
+                                    columns=SKILL_TEXT + ("posted_date",) + tuple(carry)))
     return jobs, mentions(spark, data_dir, jobs, carry)
 
 

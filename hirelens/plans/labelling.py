@@ -17,8 +17,12 @@ from hirelens.sources.csv import read_csv_table, write_csv
 log = logging.getLogger(__name__)
 
 
+# Staged columns the labelling and model schema reads.
+POSTING_COLUMNS = ("title", "location", "description_full")
+
+
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.fetch_postings(inputs.staged(spark, data_dir))
+    return lab.fetch_postings(inputs.staged(spark, data_dir, columns=POSTING_COLUMNS))
 
 
 def export_label_file(df: DataFrame, path: str) -> DataFrame:
@@ -49,7 +53,8 @@ def make_label_sample(spark: SparkSession, data_dir: str, n: int = 250, seed: in
 
 def prefill_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The label file with each label replaced by the rule-based role family."""
-    filled = lab.prefill_labels(inputs.labels(spark, data_dir), inputs.staged(spark, data_dir))
+    filled = lab.prefill_labels(inputs.labels(spark, data_dir),
+                                inputs.staged(spark, data_dir, columns=("role_family",)))
     return export_label_file(filled, out_dir or run_dir(spark, "prefilled_labels"))
 
 
@@ -112,7 +117,7 @@ def prepare_label_set(spark: SparkSession, data_dir: str, n: int = 250, seed: in
                       out_dir: str | None = None) -> DataFrame:
     """Sample, prefill from the title rules, canonicalise; each step written as CSV."""
     root = out_dir or run_dir(spark, "label_set")
-    staged = inputs.staged(spark, data_dir)
+    staged = inputs.staged(spark, data_dir, columns=POSTING_COLUMNS + ("role_family",))
     sample = export_label_file(lab.make_label_sample(lab.fetch_postings(staged), n, seed),
                                f"{root}/sample")
     filled = export_label_file(lab.prefill_labels(sample, staged), f"{root}/prefilled")

@@ -19,7 +19,7 @@ from hirelens.operators import labels as lab
 from hirelens.operators import predictions as pred
 from hirelens.operators.skills import extract_skills
 from hirelens.plans import inputs
-from hirelens.plans.labelling import training_examples
+from hirelens.plans.labelling import POSTING_COLUMNS, training_examples
 from hirelens.session import run_dir
 from hirelens.sources.csv import write_csv
 from hirelens.sources.tables import read_table, replace_table
@@ -35,7 +35,7 @@ def _model_docs(postings: DataFrame) -> DataFrame:
 
 def model_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier input text of every staged posting."""
-    return _model_docs(lab.fetch_postings(inputs.staged(spark, data_dir)))
+    return _model_docs(lab.fetch_postings(inputs.staged(spark, data_dir, columns=POSTING_COLUMNS)))
 
 
 def _training_docs(spark: SparkSession, data_dir: str):
@@ -185,7 +185,7 @@ def predicted_role_reports(spark: SparkSession, data_dir: str,
     root = out_dir or run_dir(spark, "predicted_reports")
     predict_role_family(spark, data_dir, root)
     stored = read_table(spark, root, PREDICTIONS_TABLE)
-    staged = inputs.staged(spark, data_dir)
+    staged = inputs.staged(spark, data_dir, columns=("location",) + inputs.SKILL_TEXT)
     mix = pred.role_mix_by_location(staged, stored).select(
         F.lit("role_mix_by_location").alias("report"), F.col("location").alias("group_a"),
         F.col("pred_role_family").alias("group_b"), F.col("postings").alias("count"))

@@ -12,41 +12,42 @@ from hirelens.plans.sql_common import MENTIONS_CTE, STAGED_POSTINGS_CTE
 
 def location_role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based role mix per location, every group."""
-    return rep.location_role_mix(inputs.staged(spark, data_dir))
+    return rep.location_role_mix(inputs.staged(spark, data_dir, columns=("location", "role_family")))
 
 
 def daily_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged postings per posted date and role family."""
-    return rep.daily_postings(inputs.staged(spark, data_dir))
+    return rep.daily_postings(inputs.staged(spark, data_dir, columns=("posted_date", "role_family")))
 
 
 def company_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer and skill: mentions and the employer's posting count."""
-    staged = inputs.staged(spark, data_dir)
+    staged = inputs.staged(spark, data_dir, columns=("company",) + inputs.SKILL_TEXT)
     return rep.company_skill_demand(staged, inputs.mentions(spark, data_dir, staged, ("company",)))
 
 
 def role_skill_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each role family's postings that mention each skill."""
-    staged = inputs.staged(spark, data_dir)
+    staged = inputs.staged(spark, data_dir, columns=("role_family",) + inputs.SKILL_TEXT)
     return rep.role_skill_share(staged, inputs.mentions(spark, data_dir, staged, ("role_family",)))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings mentioning each pair of distinct skills."""
-    staged = inputs.staged(spark, data_dir)
+    staged = inputs.staged(spark, data_dir, columns=inputs.SKILL_TEXT)
     return rep.skill_pairs(inputs.mentions(spark, data_dir, staged))
 
 
 def postings_without_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged postings in which no taxonomy skill was found."""
-    staged = inputs.staged(spark, data_dir)
+    staged = inputs.staged(spark, data_dir, columns=("role_family",) + inputs.SKILL_TEXT)
     return rep.postings_without_skills(staged, extract_skills(staged, inputs.phrases(spark, data_dir)))
 
 
 def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label rows whose posting id matches no staged posting."""
-    return rep.unmatched_labels(inputs.labels(spark, data_dir), inputs.staged(spark, data_dir))
+    return rep.unmatched_labels(inputs.labels(spark, data_dir),
+                                inputs.staged(spark, data_dir, columns=()))
 
 
 # --------------------------------------------------------------- checking SQL

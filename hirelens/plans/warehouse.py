@@ -66,7 +66,8 @@ def taxonomy_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill table of all staged postings."""
-    return tag_skills(inputs.staged(spark, data_dir), inputs.phrases(spark, data_dir))
+    return tag_skills(inputs.staged(spark, data_dir, columns=inputs.SKILL_TEXT),
+                      inputs.phrases(spark, data_dir))
 
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +87,16 @@ def profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, column count and column names of the staged postings."""
-    return profile(inputs.staged(spark, data_dir))
+    """Row count, column count and column names of the staged postings.
+
+    The count needs only the posting keys, so it runs on a key-only staging;
+    the names come from the full table's schema, which costs no work.
+    """
+    names = inputs.staged(spark, data_dir).columns
+    keys = inputs.staged(spark, data_dir, columns=())
+    return keys.agg(F.count(F.lit(1)).alias("row_count")).select(
+        "row_count", F.lit(len(names)).cast("bigint").alias("column_count"),
+        F.array(*[F.lit(c) for c in names]).alias("column_names"))
 
 
 def write_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
