@@ -185,22 +185,67 @@ def _python_compiles(pattern: str) -> bool:
         return False
 
 
+def role_predicate(role: str | None) -> Column:
+    """Role family equals ``role`` exactly; "all" (or None) keeps every posting."""
+    if role is None or role == "all":
+        return F.lit(True)
+    return F.col("role_family") == F.lit(role)
+
+
+def location_predicate(text: str | None, literal: bool = False) -> Column:
+    """Location searched for the trimmed ``text``, ignoring Unicode case.
+
+    By default ``text`` is a Java regular expression found anywhere in the
+    location; ``literal`` searches for it as plain text.  Blank keeps all.
+    """
+    text = (text or "").strip()
+    if not text:
+        return F.lit(True)
+    if literal:
+        return F.lower(F.col("location")).contains(text.lower())
+    return F.col("location").rlike("(?iu)" + text)
+
+
+def date_predicate(start=None, end=None, dated: Column | None = None) -> Column:
+    """Posted date within [start, end] (a None bound is open); undated rows fail.
+
+    With ``dated`` (whether any posting has a date) false, nothing is
+    filtered, as when no date could be parsed at all.
+    """
+    ok = F.col("posted_date").isNotNull()
+    if start is not None:
+        ok = ok & (F.col("posted_date") >= F.lit(start))
+    if end is not None:
+        ok = ok & (F.col("posted_date") <= F.lit(end))
+    return ok if dated is None else (ok | ~dated)
+
+
+def filter_role(jobs: DataFrame, role: str | None) -> DataFrame:
+    """Postings of one role family, or all for "all"."""
+    return jobs.where(role_predicate(role))
+
+
+def filter_location(jobs: DataFrame, text: str | None, literal: bool = False) -> DataFrame:
+    """Postings whose location matches the search text."""
+    return jobs.where(location_predicate(text, literal))
+
+
+def filter_dates(jobs: DataFrame, start=None, end=None) -> DataFrame:
+    """Postings dated within [start, end]; when no posting has a date, all of them."""
+    return jobs.where(date_predicate(start, end, any_dated(jobs)))
+
+
+def filtered_mentions(skills: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Skill rows of the kept postings, with their role family and posted date."""
+    return skills.join(jobs.select("job_id", "role_family", "posted_date"), "job_id")
+
+
 def _view_predicate(view: dict, dated: Column, invalid: set) -> Column:
     if view["view_id"] in invalid:
         return F.lit(False)
-    cond = F.lit(True)
-    role = view.get("role_choice")
-    if role != "all":
-        cond = cond & (F.col("role_family") == F.lit(role))
-    text = location_text(view)
-    if text:
-        cond = cond & F.col("location").rlike("(?iu)" + text)
-    date_ok = F.col("posted_date").isNotNull()
-    if view.get("start_date") is not None:
-        date_ok = date_ok & (F.col("posted_date") >= F.lit(view["start_date"]))
-    if view.get("end_date") is not None:
-        date_ok = date_ok & (F.col("posted_date") <= F.lit(view["end_date"]))
-    return cond & (date_ok | ~dated)
+    return (role_predicate(view.get("role_choice"))
+            & location_predicate(location_text(view))
+            & date_predicate(view.get("start_date"), view.get("end_date"), dated))
 
 
 def with_view_ids(staged: DataFrame, view_rows: list[dict], invalid=()) -> DataFrame:

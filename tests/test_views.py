@@ -62,3 +62,21 @@ def test_view_top_skills_respect_top_n(spark, small_dir):
     limits = {r.view_id: r.top_n for r in inputs.views(spark, small_dir).collect()}
     for r in top.groupBy("view_id").count().collect():
         assert r["count"] <= limits[r.view_id]
+
+
+def test_standalone_filters_compose_like_a_view(spark, small_dir):
+    staged = inputs.staged(spark, small_dir)
+    import datetime as dt
+    start, end = dt.date(2022, 10, 1), dt.date(2022, 11, 20)
+    chained = dash.filter_dates(dash.filter_location(dash.filter_role(staged, "bi"), "TX"), start, end)
+    view = [{"view_id": 1, "role_choice": "bi", "location_text": "TX", "start_date": start,
+             "end_date": end}]
+    assert (sorted(r.job_id for r in chained.collect())
+            == sorted(r.job_id for r in dash.view_postings(staged, view).collect()))
+
+
+def test_literal_location_mode_escapes_nothing(spark):
+    # Made-up locations; the search text is itself an invalid pattern.
+    jobs = spark.createDataFrame([("a", "+1 locationRemote"), ("b", "Remote")],
+                                 "job_id string, location string")
+    assert [r.job_id for r in dash.filter_location(jobs, "+1 LOCATION", literal=True).collect()] == ["a"]
