@@ -49,17 +49,22 @@ def fetch_postings(table: DataFrame, id_col: str = "job_id", title_col: str = "t
 
 
 def make_label_sample(postings: DataFrame, n: int = 250, seed: int = 42) -> DataFrame:
-    """Exactly min(n, rows) distinct postings with an empty label.
+    """Exactly min(n, distinct postings) postings with an empty label.
 
     Postings are ranked by SHA-256 of "seed:posting_id" (ties by id) and the
-    first ``n`` kept: a top-k, each partition keeps its best ``n`` before
-    the merge.  Every posting has the same chance.
+    first ``n`` ids kept.  The ranking runs on the id column alone: distinct
+    ids, then a top-k in which each partition keeps its best ``n`` before the
+    merge.  Only the chosen rows' texts are then fetched.  Every posting has
+    the same chance, whatever the partitioning.
     """
-    distinct = postings.dropDuplicates(["posting_id"])
     key = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("posting_id")), 256)
-    return (distinct.withColumn("_k", key).orderBy("_k", "posting_id").limit(n)
-            .select("posting_id", "title", "location", "description",
-                    F.lit("").alias(LABEL)))
+    chosen = (postings.select("posting_id").distinct().withColumn("_k", key)
+              .orderBy("_k", "posting_id").limit(n).select("posting_id"))
+    # Rows repeating an id collapse to their least (title, location, description).
+    rows = (postings.join(chosen, "posting_id", "left_semi").groupBy("posting_id")
+            .agg(F.min(F.struct("title", "location", "description")).alias("_r")))
+    return rows.select("posting_id", "_r.title", "_r.location", "_r.description",
+                       F.lit("").alias(LABEL))
 
 
 def prefill_labels(labels: DataFrame, staged: DataFrame) -> DataFrame:
