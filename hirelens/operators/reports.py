@@ -76,3 +76,36 @@ def unmatched_labels(labels: DataFrame, staged: DataFrame) -> DataFrame:
     """Label rows whose posting_id matches no staged job_id exactly."""
     keys = staged.select(F.col("job_id").alias("posting_id"))
     return labels.join(keys, "posting_id", "left_anti").select(*labels.columns)
+
+
+def skill_cooccurrence_lift(staged: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Skill pairs with support, confidence and lift over all staged postings.
+
+    support = pair postings / all postings; confidence = pair postings /
+    postings of skill_a; lift = support / (share of skill_a x share of
+    skill_b), above 1 when the two are asked for together more often than
+    chance.  Per-skill totals have one row per taxonomy skill, so they are
+    broadcast onto the pairs; the posting total is a scalar subquery.
+    """
+    pairs = skill_pairs(mentions)
+    per_skill = (mentions.select("job_id", "skill").distinct()
+                 .groupBy("skill").agg(F.count(F.lit(1)).alias("n")))
+    total = staged.select(F.count(F.lit(1)).alias("n")).scalar()
+    a = F.broadcast(per_skill.select(F.col("skill").alias("skill_a"), F.col("n").alias("postings_a")))
+    b = F.broadcast(per_skill.select(F.col("skill").alias("skill_b"), F.col("n").alias("postings_b")))
+    joined = pairs.join(a, "skill_a").join(b, "skill_b")
+    return joined.select(
+        "skill_a", "skill_b", "postings", "postings_a", "postings_b",
+        (F.col("postings") / total).alias("support"),
+        (F.col("postings") / F.col("postings_a")).alias("confidence"),
+        (F.col("postings") * total / (F.col("postings_a") * F.col("postings_b"))).alias("lift"))
+
+
+def company_role_mix(staged: DataFrame) -> DataFrame:
+    """Role family mix per employer and the employer's share of all postings."""
+    per_role = staged.groupBy("company", "role_family").agg(F.count(F.lit(1)).alias("postings"))
+    per_company = staged.groupBy("company").agg(F.count(F.lit(1)).alias("company_postings"))
+    total = staged.select(F.count(F.lit(1)).alias("n")).scalar()
+    return (per_role.join(per_company, "company")
+            .select("company", "role_family", "postings", "company_postings",
+                    (F.col("company_postings") / total).alias("company_share")))

@@ -257,5 +257,5 @@ def skill_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 # Mentions per skill over all staged postings (no view filter).
-SKILL_COUNTS_SQL_ALL = f"""WITH {DEFAULT_VIEW_CTE}
+ALL_SKILL_COUNTS_SQL = f"""WITH {DEFAULT_VIEW_CTE}
 SELECT skill, count(*) AS mentions FROM mentions GROUP BY skill"""

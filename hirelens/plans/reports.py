@@ -50,6 +50,17 @@ def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                                 inputs.staged(spark, data_dir, columns=()))
 
 
+def skill_cooccurrence_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill pairs ranked by how much more often they co-occur than chance."""
+    staged = inputs.staged(spark, data_dir, columns=inputs.SKILL_TEXT)
+    return rep.skill_cooccurrence_lift(staged, inputs.mentions(spark, data_dir, staged))
+
+
+def company_role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role mix per employer with the employer's share of all postings."""
+    return rep.company_role_mix(inputs.staged(spark, data_dir, columns=("company", "role_family")))
+
+
 # --------------------------------------------------------------- checking SQL
 
 LOCATION_ROLE_MIX_SQL = f"""WITH {STAGED_POSTINGS_CTE}
@@ -84,3 +95,20 @@ WHERE job_id NOT IN (SELECT job_id FROM mentions)"""
 UNMATCHED_LABELS_SQL = f"""WITH {STAGED_POSTINGS_CTE}
 SELECT posting_id, title, location, description, role_family_label FROM role_labels
 WHERE posting_id NOT IN (SELECT job_id FROM staged)"""
+
+SKILL_COOCCURRENCE_LIFT_SQL = f"""WITH {MENTIONS_CTE},
+d AS (SELECT DISTINCT job_id, skill FROM mentions),
+n AS (SELECT skill, count(*) AS n FROM d GROUP BY skill),
+p AS (SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS postings
+      FROM d a JOIN d b ON a.job_id = b.job_id AND a.skill < b.skill GROUP BY 1, 2),
+t AS (SELECT count(*) AS total FROM staged)
+SELECT p.skill_a, p.skill_b, p.postings, na.n AS postings_a, nb.n AS postings_b,
+       p.postings / t.total AS support, p.postings / na.n AS confidence,
+       p.postings * t.total / (na.n * nb.n) AS lift
+FROM p JOIN n na ON na.skill = p.skill_a JOIN n nb ON nb.skill = p.skill_b, t"""
+
+COMPANY_ROLE_MIX_SQL = f"""WITH {STAGED_POSTINGS_CTE},
+c AS (SELECT company, count(*) AS company_postings FROM staged GROUP BY company)
+SELECT s.company, s.role_family, count(*) AS postings, c.company_postings,
+       c.company_postings / (SELECT count(*) FROM staged) AS company_share
+FROM staged s JOIN c USING (company) GROUP BY s.company, s.role_family, c.company_postings"""

@@ -26,6 +26,8 @@ PAIRS = [
     (reports.skill_pairs, reports.SKILL_PAIRS_SQL),
     (reports.postings_without_skills, reports.POSTINGS_WITHOUT_SKILLS_SQL),
     (reports.unmatched_labels, reports.UNMATCHED_LABELS_SQL),
+    (reports.skill_cooccurrence_lift, reports.SKILL_COOCCURRENCE_LIFT_SQL),
+    (reports.company_role_mix, reports.COMPANY_ROLE_MIX_SQL),
     (dashboard.date_bounds, dashboard.DATE_BOUNDS_SQL),
     (dashboard.role_options, dashboard.ROLE_OPTIONS_SQL),
     (dashboard.kpis, dashboard.KPIS_SQL),
