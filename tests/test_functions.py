@@ -1,4 +1,7 @@
-"""Column rules on small made-up inputs: cleaning, keys, dates, roles, labels."""
+"""Column rules on small made-up inputs: cleaning, keys, dates, roles, labels.
+
+All titles, dates and labels below are invented for the tests.
+"""
 
 import datetime as dt
 import hashlib
