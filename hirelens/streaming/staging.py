@@ -11,7 +11,10 @@ copies.
 
 The tables are change logs: the staged table is, per ``job_id``, the
 emitted row with the smallest record_id (the current survivor), and the
-skill table keeps only the skill rows computed from that survivor.  A
+skill table keeps only the skill rows computed from that survivor.  Each
+batch also writes per-skill count deltas (new survivors' skills minus those
+of the survivors they replace), so running counts are a sum of small
+per-batch tables.  A
 restart resumes from the checkpoint; exact redeliveries and replays change
 nothing because the survivor rule is a minimum.
 """
@@ -30,6 +33,7 @@ from hirelens.schemas import LANDED_POSTINGS, STAGED_COLUMNS
 
 CHANGES = "staged_changes"
 SKILL_CHANGES = "skill_changes"
+COUNT_DELTAS = "skill_count_deltas"
 
 
 def survivor_updates(landed: DataFrame) -> DataFrame:
@@ -39,14 +43,42 @@ def survivor_updates(landed: DataFrame) -> DataFrame:
             .select("job_id", *[F.col(f"s.{c}").alias(c) for c in _SURVIVOR_FIELDS]))
 
 
+def _count_deltas(spark: SparkSession, table_dir: str, batch_id: int, rows: DataFrame,
+                  skills: DataFrame) -> DataFrame:
+    """Per-skill change of the mention counts caused by this batch.
+
+    Plus the skill rows of the batch's survivors, minus those of the
+    survivors they replace: for each changed posting, the smallest record_id
+    emitted by earlier batches.  A re-emitted survivor cancels out.
+    """
+    earlier = F.col("batch") < F.lit(batch_id)
+    changed = rows.select("job_id").distinct()
+    prev = (spark.read.parquet(f"{table_dir}/{CHANGES}").where(earlier)
+            .select("job_id", "record_id").join(changed, "job_id", "left_semi")
+            .groupBy("job_id").agg(F.min("record_id").alias("record_id")))
+    prev_skills = (spark.read.parquet(f"{table_dir}/{SKILL_CHANGES}").where(earlier)
+                   .select("job_id", "record_id", "skill", "category")
+                   .join(prev, ["job_id", "record_id"], "left_semi").distinct())
+    plus = skills.groupBy("skill").agg(F.count(F.lit(1)).alias("plus"))
+    minus = prev_skills.groupBy("skill").agg(F.count(F.lit(1)).alias("minus"))
+    delta = F.coalesce(F.col("plus"), F.lit(0)) - F.coalesce(F.col("minus"), F.lit(0))
+    return (plus.join(minus, "skill", "full").select("skill", delta.alias("delta"))
+            .where(F.col("delta") != 0))
+
+
 def _write_batch(table_dir: str, phrases: DataFrame | None, snapshot: dt.date):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        part = f"batch={batch_id:012d}"
         rows = finish_staging(batch, snapshot, keep_record_id=True, clean_long_text=True).persist()
-        rows.write.mode("overwrite").parquet(f"{table_dir}/{CHANGES}/batch={batch_id:012d}")
+        rows.write.mode("overwrite").parquet(f"{table_dir}/{CHANGES}/{part}")
         if phrases is not None:
-            skills = skill_mentions(rows, phrases, carry=("record_id",))
-            (skills.select("job_id", "record_id", "skill", "category").write.mode("overwrite")
-             .parquet(f"{table_dir}/{SKILL_CHANGES}/batch={batch_id:012d}"))
+            skills = (skill_mentions(rows, phrases, carry=("record_id",))
+                      .select("job_id", "record_id", "skill", "category").persist())
+            skills.write.mode("overwrite").parquet(f"{table_dir}/{SKILL_CHANGES}/{part}")
+            (_count_deltas(spark, table_dir, batch_id, rows, skills)
+             .write.mode("overwrite").parquet(f"{table_dir}/{COUNT_DELTAS}/{part}"))
+            skills.unpersist()
         rows.unpersist()
     return write
 
@@ -96,6 +128,13 @@ def skill_table(spark: SparkSession, table_dir: str) -> DataFrame:
             .select("job_id", "skill", "category").distinct())
 
 
-def skill_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Mention rows per skill in the current skill table."""
-    return skill_table(spark, table_dir).groupBy("skill").agg(F.count(F.lit(1)).alias("mentions"))
+def skill_counts(spark: SparkSession, table_dir: str, up_to_batch: int | None = None) -> DataFrame:
+    """Running mention counts per skill: the per-batch deltas summed.
+
+    ``up_to_batch`` gives the counts as they stood after that batch.
+    """
+    deltas = spark.read.parquet(f"{table_dir}/{COUNT_DELTAS}")
+    if up_to_batch is not None:
+        deltas = deltas.where(F.col("batch") <= F.lit(up_to_batch))
+    return (deltas.groupBy("skill").agg(F.sum("delta").cast("bigint").alias("mentions"))
+            .where(F.col("mentions") > 0))

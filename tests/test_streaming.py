@@ -25,5 +25,8 @@ def test_stream_with_restart_equals_batch(spark, small_dir, tmp_path):
     stream.run_staging_stream(spark, str(landing / "*"), table, ckpt, phrases=phrases)
     batch = stage_postings(raw.drop("src_file", "loaded_at"))
     assert sorted(stream.staged_table(spark, table).collect()) == sorted(batch.collect())
-    assert (sorted(stream.skill_table(spark, table).collect())
-            == sorted(extract_skills(batch, phrases).collect()))
+    skills = extract_skills(batch, phrases)
+    assert sorted(stream.skill_table(spark, table).collect()) == sorted(skills.collect())
+    counts = {r.skill: r.mentions for r in stream.skill_counts(spark, table).collect()}
+    want = {r.skill: r["count"] for r in skills.groupBy("skill").count().collect()}
+    assert counts == want
