@@ -34,6 +34,9 @@ from pyspark.sql import functions as F
 from hirelens.functions.text import strip_whitespace
 
 INLINE_PHRASE_LIMIT = 5000
+# Multi-token phrases each add one regex branch to the inline expression;
+# beyond this many the generated code grows too large and the join is used.
+INLINE_REGEX_LIMIT = 500
 
 _ALNUM = "a-z0-9"
 _TOKEN = f"[{_ALNUM}]+"
@@ -152,12 +155,17 @@ def skill_mentions(postings: DataFrame, phrases: DataFrame, carry=(),
     """One row per (job_id, skill, category) found, plus the ``carry`` columns.
 
     ``method`` is "inline", "anchored" or "auto" (inline when the taxonomy
-    has at most ``INLINE_PHRASE_LIMIT`` phrases).
+    has at most ``INLINE_PHRASE_LIMIT`` phrases, of which at most
+    ``INLINE_REGEX_LIMIT`` span more than one token).
     """
     carry = [c for c in carry if c not in ("job_id", "skill", "category")]
     inline = None
     if method in ("auto", "inline"):
         inline = _collect_bounded(phrases, INLINE_PHRASE_LIMIT)
+        if inline is not None and method == "auto":
+            regexes = {s for _, s in inline if not is_single_token(s)}
+            if len(regexes) > INLINE_REGEX_LIMIT:
+                inline = None
         if inline is None and method == "inline":
             raise ValueError(f"more than {INLINE_PHRASE_LIMIT} phrases; use method='anchored'")
     if inline is None:
