@@ -57,3 +57,17 @@ def test_merge_equals_restage_and_is_idempotent(spark, odd_dir):
     full = staging.stage_postings(landed.drop("loaded_at"), keep_record_id=True)
     assert sorted(once.collect()) == sorted(full.collect())
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_upsert_stored_table_in_place(spark, small_dir, tmp_path):
+    from hirelens.sources.tables import replace_table
+    landed = read_table(spark, small_dir, "raw_job_postings", ["record_id", "loaded_at", *SCRAPED_COLUMNS])
+    before = F.col("loaded_at") < F.lit(warehouse.DEFAULT_CUTOFF)
+    root = str(tmp_path)
+    replace_table(staging.stage_postings(landed.where(before).drop("loaded_at"), keep_record_id=True),
+                  root, warehouse.STAGED_TABLE)
+    batch = landed.where(~before).drop("loaded_at")
+    first = sorted(warehouse.upsert_staged_table(spark, root, batch).collect())
+    again = sorted(warehouse.upsert_staged_table(spark, root, batch).collect())
+    full = sorted(staging.stage_postings(landed.drop("loaded_at"), keep_record_id=True).collect())
+    assert first == full and again == full
