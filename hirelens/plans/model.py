@@ -136,7 +136,9 @@ def predict_role_family(spark: SparkSession, data_dir: str, out_dir: str | None
     model = clf.load_model(path)
     scored = clf.score(model, model_text(spark, data_dir))
     replace_table(scored, root, PREDICTIONS_TABLE)
-    return read_table(spark, root, PREDICTIONS_TABLE)
+    stored = read_table(spark, root, PREDICTIONS_TABLE)
+    log.info("%s: %d predictions", PREDICTIONS_TABLE, stored.count())
+    return stored
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

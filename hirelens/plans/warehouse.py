@@ -9,6 +9,7 @@ a stop, writes the same rows again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from hirelens.schemas import SCRAPED_COLUMNS, STAGED_COLUMNS
 from hirelens.session import run_dir
 from hirelens.sources.tables import read_table, replace_table
 
+log = logging.getLogger(__name__)
+
 STAGED_TABLE = "stg_job_postings"
 SKILLS_TABLE = "job_skills"
 RAW_TABLE = "raw_job_postings"
@@ -33,10 +36,21 @@ RAW_TABLE = "raw_job_postings"
 DEFAULT_CUTOFF = dt.datetime(2022, 11, 23, tzinfo=dt.timezone.utc)
 
 
-def ingest_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed extract as a typed raw table, missing markers as nulls."""
-    raw = read_table(spark, data_dir, inputs.RAW)
-    return staging.land_raw_postings(raw)
+def store_and_report(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace table ``name`` under ``root`` with ``df``, log its size, return the stored table."""
+    replace_table(df, root, name)
+    stored = read_table(df.sparkSession, root, name)
+    log.info("%s: %d rows, %d columns", name, stored.count(), len(stored.columns))
+    return stored
+
+
+def ingest_raw_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the extract as the typed raw table (missing markers as nulls) and store it.
+
+    Fails before reading any data when a scraped column is missing.
+    """
+    raw = staging.land_raw_postings(read_table(spark, data_dir, inputs.RAW))
+    return store_and_report(raw, out_dir or run_dir(spark, "raw"), RAW_TABLE)
 
 
 def record_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +68,10 @@ def title_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.title_roles(inputs.raw_postings(spark, data_dir))
 
 
-def stage_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged postings table, one row per job_id."""
-    return inputs.staged(spark, data_dir)
+def stage_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the staged postings table, one row per job_id."""
+    return store_and_report(inputs.staged(spark, data_dir), out_dir or run_dir(spark, "staged"),
+                            STAGED_TABLE)
 
 
 def taxonomy_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +79,11 @@ def taxonomy_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.phrases(spark, data_dir)
 
 
-def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skill table of all staged postings."""
-    return tag_skills(inputs.staged(spark, data_dir, columns=inputs.SKILL_TEXT),
-                      inputs.phrases(spark, data_dir))
+def extract_skills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the skill table of all staged postings."""
+    skills = tag_skills(inputs.staged(spark, data_dir, columns=inputs.SKILL_TEXT),
+                        inputs.phrases(spark, data_dir))
+    return store_and_report(skills, out_dir or run_dir(spark, "skills"), SKILLS_TABLE)
 
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +121,10 @@ def write_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str) -> D
     Returns one row per stored table with its row and column counts, read
     from the stored files.
     """
-    replace_table(ingest_raw_postings(spark, data_dir), warehouse_dir, RAW_TABLE)
-    raw = read_table(spark, warehouse_dir, RAW_TABLE)
-    replace_table(staging.stage_postings(raw), warehouse_dir, STAGED_TABLE)
-    staged = read_table(spark, warehouse_dir, STAGED_TABLE)
-    replace_table(tag_skills(staged, inputs.phrases(spark, data_dir)), warehouse_dir, SKILLS_TABLE)
+    landed = staging.land_raw_postings(read_table(spark, data_dir, inputs.RAW))
+    raw = store_and_report(landed, warehouse_dir, RAW_TABLE)
+    staged = store_and_report(staging.stage_postings(raw), warehouse_dir, STAGED_TABLE)
+    store_and_report(tag_skills(staged, inputs.phrases(spark, data_dir)), warehouse_dir, SKILLS_TABLE)
     parts = [profile(read_table(spark, warehouse_dir, name), name)
              for name in (RAW_TABLE, STAGED_TABLE, SKILLS_TABLE)]
     out = parts[0]
@@ -131,13 +146,18 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 
 def merge_new_postings(spark: SparkSession, data_dir: str,
-                       cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Staged table of records loaded before ``cutoff``, upserted with the rest."""
+                       cutoff: dt.datetime = DEFAULT_CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """Store the staged table of records loaded before ``cutoff``, then upsert the rest in place.
+
+    The result equals a full restage for any cutoff.
+    """
+    root = out_dir or run_dir(spark, "merge")
     landed = read_table(spark, data_dir, inputs.RAW, ["record_id", "loaded_at", *SCRAPED_COLUMNS])
     before = F.col("loaded_at") < F.lit(cutoff)
     existing = staging.stage_postings(landed.where(before).drop("loaded_at"), keep_record_id=True)
+    replace_table(existing, root, STAGED_TABLE)
     batch = landed.where(~before).drop("loaded_at")
-    return staging.merge_postings(existing, batch).select(*STAGED_COLUMNS)
+    return upsert_staged_table(spark, root, batch).select(*STAGED_COLUMNS)
 
 
 def upsert_staged_table(spark: SparkSession, staged_path_root: str, new_raw: DataFrame,
