@@ -71,3 +71,20 @@ def test_upsert_stored_table_in_place(spark, small_dir, tmp_path):
     again = sorted(warehouse.upsert_staged_table(spark, root, batch).collect())
     full = sorted(staging.stage_postings(landed.drop("loaded_at"), keep_record_id=True).collect())
     assert first == full and again == full
+
+
+def test_staging_ignores_partitioning(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "raw_job_postings", ["record_id", *SCRAPED_COLUMNS])
+    one = staging.stage_postings(raw.coalesce(1)).collect()
+    many = staging.stage_postings(raw.repartition(13)).collect()
+    assert sorted(one) == sorted(many)
+
+
+def test_job_plans_hold_no_python_udf(spark, small_dir):
+    from hirelens.plans import dashboard, labelling, reports
+    jobs = [warehouse.record_job_ids, reports.company_skill_demand, reports.skill_pairs,
+            dashboard.kpis, dashboard.top_skills_by_role, dashboard.view_top_skills,
+            labelling.training_set, labelling.canonical_labels]
+    for job in jobs:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
