@@ -149,13 +149,17 @@ def invalid_location_views(spark, view_rows: list[dict]) -> list:
         return []
 
     def compiles(patterns) -> bool:
+        patterns = [p for p in patterns if p not in _VALID_PATTERNS]
+        if not patterns:
+            return True
         probe = spark.range(1).select(*[F.lit("").rlike("(?iu)" + p).alias(f"p{i}")
                                         for i, p in enumerate(patterns)])
         try:
             probe.collect()
-            return True
         except Exception:  # an invalid pattern raises during planning
             return False
+        _VALID_PATTERNS.update(patterns)
+        return True
 
     def invalid(group):
         if compiles([t for _, t in group]):
@@ -177,6 +181,10 @@ def invalid_location_views(spark, view_rows: list[dict]) -> list:
     return bad
 
 
+# Patterns Spark has compiled before in this process; validity depends only on the text.
+_VALID_PATTERNS: set[str] = set()
+
+
 def _python_compiles(pattern: str) -> bool:
     try:
         re.compile(pattern)

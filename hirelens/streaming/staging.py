@@ -86,13 +86,21 @@ def _write_batch(table_dir: str, phrases: DataFrame | None, snapshot: dt.date):
 def run_staging_stream(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                        phrases: DataFrame | None = None, max_files_per_trigger: int = 1,
                        snapshot: dt.date = DEFAULT_SNAPSHOT, available_now: bool = True,
-                       source_format: str = "parquet"):
+                       source_format: str = "parquet", rocksdb_state: bool = False):
     """Consume landed raw files from ``source`` into the staged (and skill) change logs.
 
     Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running and the caller owns the returned query.
+    The state holds one surviving row per posting; ``rocksdb_state`` keeps it
+    in RocksDB on executor disks with changelog checkpointing, which large
+    tables need.  It must be chosen before the first run of a checkpoint.
     """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true")
     landed = (spark.readStream.format(source_format).schema(LANDED_POSTINGS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .load(source))
