@@ -298,7 +298,7 @@ def view_top_skills(view_mentions: DataFrame, views: DataFrame) -> DataFrame:
     w = Window.partitionBy("view_id").orderBy(F.desc("mentions"), F.asc("skill"))
     ranked = counts.withColumn("_rank", F.row_number().over(w))
     limits = views.select("view_id", "top_n")
-    return (ranked.join(F.broadcast(limits), "view_id")
+    return (ranked.join(limits, "view_id")
             .where(F.col("_rank") <= F.col("top_n"))
             .select("view_id", "skill", "mentions"))
 
@@ -308,7 +308,7 @@ def view_skill_trend(view_mentions: DataFrame, views: DataFrame) -> DataFrame:
     wanted = views.where(F.col("trend_skill").isNotNull()).select(
         "view_id", F.col("trend_skill").alias("skill"))
     return (view_mentions.where(F.col("posted_date").isNotNull())
-            .join(F.broadcast(wanted), ["view_id", "skill"])
+            .join(wanted, ["view_id", "skill"])
             .groupBy("view_id", "posted_date").agg(F.count(F.lit(1)).alias("mentions")))
 
 

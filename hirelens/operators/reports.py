@@ -37,7 +37,7 @@ def role_skill_share(staged: DataFrame, mentions: DataFrame) -> DataFrame:
     """Share of each role's postings mentioning each skill (any category).
 
     ``mentions`` must carry ``role_family``.  The role totals have one row
-    per role family, so the join is a broadcast of a bounded table.
+    per rule outcome (six at most), so broadcasting them is bounded.
     """
     per_skill = (mentions.select("job_id", "role_family", "skill").distinct()
                  .groupBy("role_family", "skill").agg(F.count(F.lit(1)).alias("postings")))
@@ -84,15 +84,16 @@ def skill_cooccurrence_lift(staged: DataFrame, mentions: DataFrame) -> DataFrame
     support = pair postings / all postings; confidence = pair postings /
     postings of skill_a; lift = support / (share of skill_a x share of
     skill_b), above 1 when the two are asked for together more often than
-    chance.  Per-skill totals have one row per taxonomy skill, so they are
-    broadcast onto the pairs; the posting total is a scalar subquery.
+    chance.  Per-skill totals have one row per mentioned skill; adaptive
+    execution broadcasts them once their measured size allows.  The posting
+    total is a scalar subquery.
     """
     pairs = skill_pairs(mentions)
     per_skill = (mentions.select("job_id", "skill").distinct()
                  .groupBy("skill").agg(F.count(F.lit(1)).alias("n")))
     total = staged.select(F.count(F.lit(1)).alias("n")).scalar()
-    a = F.broadcast(per_skill.select(F.col("skill").alias("skill_a"), F.col("n").alias("postings_a")))
-    b = F.broadcast(per_skill.select(F.col("skill").alias("skill_b"), F.col("n").alias("postings_b")))
+    a = per_skill.select(F.col("skill").alias("skill_a"), F.col("n").alias("postings_a"))
+    b = per_skill.select(F.col("skill").alias("skill_b"), F.col("n").alias("postings_b"))
     joined = pairs.join(a, "skill_a").join(b, "skill_b")
     return joined.select(
         "skill_a", "skill_b", "postings", "postings_a", "postings_b",
