@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,26 @@ def survivor_updates(landed: DataFrame) -> DataFrame:
             .select("job_id", *[F.col(f"s.{c}").alias(c) for c in _SURVIVOR_FIELDS]))
 
 
+SNAPSHOT_SUFFIX = "_compacted"
+
+
+def _log(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """Rows of change log ``name``: the latest compacted snapshot plus later batches.
+
+    Snapshot rows carry the batch they were compacted up to, so readers
+    treat them as one more batch; older batch folders are skipped by
+    partition pruning, never read.
+    """
+    log = spark.read.parquet(f"{table_dir}/{name}")
+    try:
+        snaps = spark.read.parquet(f"{table_dir}/{name}{SNAPSHOT_SUFFIX}")
+    except AnalysisException:
+        return log
+    upto = snaps.agg(F.max("upto")).scalar()
+    snap = snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch")
+    return snap.unionByName(log.where(F.col("batch") > upto))
+
+
 def _count_deltas(spark: SparkSession, table_dir: str, batch_id: int, rows: DataFrame,
                   skills: DataFrame) -> DataFrame:
     """Per-skill change of the mention counts caused by this batch.
@@ -53,10 +74,10 @@ def _count_deltas(spark: SparkSession, table_dir: str, batch_id: int, rows: Data
     """
     earlier = F.col("batch") < F.lit(batch_id)
     changed = rows.select("job_id").distinct()
-    prev = (spark.read.parquet(f"{table_dir}/{CHANGES}").where(earlier)
+    prev = (_log(spark, table_dir, CHANGES).where(earlier)
             .select("job_id", "record_id").join(changed, "job_id", "left_semi")
             .groupBy("job_id").agg(F.min("record_id").alias("record_id")))
-    prev_skills = (spark.read.parquet(f"{table_dir}/{SKILL_CHANGES}").where(earlier)
+    prev_skills = (_log(spark, table_dir, SKILL_CHANGES).where(earlier)
                    .select("job_id", "record_id", "skill", "category")
                    .join(prev, ["job_id", "record_id"], "left_semi").distinct())
     plus = skills.groupBy("skill").agg(F.count(F.lit(1)).alias("plus"))
@@ -116,7 +137,7 @@ def run_staging_stream(spark: SparkSession, source: str, table_dir: str, checkpo
 
 
 def _current(spark: SparkSession, table_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{table_dir}/{CHANGES}")
+    changes = _log(spark, table_dir, CHANGES)
     survivor = F.min(F.struct("record_id", *[c for c in STAGED_COLUMNS if c != "job_id"]))
     return (changes.groupBy("job_id").agg(survivor.alias("s"))
             .select("job_id", *[F.col(f"s.{c}").alias(c)
@@ -130,10 +151,14 @@ def staged_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def skill_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current skill rows: those computed from each posting's survivor."""
-    skills = spark.read.parquet(f"{table_dir}/{SKILL_CHANGES}")
+    return _current_skills(spark, table_dir).select("job_id", "skill", "category")
+
+
+def _current_skills(spark: SparkSession, table_dir: str) -> DataFrame:
+    skills = _log(spark, table_dir, SKILL_CHANGES)
     keys = _current(spark, table_dir).select("job_id", "record_id")
     return (skills.join(keys, ["job_id", "record_id"])
-            .select("job_id", "skill", "category").distinct())
+            .select("job_id", "record_id", "skill", "category").distinct())
 
 
 def skill_counts(spark: SparkSession, table_dir: str, up_to_batch: int | None = None) -> DataFrame:
@@ -141,8 +166,29 @@ def skill_counts(spark: SparkSession, table_dir: str, up_to_batch: int | None =
 
     ``up_to_batch`` gives the counts as they stood after that batch.
     """
-    deltas = spark.read.parquet(f"{table_dir}/{COUNT_DELTAS}")
+    deltas = _log(spark, table_dir, COUNT_DELTAS)
     if up_to_batch is not None:
         deltas = deltas.where(F.col("batch") <= F.lit(up_to_batch))
     return (deltas.groupBy("skill").agg(F.sum("delta").cast("bigint").alias("mentions"))
             .where(F.col("mentions") > 0))
+
+
+def compact(spark: SparkSession, table_dir: str, with_skills: bool = True) -> int:
+    """Fold every batch written so far into snapshots; later reads start from them.
+
+    Writes the current survivors (and their skill rows and counts) under
+    ``<log>_compacted/upto=<last batch>``, so per-batch work and reads no
+    longer grow with the number of batches before it.  Run it while the
+    stream is stopped.  Returns the last batch folded in.
+    """
+    upto = int(spark.read.parquet(f"{table_dir}/{CHANGES}").agg(F.max("batch")).first()[0])
+    part = f"upto={upto:012d}"
+    current = _current(spark, table_dir)
+    current.write.mode("overwrite").parquet(f"{table_dir}/{CHANGES}{SNAPSHOT_SUFFIX}/{part}")
+    if with_skills:
+        skills = _current_skills(spark, table_dir)
+        skills.write.mode("overwrite").parquet(
+            f"{table_dir}/{SKILL_CHANGES}{SNAPSHOT_SUFFIX}/{part}")
+        counts = (skills.groupBy("skill").agg(F.count(F.lit(1)).alias("delta")))
+        counts.write.mode("overwrite").parquet(f"{table_dir}/{COUNT_DELTAS}{SNAPSHOT_SUFFIX}/{part}")
+    return upto

@@ -30,3 +30,21 @@ def test_stream_with_restart_equals_batch(spark, small_dir, tmp_path):
     counts = {r.skill: r.mentions for r in stream.skill_counts(spark, table).collect()}
     want = {r.skill: r["count"] for r in skills.groupBy("skill").count().collect()}
     assert counts == want
+
+
+def test_compaction_keeps_results_and_later_batches_apply(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "raw_job_postings", LANDED_POSTINGS.fieldNames())
+    parts = raw.withColumn("_part", (F.col("record_id") % 2).cast("int")).cache()
+    landing, table, ckpt = tmp_path / "landing", str(tmp_path / "table"), str(tmp_path / "ckpt")
+    phrases = inputs.phrases(spark, small_dir)
+    parts.where(F.col("_part") == 1).drop("_part").write.parquet(str(landing / "p1"))
+    stream.run_staging_stream(spark, str(landing / "*"), table, ckpt, phrases=phrases)
+    stream.compact(spark, table)
+    parts.where(F.col("_part") == 0).drop("_part").write.parquet(str(landing / "p0"))
+    stream.run_staging_stream(spark, str(landing / "*"), table, ckpt, phrases=phrases)
+    batch = stage_postings(raw.drop("src_file", "loaded_at"))
+    skills = extract_skills(batch, phrases)
+    assert sorted(stream.staged_table(spark, table).collect()) == sorted(batch.collect())
+    assert sorted(stream.skill_table(spark, table).collect()) == sorted(skills.collect())
+    counts = {r.skill: r.mentions for r in stream.skill_counts(spark, table).collect()}
+    assert counts == {r.skill: r["count"] for r in skills.groupBy("skill").count().collect()}
