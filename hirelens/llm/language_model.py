@@ -31,6 +31,8 @@ END = ""
 CONTEXTS = 1024
 START, OTHER = 0, 1
 STRENGTH = 1.0
+# Tokens of a block that are worked on at a time.
+RUN_TOKENS = 500_000
 SWEEPS, BURN_IN = 12, 4
 
 
@@ -130,13 +132,18 @@ def single(n, tables, model: dict):
     return (n - model["discount"] * tables + base) / (STRENGTH + model["tokens"])
 
 
-def symbol_stream(words: list[str], codes: np.ndarray, offsets: np.ndarray, frequent: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """(symbol of every token, the last frequent symbol before it in its text)."""
-    symbol = np.array([frequent.get(w, OTHER) for w in words])[codes]
+def runs(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last document, the latter excluded, of runs of about RUN_TOKENS tokens."""
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // RUN_TOKENS)) + 1
+    yield from zip([0, *cuts], [*cuts, len(offsets) - 1], strict=True)
+
+
+def contexts(symbol: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The last frequent symbol before each token in its text."""
     last = np.maximum.accumulate(np.where(symbol != OTHER, np.arange(len(symbol)), -1))
     before = np.concatenate([[-1], last[:-1]])
     before[before < np.repeat(offsets[:-1], np.diff(offsets))] = -1
-    return symbol, np.where(before >= 0, symbol[before], START)
+    return np.where(before >= 0, symbol[before], START)
 
 
 def _context_counts(frequent: dict[str, int]):
@@ -144,12 +151,17 @@ def _context_counts(frequent: dict[str, int]):
         for batch in batches:
             for row in range(batch.num_rows):
                 get = lambda c: batch.column(c)[row]
-                offsets = get("offsets").values.to_numpy()
-                symbol, context = symbol_stream(get("words").values.to_pylist(), np.frombuffer(get("codes").as_buffer(), np.int32),
-                                                offsets, frequent)
-                learned = np.repeat(~get("held_out").values.to_numpy(zero_copy_only=False), np.diff(offsets))
-                gram, n = np.unique((context * CONTEXTS + symbol)[learned], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], names=["gram", "n"])
+                offsets, held = get("offsets").values.to_numpy(), get("held_out").values.to_numpy(zero_copy_only=False)
+                codes = np.frombuffer(get("codes").as_buffer(), np.int32)
+                symbols = np.array([frequent.get(w, OTHER) for w in get("words").values.to_pylist()], np.int32)
+                total = np.zeros(CONTEXTS ** 2, np.int64)
+                for a, b in runs(offsets):
+                    own = offsets[a:b + 1] - offsets[a]
+                    symbol = symbols[codes[offsets[a]:offsets[b]]]
+                    gram = (contexts(symbol, own) * CONTEXTS + symbol)[np.repeat(~held[a:b], np.diff(own))]
+                    total += np.bincount(gram, minlength=CONTEXTS ** 2)
+                gram = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(total[gram])], names=["gram", "n"])
     return run
 
 
@@ -164,14 +176,18 @@ def _scored(model: dict):
         n, tables, at = np.zeros(len(words)), np.zeros(len(words)), known.column("place").to_numpy()
         n[at], tables[at] = known.column("n").to_numpy(), known.column("tables").to_numpy()
         own = np.log(single(n, tables, model))
-        symbol, context = symbol_stream(words.to_pylist(), codes, offsets, model["frequent"])
-        score = model["following"][context * CONTEXTS + symbol]
-        score += np.where(symbol == OTHER, own[codes] - model["other"], 0)
         base = np.log10((n + 0.5) / (model["tokens"] + 0.5 * (model["types"] + 1)))
-        total = lambda x: np.add.reduceat(x, offsets[:-1])
-        return pa.table({"doc_id": get("doc_ids").values, "held_out": get("held_out").values,
-                         "n_tokens": np.diff(offsets), "n_known": total((n > 0)[codes].astype(np.int64)),
-                         "base_score": total(base[codes]), "score": total(score) / np.log(10)})
+        symbols = np.array([model["frequent"].get(w, OTHER) for w in words.to_pylist()], np.int32)
+        own = np.where(symbols == OTHER, own - model["other"], 0)
+        sums = []
+        for a, b in runs(offsets):
+            begins, code = offsets[a:b + 1] - offsets[a], codes[offsets[a]:offsets[b]]
+            symbol = symbols[code]
+            score = model["following"][contexts(symbol, begins) * CONTEXTS + symbol] + own[code]
+            sums.append([np.add.reduceat(x, begins[:-1]) for x in ((n > 0)[code].astype(np.int64), base[code], score)])
+        known, base, score = (np.concatenate(x) for x in zip(*sums, strict=True))
+        return pa.table({"doc_id": get("doc_ids").values, "held_out": get("held_out").values, "n_tokens": np.diff(offsets),
+                         "n_known": known, "base_score": base, "score": score / np.log(10)})
     return run
 
 
