@@ -99,15 +99,16 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with coded words, one row per slice; each text ends with the code of END."""
     for i, batch in enumerate(slices(batches, "text")):
         words, codes, offsets = distinct_words(batch.column("text"))
-        codes = np.insert(codes, offsets[1:], len(words)).astype(np.int32)
+        codes = np.insert(codes, offsets[1:], len(words))
         offsets = offsets + np.arange(len(offsets))
-        learned = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(offsets))
+        held = batch.column("held_out")
+        learned = np.repeat(~held.to_numpy(zero_copy_only=False), np.diff(offsets))
         counts = np.bincount(codes[learned], minlength=len(words) + 1)
-        one = lambda x, kind: pa.array([x], pa.list_(kind))
+        whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([(TaskContext.get().partitionId() << 24) + i]), one(batch.column("doc_id").to_pylist(), pa.int64()),
-             one(batch.column("held_out").to_pylist(), pa.bool_()), one(offsets, pa.int64()),
-             pa.array([codes.tobytes()], pa.binary()), one([*words.to_pylist(), END], pa.string()), one(counts, pa.int64())],
+            [pa.array([(TaskContext.get().partitionId() << 24) + i]), whole(batch.column("doc_id")), whole(held),
+             whole(pa.array(offsets)), pa.array([codes.tobytes()]), whole(pa.concat_arrays([words, pa.array([END])])),
+             whole(pa.array(counts))],
             names=["block", "doc_ids", "held_out", "offsets", "codes", "words", "counts"])
 
 

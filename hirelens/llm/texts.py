@@ -25,6 +25,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             if b > a:
                 yield batch.slice(a, b - a)
+                pa.default_memory_pool().release_unused()
 
 
 def distinct_words(texts: pa.Array, lower: bool = True) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
@@ -40,6 +41,7 @@ def distinct_words(texts: pa.Array, lower: bool = True) -> tuple[pa.StringArray,
     if not real.all():  # white space at either end of a text leaves an empty piece
         ends = np.concatenate([[0], np.cumsum(real)])[ends]
         flat = flat.filter(pa.array(real))
+    del lists
     coded = flat.dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy(), np.concatenate([[0], ends]).astype(np.int64)
 
