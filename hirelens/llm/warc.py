@@ -79,6 +79,11 @@ def read_records(file, wanted: dict[str, set[str]], payloads: bool) -> Iterator[
         place += size
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(path if ":" in path else f"file://{path}")
+
+
 @dataclass
 class Files(InputPartition):
     paths: list[str]
@@ -102,7 +107,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _store(self.path)
         groups, room = [], 0
         for info in sorted(store.get_file_info(fs.FileSelector(root, recursive=True)), key=lambda i: i.path):
             if info.is_file and info.path.endswith(".warc.gz"):
@@ -114,7 +119,7 @@ class WarcReader(DataSourceReader):
         return groups
 
     def read(self, partition: Files) -> Iterator[tuple]:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = _store(self.path)
         for path in partition.paths if partition else []:
             with store.open_input_file(path) as file:
                 yield from read_records(file, self.wanted, self.payloads)
@@ -157,7 +162,7 @@ def _record(page_id: int, url: str | None, html: str | None, refers_to: int | No
 
 def _archived(path: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(path)
+        store, root = _store(path)
         store.create_dir(root)
         # One file per task, named for it: a task that runs again replaces its file.
         name, n = f"part-{TaskContext.get().partitionId():05d}.warc.gz", 0
@@ -193,8 +198,6 @@ def _page(column: str):
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all crawled pages and list the records read back, with the digest of what was read."""
     path = f"{run_dir(spark, 'llm/warc')}/files"
-    if "://" not in path and not path.startswith("file:"):
-        path = f"file://{path}"
     archive_pages(read_table(spark, data_dir, "pages"), path)
     response = F.col("record_type") == "response"
     return read_warc(spark, path).select(
