@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 import re
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,6 @@ log = logging.getLogger(__name__)
 DEFAULT_TOP_N = 20
 DEFAULT_TOP_K = 10
 DEFAULT_TREND_SKILL = "python"
-MAX_VIEWS = 10_000
 
 
 def any_dated(staged: DataFrame) -> Column:
@@ -121,12 +121,9 @@ def category_mentions(mentions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- saved views
 
-def read_views(views: DataFrame, limit: int = MAX_VIEWS) -> list[dict]:
-    """The saved views as dicts; a configuration table, so its size is checked."""
-    rows = views.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} saved views; raise MAX_VIEWS deliberately")
-    return [r.asDict() for r in rows]
+def read_views(views: DataFrame) -> list[dict]:
+    """The saved views as dicts; a table of settings that people saved by hand."""
+    return [r.asDict() for r in views.collect()]
 
 
 def location_text(view: dict) -> str:
@@ -156,7 +153,9 @@ def invalid_location_views(spark, view_rows: list[dict]) -> list:
                                         for i, p in enumerate(patterns)])
         try:
             probe.collect()
-        except Exception:  # an invalid pattern raises during planning
+        except PySparkException as e:  # an invalid pattern raises during planning
+            if "PATTERN" not in (e.getCondition() or ""):
+                raise
             return False
         _VALID_PATTERNS.update(patterns)
         return True

@@ -7,7 +7,7 @@ partition, and the joins that follow match aggregated rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -110,3 +110,39 @@ def company_role_mix(staged: DataFrame) -> DataFrame:
     return (per_role.join(per_company, "company")
             .select("company", "role_family", "postings", "company_postings",
                     (F.col("company_postings") / total).alias("company_share")))
+
+
+def late_records(keyed: DataFrame) -> DataFrame:
+    """Records loaded after a later-numbered record of their posting, with the survivor each replaced.
+
+    ``keyed`` holds record_id, job_id and loaded_at; exact redeliveries count once. Each posting's
+    load moments are reduced to their smallest and largest record before they are put in order.
+    """
+    keyed = keyed.select("record_id", "job_id", "loaded_at").distinct()
+    before = Window.partitionBy("job_id").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    moments = (keyed.groupBy("job_id", "loaded_at")
+               .agg(F.min("record_id").alias("first"), F.max("record_id").alias("last"))
+               .select("job_id", "loaded_at", "first", F.max("last").over(before).alias("largest"),
+                       F.min(F.struct("first", "loaded_at")).over(before).alias("survivor"))
+               .where("largest IS NOT NULL"))
+    replaced = (F.col("record_id") == F.col("first")) & (F.col("record_id") < F.col("survivor.first"))
+    return (keyed.join(moments, ["job_id", "loaded_at"]).where("record_id < largest")
+            .select("record_id", "job_id", "loaded_at",
+                    F.when(replaced, F.col("survivor.first")).alias("replaced_record_id"),
+                    F.when(replaced, F.col("survivor.loaded_at")).alias("replaced_loaded_at")))
+
+
+def skill_momentum(staged: DataFrame, mentions: DataFrame, days: int = 28) -> DataFrame:
+    """Each skill's share of postings in the latest ``days`` dates against as many dates before.
+
+    ``mentions`` carries ``posted_date``. Skills that neither window mentions are left out.
+    """
+    age = F.datediff(staged.select(F.max("posted_date")).scalar(), "posted_date")
+    recent, earlier = age < days, age.between(days, 2 * days - 1)
+    counts = (mentions.select("job_id", "skill", "posted_date").distinct().groupBy("skill")
+              .agg(F.count_if(recent).alias("recent_postings"), F.count_if(earlier).alias("earlier_postings"))
+              .where("recent_postings + earlier_postings > 0"))
+    share = lambda part, window: F.col(part) / F.nullif(staged.select(F.count_if(window)).scalar(), F.lit(0))
+    return (counts.withColumn("recent_share", share("recent_postings", recent))
+            .withColumn("earlier_share", share("earlier_postings", earlier))
+            .withColumn("share_change", F.col("recent_share") - F.col("earlier_share")))

@@ -40,6 +40,7 @@ INLINE_REGEX_LIMIT = 500
 
 _ALNUM = "a-z0-9"
 _TOKEN = f"[{_ALNUM}]+"
+_SIGN = f"[^{_ALNUM}\\s]"
 _BEFORE = f"(?<![{_ALNUM}])"
 _AFTER = f"(?![{_ALNUM}])"
 
@@ -186,13 +187,14 @@ def skill_mentions(postings: DataFrame, phrases: DataFrame, carry=(),
 def _anchored_mentions(postings: DataFrame, phrases: DataFrame, carry, title_col: str,
                        description_col: str) -> DataFrame:
     keyed = phrases.select("category", "skill",
-                           phrase_anchor_column(F.col("skill")).alias("anchor"),
+                           F.coalesce(phrase_anchor_column(F.col("skill")),
+                                      F.regexp_extract("skill", _SIGN, 0)).alias("anchor"),
                            phrase_pattern_column(F.col("skill")).alias("pattern"))
-    if not keyed.where(F.col("anchor").isNull()).isEmpty():
-        raise ValueError("phrases without a letter or digit need method='inline'")
     text = searched_text(F.col(title_col), F.col(description_col))
     docs = postings.select("job_id", *carry, text.alias("_text"))
-    tokens = docs.select("job_id", F.explode(text_tokens(F.col("_text"))).alias("anchor"))
+    # Phrases without an ASCII letter or digit are looked up by their first other character.
+    signs = F.array_distinct(F.regexp_extract_all("_text", F.lit(_SIGN), 0))
+    tokens = docs.select("job_id", F.explode(F.concat(text_tokens(F.col("_text")), signs)).alias("anchor"))
     candidates = (tokens.join(keyed, "anchor")
                   .select("job_id", "category", "skill", "pattern"))
     return (candidates.join(docs, "job_id")

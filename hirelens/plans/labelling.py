@@ -27,7 +27,7 @@ def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_label_file(df: DataFrame, path: str) -> DataFrame:
     """Write a label set as one headed CSV file and return it as read back."""
-    write_csv(df.select(*LABELS.fieldNames()), path)
+    write_csv(df.select(*LABELS.fieldNames()), path, single_file=True)
     return read_csv_table(df.sparkSession, path, LABELS)
 
 

@@ -6,10 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import reports as rep
 from hirelens.operators.skills import extract_skills
+from hirelens.operators.staging import record_job_ids
 from hirelens.plans import inputs
+from hirelens.sources.tables import read_table
 from hirelens.plans.sql_common import MENTIONS_CTE, STAGED_POSTINGS_CTE
 
 
+def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late records of the landed table and the survivors they replaced, to watch the upsert path."""
+    loads = read_table(spark, data_dir, inputs.RAW, ["record_id", "loaded_at"])
+    return rep.late_records(record_job_ids(inputs.raw_postings(spark, data_dir)).join(loads, "record_id"))
+
+
+def skill_momentum(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Skills gaining or losing ground between the two latest windows of ``days`` posting dates."""
+    staged = inputs.staged(spark, data_dir, columns=("posted_date",) + inputs.SKILL_TEXT)
+    return rep.skill_momentum(staged, inputs.mentions(spark, data_dir, staged, ("posted_date",)), days)
+
+
 def location_role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based role mix per location, every group."""
     return rep.location_role_mix(inputs.staged(spark, data_dir, columns=("location", "role_family")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,12 +25,20 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
 def replace_table(df: DataFrame, root: str, name: str, partition_by=None) -> str:
     """Create or fully replace table ``name``; a rerun gives the same table.
 
-    Spark's commit protocol makes files visible only when the job commits, so
-    an interrupted write is not left behind as the table: a rerun replaces it.
+    The new version is written beside the table and takes its place by renames
+    when it is complete, so a stop leaves the old table readable and ``df`` may
+    read the table it replaces.  The old version stays as ``<table>.old-<id>``.
     """
-    path = table_path(root, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    path, version = table_path(root, name), uuid.uuid4().hex
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}.new-{version}")
+    jvm, conf = df.sparkSession._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path
+    store = place(path).getFileSystem(conf)
+    moves = [(f"{path}.new-{version}", path)]
+    if store.exists(place(path)):
+        moves.insert(0, (path, f"{path}.old-{version}"))
+    for old, new in moves:
+        if not store.rename(place(old), place(new)):
+            raise OSError(f"could not rename {old} to {new}")
     return path

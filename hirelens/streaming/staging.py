@@ -136,8 +136,10 @@ def run_staging_stream(spark: SparkSession, source: str, table_dir: str, checkpo
     return writer.start()
 
 
-def _current(spark: SparkSession, table_dir: str) -> DataFrame:
+def _current(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
     changes = _log(spark, table_dir, CHANGES)
+    if upto is not None:
+        changes = changes.where(F.col("batch") <= upto)
     survivor = F.min(F.struct("record_id", *[c for c in STAGED_COLUMNS if c != "job_id"]))
     return (changes.groupBy("job_id").agg(survivor.alias("s"))
             .select("job_id", *[F.col(f"s.{c}").alias(c)
@@ -154,9 +156,9 @@ def skill_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return _current_skills(spark, table_dir).select("job_id", "skill", "category")
 
 
-def _current_skills(spark: SparkSession, table_dir: str) -> DataFrame:
+def _current_skills(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
     skills = _log(spark, table_dir, SKILL_CHANGES)
-    keys = _current(spark, table_dir).select("job_id", "record_id")
+    keys = _current(spark, table_dir, upto).select("job_id", "record_id")
     return (skills.join(keys, ["job_id", "record_id"])
             .select("job_id", "record_id", "skill", "category").distinct())
 
@@ -173,20 +175,35 @@ def skill_counts(spark: SparkSession, table_dir: str, up_to_batch: int | None =
             .where(F.col("mentions") > 0))
 
 
+def _last_batch(spark: SparkSession, log_dir: str) -> int:
+    """The last batch with rows in a log, -1 if the log has none."""
+    try:
+        last = spark.read.parquet(log_dir).agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        return -1
+    return -1 if last is None else int(last)
+
+
 def compact(spark: SparkSession, table_dir: str, with_skills: bool = True) -> int:
-    """Fold every batch written so far into snapshots; later reads start from them.
+    """Fold every batch that is complete in all logs into snapshots; later reads start from them.
 
     Writes the current survivors (and their skill rows and counts) under
     ``<log>_compacted/upto=<last batch>``, so per-batch work and reads no
     longer grow with the number of batches before it.  Run it while the
-    stream is stopped.  Returns the last batch folded in.
+    stream is stopped.  A batch that a stop left in some logs only is run again
+    by the stream and stays out of the snapshots.  Returns the last batch folded
+    in, or -1 if there is none yet.
     """
-    upto = int(spark.read.parquet(f"{table_dir}/{CHANGES}").agg(F.max("batch")).first()[0])
+    logs = [CHANGES, SKILL_CHANGES, COUNT_DELTAS] if with_skills else [CHANGES]
+    last = [_last_batch(spark, f"{table_dir}/{name}") for name in logs]
+    upto = min(last)
+    if upto < 0:
+        return upto
     part = f"upto={upto:012d}"
-    current = _current(spark, table_dir)
+    current = _current(spark, table_dir, upto)
     current.write.mode("overwrite").parquet(f"{table_dir}/{CHANGES}{SNAPSHOT_SUFFIX}/{part}")
     if with_skills:
-        skills = _current_skills(spark, table_dir)
+        skills = _current_skills(spark, table_dir, upto)
         skills.write.mode("overwrite").parquet(
             f"{table_dir}/{SKILL_CHANGES}{SNAPSHOT_SUFFIX}/{part}")
         counts = (skills.groupBy("skill").agg(F.count(F.lit(1)).alias("delta")))

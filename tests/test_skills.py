@@ -90,3 +90,12 @@ def test_no_python_udf_in_the_plan(spark, small_dir):
     df = extract_skills(staged, inputs.phrases(spark, small_dir))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("method", ["inline", "anchored"])
+def test_phrases_without_ascii_letters_are_found_by_either_plan(spark, method):
+    staged = spark.createDataFrame([("a", "データ engineer", ""), ("b", "x", "know データ, ++"), ("c", "デ", "+")],
+                                   "job_id string, title string, description_full string")
+    phrases = spark.createDataFrame([("l", "データ"), ("l", "++")], "category string, skill string")
+    got = {tuple(r) for r in extract_skills(staged, phrases, method=method).collect()}
+    assert got == {("a", "データ", "l"), ("b", "データ", "l"), ("b", "++", "l")}

@@ -2,6 +2,8 @@
 
 import csv
 
+import pytest
+
 from hirelens.operators.staging import land_raw_postings, stage_postings
 from hirelens.schemas import SCRAPED_COLUMNS
 from hirelens.sources.csv import read_raw_postings_csv
@@ -51,3 +53,13 @@ def test_replace_table_is_whole_and_rerunnable(spark, tmp_path):
     replace_table(spark.range(10), root, "t")
     replace_table(spark.range(3), root, "t")
     assert read_table(spark, root, "t").count() == 3
+
+
+def test_replacing_a_table_may_read_it_and_a_failed_write_keeps_it(spark, tmp_path):
+    root = str(tmp_path)
+    replace_table(spark.range(5), root, "t")
+    replace_table(read_table(spark, root, "t").where("id > 1"), root, "t")
+    broken = read_table(spark, root, "t").selectExpr("assert_true(id < 3) as x", "id")
+    with pytest.raises(Exception, match="id < 3"):
+        replace_table(broken, root, "t")
+    assert sorted(r.id for r in read_table(spark, root, "t").collect()) == [2, 3, 4]

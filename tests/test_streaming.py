@@ -48,3 +48,23 @@ def test_compaction_keeps_results_and_later_batches_apply(spark, small_dir, tmp_
     assert sorted(stream.skill_table(spark, table).collect()) == sorted(skills.collect())
     counts = {r.skill: r.mentions for r in stream.skill_counts(spark, table).collect()}
     assert counts == {r.skill: r["count"] for r in skills.groupBy("skill").count().collect()}
+
+
+def test_compaction_leaves_out_a_batch_that_stopped_between_its_logs(spark, small_dir, tmp_path):
+    raw = read_table(spark, small_dir, "raw_job_postings", LANDED_POSTINGS.fieldNames())
+    landing, table, ckpt = tmp_path / "landing", str(tmp_path / "table"), tmp_path / "ckpt"
+    phrases = inputs.phrases(spark, small_dir)
+    for part in (1, 0):
+        raw.where(F.col("record_id") % 2 == part).write.parquet(str(landing / f"p{part}"))
+        stream.run_staging_stream(spark, str(landing / "*"), table, str(ckpt), phrases=phrases, max_files_per_trigger=100)
+    # The second batch's skill rows and its commit are missing, as after a stop between the writes.
+    for name in (stream.SKILL_CHANGES, stream.COUNT_DELTAS):
+        (tmp_path / "table" / name / "batch=000000000001").rename(tmp_path / f"lost-{name}")
+    for name in ("1", ".1.crc"):
+        (ckpt / "commits" / name).rename(tmp_path / f"lost-commit-{name}")
+    assert stream.compact(spark, table) == 0
+    stream.run_staging_stream(spark, str(landing / "*"), table, str(ckpt), phrases=phrases, max_files_per_trigger=100)
+    want = extract_skills(stage_postings(raw.drop("src_file", "loaded_at")), phrases)
+    assert sorted(stream.skill_table(spark, table).collect()) == sorted(want.collect())
+    counts = {r.skill: r.mentions for r in stream.skill_counts(spark, table).collect()}
+    assert counts == {r.skill: r["count"] for r in want.groupBy("skill").count().collect()}
