@@ -221,7 +221,7 @@ def learn_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> d
              "base": float(np.log((share + 1e-6) / (1 - share + 1e-6)))}
     if len(sizes) < 2:
         return model
-    sample = stored(sample_by(rows, "toxic", fit_documents), "toxicity_sample")
+    sample = stored(sample_by(rows, "toxic", fit_documents).dropDuplicates(["text"]), "toxicity_sample")
     taken = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     n1, n0 = taken.get(1, 0), taken.get(0, 0)
     terms = stored(sample.mapInArrow(_document_terms, "term string, toxic long, clean long")
