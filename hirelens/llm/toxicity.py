@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.near_duplicates import minima, shingle_sets, universal_hashes
 from hirelens.llm.samples import held_out, sample_by
 from hirelens.llm.storage import stored
 from hirelens.llm.texts import distinct_words, slices
@@ -23,10 +24,15 @@ from hirelens.sources.tables import read_table
 
 # Labelled documents of each class that the lexicon and the score are fitted on.
 FIT_DOCUMENTS = 8000
+# Shingle minima by which near copies among them are told.
+COPY_MARKS = 4
 # A term must occur in this share of toxic documents, so many times as often there as in the others,
 # and be so unlikely by chance (as a log-likelihood ratio).
 TERM_SHARE, TERM_LIFT, TERM_EVIDENCE = 0.005, 10.0, 14.0
 REJECT_FROM = 0.3
+# Letters of word beginnings that may mark toxic documents whatever the ending, as in inflected languages;
+# a beginning must occur in this many times the toxic documents of its most frequent word.
+STEM_LETTERS, STEM_SPREAD = (5, 4), 2.0
 # Shorter terms are matched exactly only.
 FUZZY_LENGTH = 5
 MISSPELLED, QUOTED, ADDRESSED = 0.6, 0.25, 1.25
@@ -39,47 +45,42 @@ ADDRESSING = "you your you're u ur yourself tu toi vous ton votre du dich dein i
 
 
 class LevenshteinAutomaton:
-    """The strings within ``edits`` edits of ``word``; a state is a set of (place, edits used)."""
+    """The strings within ``edits`` edits of ``word``.
+
+    A state holds one bit set per number of edits used: the places of the word reached with them.
+    """
 
     def __init__(self, word: str, edits: int = 1):
-        self.word, self.edits = word, edits
+        self.end, self.edits, self.places = 1 << len(word), edits, {}
+        for i, letter in enumerate(word):
+            self.places[letter] = self.places.get(letter, 0) | 1 << i
 
-    def start(self) -> frozenset:
-        return self._skip({(0, 0)})
+    def start(self) -> tuple[int, ...]:
+        return tuple((2 << used) - 1 for used in range(self.edits + 1))
 
-    def _skip(self, states: set) -> frozenset:
-        """Add the states reached by leaving out letters of the word."""
-        todo = list(states)
-        while todo:
-            place, used = todo.pop()
-            if used < self.edits and place < len(self.word) and (place + 1, used + 1) not in states:
-                states.add((place + 1, used + 1))
-                todo.append((place + 1, used + 1))
-        return frozenset(states)
-
-    def step(self, states: frozenset, letter: str) -> frozenset:
-        after = set()
-        for place, used in states:
-            if place < len(self.word) and self.word[place] == letter:
-                after.add((place + 1, used))
-            if used < self.edits:
-                after.add((place, used + 1))
-                if place < len(self.word):
-                    after.add((place + 1, used + 1))
-        return self._skip(after)
-
-    def accepts(self, states: frozenset) -> bool:
-        return any(place == len(self.word) for place, _ in states)
+    def step(self, state: tuple[int, ...], letter: str) -> tuple[int, ...]:
+        """The state after ``letter``; all zeros if no string within reach goes on with it."""
+        here, fewer, fewer_after, after = self.places.get(letter, 0), 0, 0, []
+        for reached in state:
+            # Match the letter, add it, replace one by it, or leave one of the word out.
+            fewer_after = (reached & here) << 1 | fewer | fewer << 1 | fewer_after << 1
+            after.append(fewer_after & (self.end << 1) - 1)
+            fewer = reached
+        return tuple(after)
+
+    def accepts(self, state: tuple[int, ...]) -> bool:
+        return any(reached & self.end for reached in state)
 
 
 class Lexicon:
-    """Weighted terms in a trie, found exactly or one edit away.
+    """Weighted terms in a trie, found exactly or one edit away, and weighted word beginnings.
 
     ``ordinary`` words are known from clean documents and no misspellings, whatever they resemble.
     """
 
-    def __init__(self, weights: dict[str, float], ordinary: frozenset = frozenset()):
-        self.weights, self.ordinary, self.trie = weights, ordinary, {}
+    def __init__(self, weights: dict[str, float], ordinary: frozenset = frozenset(),
+                 stems: dict[str, float] | None = None):
+        self.weights, self.ordinary, self.stems, self.trie = weights, ordinary, stems or {}, {}
         # With one edit, a term's first or second half stays as it is: by length of word and half.
         self.heads: dict[int, dict[int, set]] = {}
         self.tails: dict[int, dict[int, set]] = {}
@@ -105,13 +106,16 @@ class Lexicon:
             if "" in node and automaton.accepts(states):
                 found.append(node[""])
             for letter, child in node.items():
-                if letter and (after := automaton.step(states, letter)):
+                if letter and any(after := automaton.step(states, letter)):
                     todo.append((child, after))
         return min(found, key=lambda t: (-self.weights[t], t), default=None)
 
     def weight(self, word: str) -> float:
         if word in self.weights:
             return self.weights[word]
+        for letters in STEM_LETTERS:
+            if word[:letters] in self.stems:
+                return self.stems[word[:letters]]
         term = None if word in self.ordinary else self.near(word)
         return MISSPELLED * self.weights[term] if term else 0.0
 
@@ -147,7 +151,7 @@ def abuse(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
 
 def _scored(model: dict):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(model["weights"], model["ordinary"])
+        lexicon = Lexicon(model["weights"], model["ordinary"], model["stems"])
         for batch in slices(batches, "text"):
             found = np.log1p(abuse(lexicon, batch.column("text")))
             score = 1 / (1 + np.exp(-(model["base"] + model["slope"] * found)))
@@ -167,18 +171,61 @@ def score_toxicity(documents: DataFrame, model: dict) -> DataFrame:
     return documents.mapInArrow(_scored(model), schema)
 
 
+def beginnings(terms: pa.StringArray, letters: int) -> pa.StringArray:
+    """The first ``letters`` letters of each term and a ``*``; empty for shorter terms."""
+    heads = pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, letters), "*", "")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(terms), letters), heads, "")
+
+
 def _document_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of the batch that hold each term, toxic and not."""
+    """Documents of the batch that hold each term or word beginning, toxic and not."""
     for batch in slices(batches, "text"):
         words, codes, offsets = distinct_words(batch.column("text"))
-        terms = terms_of(words).dictionary_encode()
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        counts = np.zeros((2, len(terms.dictionary)), np.int64)
-        of_word = terms.indices.to_numpy()
-        for label, a, b in zip(toxic, offsets[:-1], offsets[1:], strict=True):
-            counts[int(label), np.unique(of_word[codes[a:b]])] += 1
-        yield pa.RecordBatch.from_arrays([terms.dictionary, pa.array(counts[1]), pa.array(counts[0])],
-                                         names=["term", "toxic", "clean"])
+        whole = terms_of(words)
+        for terms in (whole, *(beginnings(whole, n) for n in STEM_LETTERS)):
+            terms = terms.dictionary_encode()
+            counts = np.zeros((2, len(terms.dictionary)), np.int64)
+            of_word = terms.indices.to_numpy()
+            for label, a, b in zip(toxic, offsets[:-1], offsets[1:], strict=True):
+                counts[int(label), np.unique(of_word[codes[a:b]])] += 1
+            yield pa.RecordBatch.from_arrays([terms.dictionary, pa.array(counts[1]), pa.array(counts[0])],
+                                             names=["term", "toxic", "clean"])
+
+
+def split_stems(found: pd.DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+    """(term weights, stem weights) of marking terms and beginnings (term, toxic, weight).
+
+    A beginning counts as a stem if many words share it; its words need no terms of their own.
+    """
+    is_stem = found["term"].str.endswith("*").astype(bool)
+    words, heads = found[~is_stem], found[is_stem]
+    most: dict[str, int] = {}
+    for term, toxic in zip(words["term"], words["toxic"], strict=True):
+        for n in STEM_LETTERS:
+            most[term[:n]] = max(toxic, most.get(term[:n], 0))
+    stems = {t[:-1]: w for t, toxic, w in heads.itertuples(index=False)
+             if toxic >= STEM_SPREAD * most.get(t[:-1], 0)}
+    return {t: w for t, _, w in words.itertuples(index=False) if not any(t[:n] in stems for n in STEM_LETTERS)}, stems
+
+
+def _marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add a few minima of each text's shingles, which near copies mostly share."""
+    a, b = universal_hashes(COPY_MARKS)
+    for batch in slices(batches, "text"):
+        least = np.array([minima(s, a, b) for s in shingle_sets(batch.column("text"), 5)], np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("toxic"), *map(pa.array, least.T)],
+                                         names=["text", "toxic", *(f"mark_{i}" for i in range(COPY_MARKS))])
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """Leave about one text of each group of near copies, so that its words count as one text's."""
+    marks = [f"mark_{i}" for i in range(COPY_MARKS)]
+    marked = sample.select("text", "toxic").mapInArrow(
+        _marks, ", ".join(["text string", "toxic int", *(f"{m} long" for m in marks)]))
+    for mark in marks:
+        marked = marked.dropDuplicates(["toxic", mark])
+    return marked.select("text", "toxic")
 
 
 def _resembling(weights: dict[str, float]):
@@ -189,9 +236,9 @@ def _resembling(weights: dict[str, float]):
     return run
 
 
-def _found(weights: dict[str, float], ordinary: frozenset):
+def _found(model: dict):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(weights, ordinary)
+        lexicon = Lexicon(model["weights"], model["ordinary"], model["stems"])
         for batch in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(abuse(lexicon, batch.column("text")))],
                                              names=["toxic", "found"])
@@ -217,11 +264,11 @@ def learn_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> d
     rows = labelled.selectExpr("doc_id", "text", "cast(toxic as int) toxic").where("text IS NOT NULL AND toxic IN (0, 1)")
     sizes = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    model = {"weights": {}, "ordinary": frozenset(), "slope": 0.0,
+    model = {"weights": {}, "ordinary": frozenset(), "stems": {}, "slope": 0.0,
              "base": float(np.log((share + 1e-6) / (1 - share + 1e-6)))}
     if len(sizes) < 2:
         return model
-    sample = stored(sample_by(rows, "toxic", fit_documents).dropDuplicates(["text"]), "toxicity_sample")
+    sample = stored(without_copies(sample_by(rows, "toxic", fit_documents)), "toxicity_sample")
     taken = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     n1, n0 = taken.get(1, 0), taken.get(0, 0)
     terms = stored(sample.mapInArrow(_document_terms, "term string, toxic long, clean long")
@@ -232,11 +279,11 @@ def learn_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> d
     evidence = sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) * (n1 + n0) / (both * n))).otherwise(0)
                    for c, n in (("toxic", n1), ("clean", n0)))
     marking = (lift >= TERM_LIFT) & (F.col("toxic") >= TERM_SHARE * n1) & (evidence >= TERM_EVIDENCE)
-    found = terms.where(marking).select("term", F.log(lift).alias("weight")).toPandas()
-    model["weights"] = dict(zip(found["term"], found["weight"], strict=True))
-    known = terms.where(~marking & (F.col("clean") > 0)).mapInPandas(_resembling(model["weights"]), terms.schema)
+    found = terms.where(marking).select("term", "toxic", F.log(lift).alias("weight")).toPandas()
+    model["weights"], model["stems"] = split_stems(found)
+    known = terms.where(~marking & (F.col("clean") > 0) & ~F.col("term").endswith("*")).mapInPandas(_resembling(model["weights"]), terms.schema)
     model["ordinary"] = frozenset(known.toPandas()["term"])
-    scored = sample.mapInArrow(_found(model["weights"], model["ordinary"]), "toxic int, found double").toPandas()
+    scored = sample.mapInArrow(_found(model), "toxic int, found double").toPandas()
     x, y = np.log1p(scored["found"].to_numpy()), scored["toxic"].to_numpy()
     model["base"], model["slope"] = logistic(x, y)
     # The classes were sampled at different rates.

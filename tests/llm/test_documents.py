@@ -143,6 +143,20 @@ def test_toxicity_finds_misspelled_terms_and_spares_quotations(spark):
     assert got[1] > 0.5 and got[2] > 0.3 and got[3] == got[4] < 0.3 and got[5] < got[1]
 
 
+def test_toxicity_learns_word_beginnings_and_counts_near_copies_once(spark):
+    # Invented insults with many endings; a group of near copies shares harmless words.
+    endings = [a + b for a in "aeiou" for b in "bdfgklmn"]
+    rows = [(i, made_up_text(i, 30) + (f" zwurb{endings[i // 2 % 40]} zwurb{endings[i // 3 % 40]}" if i % 2 else ""), i % 2)
+            for i in range(240)]
+    copied = made_up_text(999, 200) + " harmlessly copied"
+    rows += [(1000 + i, f"{copied} {i}", 1) for i in range(60)]
+    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert "zwurb" in model["stems"] and not {"harmlessly", "copied"} & set(model["weights"])
+    tests = [(1, made_up_text(300) + " zwurbox"), (2, made_up_text(301) + " harmlessly copied")]
+    got = dict(score_toxicity(spark.createDataFrame(tests, "doc_id long, text string"), model).select("doc_id", "toxicity").collect())
+    assert got[1] > 0.5 > got[2]
+
+
 def test_benchmark_items_are_found_with_other_numbers_and_names(spark):
     item = "A train with 12 wagons leaves Springfield and needs 40 minutes to reach the coast where 12 boats wait for it"
     moved = item.replace("12", "17").replace("40", "55").replace("Springfield", "Rivertown")
