@@ -161,7 +161,7 @@ def finish_staging(survivors: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
 
 def stage_postings(raw: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
                    key_length: int = DEFAULT_KEY_LENGTH,
-                   keep_record_id: bool = False, columns=None) -> DataFrame:
+                   keep_record_id: bool = False, columns=None, only: DataFrame | None = None) -> DataFrame:
     """Staged postings: cleaned, keyed, dated, classified, one row per ``job_id``.
 
     ``keep_record_id`` adds the surviving record's id as a 13th column, which
@@ -169,9 +169,14 @@ def stage_postings(raw: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
     ``columns`` limits the result to those staged columns (job_id is always
     kept); the survivor then carries only the fields they need through the
     shuffle, and the scan reads only those plus the five key fields.
+    ``only`` (distinct ``job_id`` rows) stages just these postings: other
+    records drop out before the shuffle.
     """
     fields = survivor_fields(columns)
-    survivors = keep_first_record(cleaned_records(raw, key_length, clean_long_text=False), fields)
+    records = cleaned_records(raw, key_length, clean_long_text=False)
+    if only is not None:
+        records = records.join(only, "job_id", "left_semi")
+    survivors = keep_first_record(records, fields)
     out = finish_staging(survivors, snapshot, keep_record_id, clean_long_text=True)
     if columns is None:
         return out

@@ -26,10 +26,10 @@ SKILL_TEXT = ("title", "description_full")
 
 
 def staged(spark: SparkSession, data_dir: str, keep_record_id: bool = False,
-           columns=None) -> DataFrame:
-    """Staged postings computed from the raw table, limited to ``columns`` if given."""
+           columns=None, only: DataFrame | None = None) -> DataFrame:
+    """Staged postings computed from the raw table, limited to ``columns`` and the ids ``only`` if given."""
     return stage_postings(raw_postings(spark, data_dir), keep_record_id=keep_record_id,
-                          columns=columns)
+                          columns=columns, only=only)
 
 
 def phrases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.functions.labels import STANDARD_LABELS
 from hirelens.operators import labels as lab
@@ -87,7 +88,9 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical, non-blank labels joined to the staged postings."""
     labelled = lab.labelled_rows(lab.canonical_labels(inputs.labels(spark, data_dir)))
-    return lab.training_set(labelled, _postings(spark, data_dir))
+    ids = labelled.select(F.col("posting_id").alias("job_id")).distinct()
+    postings = lab.fetch_postings(inputs.staged(spark, data_dir, columns=POSTING_COLUMNS, only=ids))
+    return lab.training_set(labelled, postings)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,8 +92,13 @@ class TrainedClassifier:
 
 def train(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42,
           **fit_args) -> TrainedClassifier:
-    """Split the canonical labelled examples, fit on train, score test."""
-    training = training_examples(spark, data_dir)
+    """Train on the canonical labelled examples."""
+    return train_on(training_examples(spark, data_dir), test_size, seed, **fit_args)
+
+
+def train_on(training: DataFrame, test_size: float = 0.2, seed: int = 42, **fit_args) -> TrainedClassifier:
+    """Split the labelled examples, fit on train, score test."""
+    training = training.checkpoint()
     split = lab.stratified_split(training, test_size, seed).checkpoint(eager=True)
     train_rows = split.where(F.col("split") == "train")
     test_rows = split.where(F.col("split") == "test")
