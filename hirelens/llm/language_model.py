@@ -1,13 +1,13 @@
 """Log-probability of texts under a hierarchical Pitman-Yor language model.
 
-Words are served by two layers of Chinese restaurants. One restaurant serves all words; its base is a
-uniform choice among the learned words and one outcome for any other. Above it, each frequent word has
-a restaurant for what follows it, up to and including the next frequent word. These restaurants share a
-parent, and words that aren't frequent share one dish there. Seating is sampled by Gibbs sweeps, and
-predictive probabilities are averaged over the samples.
-
-The corpus is kept as blocks of documents with coded words. Only counts leave a block, and come back to
-it for its own distinct words.
+Every learned word has a Chinese restaurant for the words that follow it; the first word of a text follows
+the end of the one before. The tables of these restaurants are the customers of one restaurant of all words,
+whose base is a uniform choice among the learned words and one outcome for any other. Seating is sampled by
+Gibbs sweeps, and table counts are averaged over the samples.
+
+The corpus is kept as blocks of documents with coded words. Counts of words and of word pairs are tables of
+their own, as both grow with the corpus; a block gets back those of its own words and pairs. Words are told
+apart by 64-bit hashes, which differ for all words of any real vocabulary.
 """
 
 from __future__ import annotations
@@ -17,23 +17,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.samples import held_out
 from hirelens.llm.storage import stored
-from hirelens.llm.texts import distinct_words, slices
+from hirelens.llm.texts import distinct_words, hash_words, slices
 from hirelens.sources.tables import read_table
 
 # The token after the last word of a text; no word is empty.
 END = ""
-# Symbols of the upper restaurants: the start of a text, all other words, the end and frequent words.
-CONTEXTS = 1024
-START, OTHER = 0, 1
 STRENGTH = 1.0
-# Tokens of a block that are worked on at a time.
-RUN_TOKENS = 500_000
-SWEEPS, BURN_IN = 12, 4
+# Rows handed to Spark at a time.
+BATCH_ROWS = 500_000
+# Gibbs sweeps, those left out of the averages, and those between two exchanges of table counts.
+SWEEPS, BURN_IN, EXCHANGE = 12, 4, 4
 
 
 def discount_of(once: int, twice: int) -> float:
@@ -59,44 +57,8 @@ def seat(customers: np.ndarray, base: np.ndarray, others: np.ndarray, discount:
     return tables
 
 
-def fit_restaurants(grams: np.ndarray, counts: np.ndarray, symbols: int, order: int, sweeps: int = SWEEPS,
-                    burn_in: int = BURN_IN, seed: int = 5) -> np.ndarray:
-    """Averaged predictive probability of every gram of ``order`` symbols, by its number in base ``symbols``.
-
-    The restaurant of a context has that of the context without its first symbol as parent, and so on to
-    a uniform choice. Customers of a parent are the tables of its children.
-    """
-    rng, levels = np.random.default_rng(seed), []
-    level = np.unique(grams)
-    customers = np.bincount(np.searchsorted(level, grams), counts, len(level))
-    for k in range(order, 0, -1):
-        levels.append({"grams": level, "restaurant": level // symbols, "tables": np.ones(len(level)), "customers": customers})
-        level = np.unique(level % symbols ** (k - 1))
-        customers = np.zeros(len(level))
-    mean = np.zeros(symbols ** order)
-    for sweep in range(sweeps):
-        for k, (child, parent) in enumerate(zip(levels, levels[1:], strict=False), 1):
-            at = np.searchsorted(parent["grams"], child["grams"] % symbols ** (order - k))
-            parent["customers"] = np.bincount(at, child["tables"], len(parent["grams"]))
-        below = np.full(1, 1 / symbols)
-        for k, own in enumerate(reversed(levels), 1):
-            discount = discount_of((own["customers"] == 1).sum(), (own["customers"] == 2).sum())
-            places = symbols ** (k - 1)
-            base = np.tile(below, symbols)
-            total = np.bincount(own["restaurant"], own["tables"], places)
-            own["tables"] = seat(own["customers"], base[own["grams"]], total[own["restaurant"]] - own["tables"], discount, rng)
-            total = np.bincount(own["restaurant"], own["tables"], places)
-            guests = np.bincount(own["restaurant"], own["customers"], places)
-            below = (base.reshape(places, symbols) * (STRENGTH + discount * total)[:, None])
-            below[own["restaurant"], own["grams"] % symbols] += own["customers"] - discount * own["tables"]
-            below = (below / (STRENGTH + guests)[:, None]).ravel()
-        if sweep >= burn_in:
-            mean += below / (sweeps - burn_in)
-    return mean
-
-
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with coded words, one row per slice; each text ends with the code of END."""
+    """Documents with coded words, one row per slice; each text ends with the code of END, the last one."""
     for i, batch in enumerate(slices(batches, "text")):
         words, codes, offsets = distinct_words(batch.column("text"))
         codes = np.insert(codes, offsets[1:], len(words))
@@ -104,114 +66,148 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = batch.column("held_out")
         learned = np.repeat(~held.to_numpy(zero_copy_only=False), np.diff(offsets))
         counts = np.bincount(codes[learned], minlength=len(words) + 1)
+        ids = hash_words(pa.concat_arrays([words, pa.array([END])])).view(np.int64)
         whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
         yield pa.RecordBatch.from_arrays(
             [pa.array([(TaskContext.get().partitionId() << 24) + i]), whole(batch.column("doc_id")), whole(held),
-             whole(pa.array(offsets)), pa.array([codes.tobytes()]), whole(pa.concat_arrays([words, pa.array([END])])),
-             whole(pa.array(counts))],
+             whole(pa.array(offsets)), pa.array([codes.astype(np.int32).tobytes()]), whole(pa.array(ids)), whole(pa.array(counts))],
             names=["block", "doc_ids", "held_out", "offsets", "codes", "words", "counts"])
 
 
 _BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, offsets array<long>, codes binary, " \
-         "words array<string>, counts array<long>"
-
+         "words array<long>, counts array<long>"
 
-def _seated(types: int, discount: float):
-    """Add the mean number of tables of each word."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.column("n").to_numpy().astype(np.float64)
-            rng, base, others = np.random.default_rng(int(n.sum())), np.full(len(n), 1 / (types + 1)), np.full(len(n), float(types))
-            tables = np.mean([seat(n, base, others, discount, rng) for _ in range(SWEEPS - BURN_IN)], axis=0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], names=["word", "n", "tables"])
-    return run
 
+def block_pairs(codes: np.ndarray, offsets: np.ndarray, held: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """(code before, code, learned occurrences) of each distinct pair of a block, and the pair of every token."""
+    pair = np.concatenate([[words - 1], codes[:-1]]).astype(np.int64) * words + codes
+    pairs, place = np.unique(pair, return_inverse=True)
+    own = np.bincount(place[np.repeat(~held, np.diff(offsets))], minlength=len(pairs))
+    return pairs // words, pairs % words, own, place
 
-def single(n, tables, model: dict):
-    """Probability of words with ``n`` customers at ``tables`` in the restaurant of all words."""
-    base = (STRENGTH + model["discount"] * model["tables"]) / (model["types"] + 1)
-    return (n - model["discount"] * tables + base) / (STRENGTH + model["tokens"])
 
+def _opened(column) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(codes, offsets, held_out, word ids) of a block, given a function from column name to value."""
+    return (np.frombuffer(column("codes").as_buffer(), np.int32), column("offsets").values.to_numpy(),
+            column("held_out").values.to_numpy(zero_copy_only=False), column("words").values.to_numpy())
 
-def runs(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """First and last document, the latter excluded, of runs of about RUN_TOKENS tokens."""
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // RUN_TOKENS)) + 1
-    yield from zip([0, *cuts], [*cuts, len(offsets) - 1], strict=True)
 
+def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            codes, offsets, held, ids = _opened(lambda c: batch.column(c)[row])
+            before, word, own, _ = block_pairs(codes, offsets, held, len(ids))
+            for a in range(0, len(own), BATCH_ROWS):
+                part = slice(a, a + BATCH_ROWS)
+                size = len(own[part])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[before[part]]), pa.array(ids[word[part]]),
+                     pa.array(np.full(size, batch.column("block")[row].as_py())), pa.array(np.arange(a, a + size)),
+                     pa.array(own[part])], names=["before", "word", "block", "place", "own"])
 
-def contexts(symbol: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The last frequent symbol before each token in its text."""
-    last = np.maximum.accumulate(np.where(symbol != OTHER, np.arange(len(symbol)), -1))
-    before = np.concatenate([[-1], last[:-1]])
-    before[before < np.repeat(offsets[:-1], np.diff(offsets))] = -1
-    return np.where(before >= 0, symbol[before], START)
 
+def _seated(discount: float, exchange: int):
+    """Replace tables by those after some sweeps, and add their mean to ``total`` once burnt in.
 
-def _context_counts(frequent: dict[str, int]):
+    Rows have customers, the parent's probability ``base`` of the dish, and ``others``, the restaurant's tables
+    with other dishes at the last exchange.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([exchange, TaskContext.get().partitionId()])
         for batch in batches:
-            for row in range(batch.num_rows):
-                get = lambda c: batch.column(c)[row]
-                offsets, held = get("offsets").values.to_numpy(), get("held_out").values.to_numpy(zero_copy_only=False)
-                codes = np.frombuffer(get("codes").as_buffer(), np.int32)
-                symbols = np.array([frequent.get(w, OTHER) for w in get("words").values.to_pylist()], np.int32)
-                total = np.zeros(CONTEXTS ** 2, np.int64)
-                for a, b in runs(offsets):
-                    own = offsets[a:b + 1] - offsets[a]
-                    symbol = symbols[codes[offsets[a]:offsets[b]]]
-                    gram = (contexts(symbol, own) * CONTEXTS + symbol)[np.repeat(~held[a:b], np.diff(own))]
-                    total += np.bincount(gram, minlength=CONTEXTS ** 2)
-                gram = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(total[gram])], names=["gram", "n"])
+            get = lambda c: batch.column(c).to_numpy().astype(np.float64)
+            customers, base, others = get("customers"), get("base"), get("others")
+            draws = [seat(customers, base, others, discount, rng) for _ in range(EXCHANGE)]
+            total = get("total") + (np.mean(draws, axis=0) if exchange * EXCHANGE >= BURN_IN else 0)
+            yield batch.drop_columns(["base", "others", "total", "tables"]).append_column("tables", pa.array(draws[-1])) \
+                .append_column("total", pa.array(total))
     return run
 
 
+def _with_moved(words: DataFrame, pairs: DataFrame, tables: str) -> DataFrame:
+    """Add to each word its customers in the restaurant of all words and the tables of its own restaurant.
+
+    Pairs seen once have one table each, so that only the others make these differ from the word's count.
+    """
+    for key, name in (("word", "customers"), ("before", "opened")):
+        moved = pairs.groupBy(F.col(key).alias("id")).agg(F.sum(F.col(tables) - F.col("n")).alias("moved"))
+        words = words.join(moved, "id", "left").withColumn(name, F.col("n") + F.coalesce("moved", F.lit(0.0))).drop("moved")
+    return words
+
+
+def _learn(blocks: DataFrame, repeated: DataFrame) -> tuple[dict, DataFrame, DataFrame]:
+    """(totals and discounts, learned words, learned pairs seen more than once) after sampling.
+
+    Words have n, their probability ``base`` in the restaurant of all words and the tables ``opened`` in their
+    own; pairs have n and tables.
+    """
+    words = stored(blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
+                   .select(F.col("w.words").alias("id"), F.col("w.counts").alias("n")).where("n > 0")
+                   .groupBy("id").agg(F.sum("n").alias("n"))
+                   .selectExpr("id", "n", "1D tables", "0D total", "0D guests"), "vocabulary")
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    pairs = repeated.where("first AND n > 1").selectExpr("before", "word", "n", "1D tables", "0D total")
+    more, twice = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 2)).first()
+    model = {"tokens": tokens, "types": types, "discount": discount_of(tokens - more, twice)}
+    tables, samples = float(types), (SWEEPS - BURN_IN) // EXCHANGE
+
+    def chance(customers: str, seats: str, of: float, guests: float):
+        floor = (STRENGTH + discount * of) / (types + 1)
+        return floor / (STRENGTH + guests), (F.col(customers) - discount * F.col(seats) + floor) / (STRENGTH + guests)
+
+    for exchange in range(SWEEPS // EXCHANGE):
+        words = stored(_with_moved(words, pairs, "tables"), "word_customers")
+        guests, once, twice = words.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count_if(F.col("customers") == 1),
+                                        F.count_if(F.col("customers") == 2)).first()
+        discount = discount_of(once, twice)
+        kept = F.col("customers") if exchange * EXCHANGE >= BURN_IN else F.lit(0.0)
+        words = stored(words.withColumn("guests", F.col("guests") + kept)
+                       .select("id", "n", "guests", "opened", "customers", "tables", "total", F.lit(1 / (types + 1)).alias("base"),
+                               (F.lit(tables) - F.col("tables")).alias("others"))
+                       .mapInArrow(_seated(discount, exchange), "id long, n long, guests double, opened double, "
+                                                                "customers double, tables double, total double"), "seated_words")
+        tables = words.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
+        base = chance("customers", "tables", tables, guests)[1]
+        pairs = stored(pairs.join(words.select(F.col("id").alias("word"), base.alias("base")), "word")
+                       .join(words.select(F.col("id").alias("before"), "opened"), "before")
+                       .select("before", "word", "n", F.col("n").alias("customers"), "tables", "total", "base",
+                               (F.col("opened") - F.col("tables")).alias("others"))
+                       .mapInArrow(_seated(model["discount"], exchange), "before long, word long, n long, customers long, "
+                                                                         "tables double, total double")
+                       .drop("customers"), "seated_pairs")
+        words = words.drop("opened", "customers")
+    pairs = pairs.select("before", "word", "n", (F.col("total") / samples).alias("tables"))
+    words = words.select("id", "n", (F.col("guests") / samples).alias("guests"), (F.col("total") / samples).alias("seats"))
+    guests, tables = words.agg(F.coalesce(F.sum("guests"), F.lit(0.0)), F.coalesce(F.sum("seats"), F.lit(0.0))).first()
+    model["unknown"], base = chance("guests", "seats", tables, guests)
+    return model, _with_moved(words, pairs, "tables").select("id", "n", base.alias("base"), "opened"), pairs
+
+
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def _scored(model: dict):
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
         get = lambda c: block.column(c)[0]
-        words, offsets = get("words").values, get("offsets").values.to_numpy()
-        codes = np.frombuffer(get("codes").as_buffer(), np.int32)
-        n, tables, at = np.zeros(len(words)), np.zeros(len(words)), known.column("place").to_numpy()
-        n[at], tables[at] = known.column("n").to_numpy(), known.column("tables").to_numpy()
-        own = np.log(single(n, tables, model))
-        base = np.log10((n + 0.5) / (model["tokens"] + 0.5 * (model["types"] + 1)))
-        symbols = np.array([model["frequent"].get(w, OTHER) for w in words.to_pylist()], np.int32)
-        own = np.where(symbols == OTHER, own - model["other"], 0)
-        sums = []
-        for a, b in runs(offsets):
-            begins, code = offsets[a:b + 1] - offsets[a], codes[offsets[a]:offsets[b]]
-            symbol = symbols[code]
-            score = model["following"][contexts(symbol, begins) * CONTEXTS + symbol] + own[code]
-            sums.append([np.add.reduceat(x, begins[:-1]) for x in ((n > 0)[code].astype(np.int64), base[code], score)])
-        known, base, score = (np.concatenate(x) for x in zip(*sums, strict=True))
+        codes, offsets, held, ids = _opened(get)
+        before, word, own, place = block_pairs(codes, offsets, held, len(ids))
+        at, is_pair = known.column("place").to_numpy(), known.column("pair").to_numpy()
+        count, x, y = (known.column(c).to_numpy() for c in ("n", "x", "y"))
+        n, base, opened = np.zeros(len(ids)), np.full(len(ids), model["unknown"]), np.zeros(len(ids))
+        n[at[~is_pair]], base[at[~is_pair]], opened[at[~is_pair]] = count[~is_pair], x[~is_pair], y[~is_pair]
+        # Pairs that don't come back occur here alone, once at most.
+        customers, tables = own.astype(np.float64), own.astype(np.float64)
+        customers[at[is_pair]], tables[at[is_pair]] = count[is_pair], x[is_pair]
+        discount = model["discount"]
+        score = np.log10((customers - discount * tables + (STRENGTH + discount * opened[before]) * base[word])
+                         / (STRENGTH + n[before]))
+        plain = np.log10((n + 0.5) / (model["tokens"] + 0.5 * (model["types"] + 1)))
+        sums = [np.add.reduceat(v, offsets[:-1]) for v in ((n > 0).astype(np.int64)[codes], plain[codes], score[place])]
         return pa.table({"doc_id": get("doc_ids").values, "held_out": get("held_out").values, "n_tokens": np.diff(offsets),
-                         "n_known": known, "base_score": base, "score": score / np.log(10)})
+                         "n_known": sums[0], "base_score": sums[1], "score": sums[2]})
     return run
 
 
-def _learn(blocks: DataFrame) -> tuple[dict, DataFrame]:
-    """(model small enough to send to every task, table of each learned word's counts and tables)."""
-    vocabulary = stored(blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
-                        .select(F.col("w.words").alias("word"), F.col("w.counts").alias("n")).where("n > 0")
-                        .groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    tokens, types, once, twice = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
-                                                F.count_if(F.col("n") == 2)).first()
-    model = {"tokens": tokens, "types": types, "discount": discount_of(once, twice)}
-    seated = stored(vocabulary.mapInArrow(_seated(types, model["discount"]), "word string, n long, tables double"), "seated_words")
-    model["tables"] = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    top = seated.orderBy(F.col("word") != END, F.desc("n"), "word").limit(CONTEXTS - 2).toPandas()
-    model["frequent"] = {w: i for i, w in enumerate(top["word"], OTHER + 1)}
-    grams = (blocks.mapInArrow(_context_counts(model["frequent"]), "gram long, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")).orderBy("gram").toPandas())
-    model["following"] = np.log(fit_restaurants(grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64), CONTEXTS, 2))
-    # Probability of all other words together in the restaurant of all words.
-    model["other"] = float(np.log(max(1 - single(top["n"], top["tables"], model).sum(), 1e-12)))
-    return model, seated
-
-
 def score_texts(documents: DataFrame) -> DataFrame:
     """Score every whole ``text`` of (doc_id, text, held_out), learning from rows that are not held out.
 
@@ -220,9 +216,17 @@ def score_texts(documents: DataFrame) -> DataFrame:
     text is an end alone. Repeated rows count and are returned as often as they occur.
     """
     blocks = stored(documents.select("doc_id", "text", "held_out").mapInArrow(_blocks, _BLOCK), "text_blocks")
-    model, seated = _learn(blocks)
-    places = blocks.select(F.col("block").alias("home"), F.posexplode("words").alias("place", "word"))
-    known = places.join(seated, "word").select("home", "place", "n", "tables")
+    same = Window.partitionBy("before", "word")
+    repeated = stored(blocks.select("block", "offsets", "codes", "held_out", "words")
+                      .mapInArrow(_pairs, "before long, word long, block long, place long, own long")
+                      .withColumn("n", F.sum("own").over(same)).withColumn("first", F.min("block").over(same) == F.col("block"))
+                      .where("n > 1 OR n > own").drop("own"), "word_pairs")
+    model, words, pairs = _learn(blocks, repeated)
+    places = blocks.select("block", F.posexplode("words").alias("place", "id"))
+    known = (places.join(words, "id")
+             .selectExpr("block home", "cast(place as long) place", "false pair", "cast(n as double) n", "base x", "opened y")
+             .union(repeated.join(pairs.drop("n"), ["before", "word"], "left")
+                    .selectExpr("block", "place", "true", "cast(n as double)", "coalesce(tables, 1D)", "0D")))
     return (blocks.drop("counts").groupBy("block").cogroup(known.groupBy("home")).applyInArrow(_scored(model), _SCORES)
             .withColumn("train_tokens", F.lit(model["tokens"]).cast("long")))
 

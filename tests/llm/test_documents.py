@@ -191,3 +191,13 @@ def test_language_model_beats_word_frequencies_and_counts_exactly(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(t), sum(w in counts for w in t), total)
     out = [got[i] for i in texts if held(i) and i < 200]
     assert sum(r.score for r in out) > sum(r.base_score for r in out)
+
+
+def test_language_model_learns_what_follows_rare_words(spark):
+    # Made-up words, over 2,000 of the same frequency; each is always followed by a word of its own.
+    texts = {i: " ".join(f"a{(i * 7 + j) % 2000} b{(i * 7 + j) % 2000}" for j in range(40)) for i in range(300)}
+    texts |= {1000: "a5 b5 a900 b900 a1700 b1700", 1001: "a5 b900 a900 b1700 a1700 b5"}
+    rows = frame(spark, texts).withColumn("held_out", F.col("doc_id") >= 1000)
+    got = {r.doc_id: r for r in score_texts(rows).collect()}
+    assert got[1000].base_score == pytest.approx(got[1001].base_score, abs=0.5)
+    assert got[1000].score > got[1001].score + 3
