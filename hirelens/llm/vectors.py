@@ -3,7 +3,8 @@
 Vectors are dealt to their nearest clusters, several each. Every cluster builds a graph of robustly
 pruned neighbours, and the lists of a vector from all its clusters are united. Each vector then
 searches the graph around its nearest cluster from the cluster's medoid, and widens the search for
-as long as it meets vectors in range. Only exactly verified links count.
+as long as it meets vectors in range. Only exactly verified links count. Where the graph leads past too
+many links, blocks of vectors are compared in pairs instead.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BEAM = 24
 BLOCK = 512
 # The audit: vectors compared with all others, and the share of their links that must be found.
 AUDITED, RECALL = 200, 0.98
+# Vectors per block aimed at when blocks are compared in pairs.
+PAIRED = 4096
 
 
 def unit_rows(vectors: Iterable[np.ndarray]) -> np.ndarray:
@@ -117,6 +120,14 @@ def range_search(queries: np.ndarray, rows: np.ndarray, offsets: np.ndarray, edg
     return met
 
 
+def joining(group: np.ndarray, i: int, to: np.ndarray) -> np.ndarray:
+    """Those of ``to`` that link ``i`` to groups not joined with its own yet, one each; joins them."""
+    others, first = np.unique(group[to], return_index=True)
+    fresh = others != group[i]
+    group[np.isin(group, others[fresh])] = group[i]
+    return to[first[fresh]]
+
+
 def _links(least: float):
     def run(region: pd.DataFrame) -> pd.DataFrame:
         region = region.sort_values("vec_id", ignore_index=True)
@@ -132,11 +143,7 @@ def _links(least: float):
             near[np.arange(len(part)), part] = False
             for i, found in zip(part, near, strict=True):
                 to = np.flatnonzero(found)
-                # One link to each group that earlier links have not joined yet is enough.
-                others, first = np.unique(group[to], return_index=True)
-                fresh = others != group[i]
-                out.append((ids[i], int(copies[to].sum()), ids[to[first[fresh]]].tolist()))
-                group[np.isin(group, others[fresh])] = group[i]
+                out.append((ids[i], int(copies[to].sum()), ids[joining(group, i, to)].tolist()))
         return pd.DataFrame(out, columns=["vec_id", "n_near", "joined"])
     return run
 
@@ -157,6 +164,61 @@ def _search(vectors: DataFrame, middle: np.ndarray, overlap: int, least: float)
                   .applyInPandas(_links(least), "vec_id long, n_near long, joined array<long>"), "vector_links")
 
 
+def _homes(middle: np.ndarray):
+    """Add each vector's nearest cluster and its angle to the centre."""
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                close = unit_rows(batch["embedding"]) @ middle.T
+                yield batch.assign(cluster=close.argmax(axis=1), angle=np.arccos(np.clip(close.max(axis=1), -1, 1)))
+    return run
+
+
+def _met(least: float):
+    """Links between the vectors of two blocks, or within one."""
+    def run(pair: pd.DataFrame) -> pd.DataFrame:
+        ids, rows, copies = pair["vec_id"].to_numpy(), unit_rows(pair["embedding"]), pair["copies"].to_numpy()
+        ours, theirs = (np.flatnonzero(pair["block"] == pair[side]) for side in ("low", "high"))
+        n_near, joined, group = np.zeros(len(ids), np.int64), [[] for _ in ids], np.arange(len(ids))
+        for start in range(0, len(ours), BLOCK):
+            part = ours[start:start + BLOCK]
+            near = (rows[part] @ rows[theirs].T >= least) & (part[:, None] != theirs)
+            n_near[part] += near @ copies[theirs]
+            if pair["low"].iloc[0] != pair["high"].iloc[0]:
+                n_near[theirs] += copies[part] @ near
+            for i, found in zip(part, near, strict=True):
+                joined[i] = ids[joining(group, i, theirs[found])].tolist()
+        return pd.DataFrame({"vec_id": ids, "n_near": n_near, "joined": joined})
+    return run
+
+
+def _compare(vectors: DataFrame, sample: np.ndarray, total: int, least: float) -> DataFrame:
+    """What _search returns, from comparing all vectors that can be in range.
+
+    Blocks are parts of clusters. Two blocks meet in a task of their own unless their clusters lie too far
+    apart for any link.
+    """
+    spark = vectors.sparkSession
+    middle = centres(sample, max(1, min(MOST_CLUSTERS, -(-total // PAIRED), len(sample))))
+    dealt = stored(vectors.mapInPandas(_homes(middle), "vec_id long, copies long, embedding array<double>, cluster long, "
+                                                       "angle double"), "vector_homes")
+    clusters = dealt.groupBy("cluster").agg(F.count("*").alias("n"), F.max("angle").alias("angle")).toPandas()
+    clusters["parts"] = -(-clusters["n"] // PAIRED)
+    clusters["first"] = clusters["parts"].cumsum() - clusters["parts"]
+    own, reach = middle[clusters["cluster"]], clusters["angle"].to_numpy()
+    apart = np.arccos(np.clip(own @ own.T, -1, 1)) - reach[:, None] - reach
+    of = np.repeat(np.arange(len(clusters)), clusters["parts"])
+    low, high = np.nonzero(np.triu((apart <= np.arccos(least) + 1e-6)[of][:, of]))
+    meetings = pd.DataFrame({"block": np.concatenate([low, high[low != high]]), "low": np.concatenate([low, low[low != high]]),
+                             "high": np.concatenate([high, high[low != high]])})
+    members = (dealt.join(F.broadcast(spark.createDataFrame(clusters[["cluster", "parts", "first"]])), "cluster")
+               .withColumn("block", F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))))
+    return stored(members.join(F.broadcast(spark.createDataFrame(meetings)), "block")
+                  .select("low", "high", "block", "vec_id", "copies", "embedding").groupBy("low", "high")
+                  .applyInPandas(_met(least), "vec_id long, n_near long, joined array<long>").groupBy("vec_id")
+                  .agg(F.sum("n_near").alias("n_near"), F.flatten(F.collect_list("joined")).alias("joined")), "compared_vectors")
+
+
 def audited_recall(vectors: DataFrame, found: DataFrame, least: float = COSINE, audited: int = AUDITED) -> float:
     """Share of the true links of about ``audited`` vectors, compared with all others, that were found."""
     chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(audited).toPandas()
@@ -181,7 +243,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = COSINE) -> Data
     Returns per vector vec_id, n_links (other vectors linked directly), component_id (smallest vec_id
     reachable) and kept (it is that vector). Vectors that are null, zero, hold null or non-finite
     components or differ in length from the most common one link with nothing. Equal vectors are
-    searched once. The search deals vectors to more clusters until an audit finds enough of the links.
+    searched once. If an audit finds that the search missed too many links, all vectors are compared.
     """
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -196,11 +258,10 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = COSINE) -> Data
     total = distinct.count()
     sample = distinct.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(total)) < SAMPLE).select("embedding").toPandas()
     count = max(1, min(MOST_CLUSTERS, -(-total // CLUSTER_VECTORS), len(sample)))
-    middle, overlap = centres(unit_rows(sample["embedding"]), count), min(OVERLAP, count)
-    found = _search(distinct, middle, overlap, least)
-    while overlap < count and audited_recall(distinct, found, least) < RECALL:
-        overlap = min(2 * overlap, count)
-        found = _search(distinct, middle, overlap, least)
+    units = unit_rows(sample["embedding"])
+    found = _search(distinct, centres(units, count), min(OVERLAP, count), least)
+    if audited_recall(distinct, found, least) < RECALL:
+        found = _compare(distinct, units, total, least)
     groups = stored(connected_components(found.select(F.col("vec_id").alias("src"), F.explode("joined").alias("dst"))),
                     "vector_groups")
     classes = stored(distinct.join(found, "vec_id").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")

@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 
+from hirelens.llm import vectors
 from hirelens.llm.vectors import near_duplicate_vectors
 from hirelens.llm.warc import archive_pages, read_warc
 from hirelens.session import run_dir
@@ -32,8 +33,8 @@ def test_archived_pages_come_back_whole(spark):
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     middles = rng.normal(size=(40, 16))
-    vectors = [m + rng.normal(scale=s, size=16) for m in middles for s in (0.0, 0.1, 0.2, 0.3, 0.3)]
-    rows = [(i, v.tolist(), 0) for i, v in enumerate([*vectors, vectors[0], vectors[0], 3 * vectors[1]])]
+    made = [m + rng.normal(scale=s, size=16) for m in middles for s in (0.0, 0.1, 0.2, 0.3, 0.3)]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate([*made, made[0], made[0], 3 * made[1]])]
     odd = [(900, None, 0), (901, [0.0] * 16, 0), (902, [float("nan")] + [1.0] * 15, 0), (903, [None] + [1.0] * 15, 0),
            (904, [float("inf")] * 16, 0), (905, [1.0], 0)]
     got = {r.vec_id: r for r in near_duplicate_vectors(
@@ -47,3 +48,16 @@ def test_vector_links_match_brute_force(spark):
     assert [got[i].n_links for i in range(len(rows))] == (near.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(len(rows))] == least.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i, _, _ in odd)
+
+
+def test_links_that_the_graph_search_misses_are_found(spark, monkeypatch):
+    search = vectors._search
+    monkeypatch.setattr(vectors, "_search", lambda *args: search(*args).selectExpr(
+        "vec_id", "0L n_near", "cast(array() as array<long>) joined"))
+    monkeypatch.setattr(vectors, "PAIRED", 50, raising=False)
+    rng = np.random.default_rng(4)
+    middles = rng.normal(size=(100, 16))
+    middles[50:] = middles[50]
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([middles, middles + rng.normal(scale=0.05, size=middles.shape)]))]
+    got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert all(got[i].n_links == (1 if i % 100 < 50 else 99) and got[i].component_id == min(i % 100, 50) for i in range(200))
