@@ -72,16 +72,18 @@ class Templates:
     def contained(self, own: np.ndarray, near: list[int]) -> list[tuple[str, float]]:
         """(licence, containment) of the templates in ``near`` that the shingles ``own`` contain.
 
-        Wordings of different licences can differ in a version number alone, so words that a better
-        match explains don't count for another licence.
+        Wordings of different licences can differ in a version number alone, so a licence counts only if the
+        text also has most of the shingles that tell it from those found before it.
         """
-        shared = {t: self.sets[t][np.isin(self.sets[t], own)] for t in near}
-        best, claimed = {}, np.zeros(0, np.uint64)
-        for t in sorted(near, key=lambda t: (-len(shared[t]) / len(self.sets[t]), t)):
-            share = len(shared[t]) / len(self.sets[t])
-            if share >= CONTAINMENT and self.names[t] not in best and np.isin(shared[t], claimed).mean() <= 0.5:
-                best[self.names[t]] = share
-                claimed = np.union1d(claimed, shared[t])
+        found = {t: np.isin(self.sets[t], own) for t in near}
+        best, known = {}, {}
+        for t in sorted(near, key=lambda t: (-found[t].mean(), -len(found[t]), t)):
+            name, share = self.names[t], found[t].mean()
+            others = [s for other, s in known.items() if other != name]
+            telling = ~np.isin(self.sets[t], np.concatenate(others)) if others else np.ones(len(found[t]), bool)
+            if share >= CONTAINMENT and telling.any() and found[t][telling].mean() > 0.5:
+                best.setdefault(name, float(share))
+                known[name] = np.union1d(known.get(name, self.sets[t]), self.sets[t])
         return sorted(best.items())
 
     @staticmethod

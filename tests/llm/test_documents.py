@@ -14,6 +14,7 @@ from hirelens.llm.components import connected_components
 from hirelens.llm.decontamination import benchmark_leaks
 from hirelens.llm.language_model import score_texts
 from hirelens.llm.languages import identify, learn_languages
+from hirelens.llm.license_texts import LICENSES
 from hirelens.llm.licenses import scan_licenses
 from hirelens.llm.near_duplicates import near_duplicate_groups
 from hirelens.llm.packing import TOKENIZER_FILE, pack_documents
@@ -201,3 +202,12 @@ def test_language_model_learns_what_follows_rare_words(spark):
     got = {r.doc_id: r for r in score_texts(rows).collect()}
     assert got[1000].base_score == pytest.approx(got[1001].base_score, abs=0.5)
     assert got[1000].score > got[1001].score + 3
+
+
+def test_licences_that_differ_in_a_version_are_both_found(spark):
+    short = "\nLicensed under the GNU General Public License, version {}.\n"
+    long = LICENSES["GPL-2.0"][1], LICENSES["GPL-3.0"][1]
+    docs = {1: made_up_text(1) + short.format(2) + made_up_text(2) + short.format(3), 2: made_up_text(3) + short.format(2),
+            3: f"{long[0]} {made_up_text(4)} {long[1]}", 4: long[0], 5: short.format(2) + made_up_text(5) + long[1]}
+    got = {(r.doc_id, r.license) for r in scan_licenses(frame(spark, docs)).collect()}
+    assert got == {(i, "GPL-2.0") for i in (1, 2, 3, 4, 5)} | {(i, "GPL-3.0") for i in (1, 3, 5)}
