@@ -24,8 +24,9 @@ from hirelens.sources.tables import read_table
 ORDER = 4
 # Documents per language that the models are fitted on, and more to calibrate scores with.
 FIT_DOCUMENTS, CALIBRATION_DOCUMENTS = 1500, 300
-# Nats per character by which a text may exceed the worst known one before it is rejected.
-SLACK = 1.0
+# A text is rejected if it exceeds this share of its language's known texts by more nats per character. Means
+# over few characters vary more, so texts are compared after taking off SPREAD by the root of their length.
+KNOWN_SHARE, SLACK, SPREAD = 0.95, 0.7, 4.0
 UNDETERMINED = "und"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -150,7 +151,7 @@ def _scored(model: dict):
                 low = nats.min(axis=1)
                 odds = np.exp(-model["sharpness"] * (nats - low[:, None]) * np.sqrt(size)[:, None])
                 score = np.where(size > 0, 1 / odds.sum(axis=1), 0)
-                fits = (size > 0) & (low <= np.append(model["worst"], 0)[best] + SLACK)
+                fits = (size > 0) & (low - SPREAD / np.sqrt(np.maximum(size, 1)) <= np.append(model["usual"], 0)[best] + SLACK)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(fits)],
                 names=[*batch.schema.names, "lang_pred", "lang_score", "lang_fits"])
@@ -185,7 +186,7 @@ def learn_languages(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS,
     words = (sample.where(~aside).mapInArrow(_word_counts, "lang string, word string, n long")
              .where("word <> ''").groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(words["lang"].unique())
-    model = {"names": names, "sharpness": 1.0, "worst": np.full(len(names), np.inf)}
+    model = {"names": names, "sharpness": 1.0, "usual": np.full(len(names), np.inf)}
     if not names:
         return model
     by = {lang: part.sort_values("word") for lang, part in words.groupby("lang")}
@@ -208,7 +209,7 @@ def _entropies(models: dict):
 
 
 def _calibrate(model: dict, known: pd.DataFrame) -> None:
-    """Set the sharpness of least log loss and each language's worst cross-entropy of its own texts."""
+    """Set the sharpness of least log loss and what most of each language's own texts stay below."""
     nats, truth = np.array(known["nats"].tolist()), known["lang"].map(model["names"].index).to_numpy()
     gaps = (nats - nats.min(axis=1, keepdims=True)) * np.sqrt(known["size"].to_numpy())[:, None]
 
@@ -217,8 +218,8 @@ def _calibrate(model: dict, known: pd.DataFrame) -> None:
         return float(own.mean())
 
     model["sharpness"] = min((2.0 ** k for k in range(-6, 7)), key=loss)
-    own = nats[np.arange(len(truth)), truth]
-    model["worst"] = np.array([own[truth == j].max() if (truth == j).any() else own.max()
+    own = nats[np.arange(len(truth)), truth] - SPREAD / np.sqrt(known["size"].to_numpy())
+    model["usual"] = np.array([np.quantile(own[truth == j] if (truth == j).any() else own, KNOWN_SHARE)
                                for j in range(len(model["names"]))])
 
 

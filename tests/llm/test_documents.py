@@ -211,3 +211,15 @@ def test_licences_that_differ_in_a_version_are_both_found(spark):
             3: f"{long[0]} {made_up_text(4)} {long[1]}", 4: long[0], 5: short.format(2) + made_up_text(5) + long[1]}
     got = {(r.doc_id, r.license) for r in scan_licenses(frame(spark, docs)).collect()}
     assert got == {(i, "GPL-2.0") for i in (1, 2, 3, 4, 5)} | {(i, "GPL-3.0") for i in (1, 3, 5)}
+
+
+def test_texts_of_a_language_not_learned_are_rejected(spark):
+    # Made-up languages of the same letters; a few junk texts carry a language's label.
+    stems = {"aa": "ba do ki lu me", "bb": "ibo edu kal omi ule"}
+    rows = [(i, made_up_text(i, 60, stems[lang]), lang) for i in range(800) for lang in [("aa", "bb")[i % 2]]]
+    rows += [(2000 + i, "".join(chr(0x4E00 + 30 * i + k) for k in range(30)), ("aa", "bb")[i % 2]) for i in range(20)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    other = [(i, made_up_text(3000 + i, 60, "abd olk mui dke bmo")) for i in range(40)]
+    known = [(100 + i, made_up_text(4000 + i, 60, stems["aa"])) for i in range(40)]
+    got = {r.doc_id: r.lang_fits for r in identify(spark.createDataFrame(other + known, "doc_id long, text string"), model).collect()}
+    assert not any(got[i] for i, _ in other) and all(got[i] for i, _ in known)
