@@ -73,7 +73,7 @@ class LevenshteinAutomaton:
 
 
 class Lexicon:
-    """Weighted terms in a trie, found exactly or one edit away, and weighted word beginnings.
+    """Weighted terms in a trie and weighted word beginnings, found exactly or one edit away.
 
     ``ordinary`` words are known from clean documents and no misspellings, whatever they resemble.
     """
@@ -82,6 +82,8 @@ class Lexicon:
                  stems: dict[str, float] | None = None):
         self.weights, self.ordinary, self.stems, self.trie = weights, ordinary, stems or {}, {}
         # With one edit, a term's first or second half stays as it is: by length of word and half.
+        long = {s: w for s, w in self.stems.items() if len(s) >= FUZZY_LENGTH}
+        self.beginnings = Lexicon(long) if long else None
         self.heads: dict[int, dict[int, set]] = {}
         self.tails: dict[int, dict[int, set]] = {}
         for term in weights:
@@ -110,14 +112,23 @@ class Lexicon:
                     todo.append((child, after))
         return min(found, key=lambda t: (-self.weights[t], t), default=None)
 
+    def resembled(self, word: str) -> float:
+        """Weight of the heaviest term one edit away from ``word``, or beginning so near to its own; else 0."""
+        term = self.near(word)
+        found = [self.weights[term]] if term else []
+        if self.beginnings:
+            sizes = {n + k for n in STEM_LETTERS if n >= FUZZY_LENGTH for k in (-1, 0, 1)}
+            stems = {self.beginnings.near(word[:n]) for n in sizes if n <= len(word)} - {None}
+            found += [self.stems[s] for s in stems]
+        return max(found, default=0.0)
+
     def weight(self, word: str) -> float:
         if word in self.weights:
             return self.weights[word]
         for letters in STEM_LETTERS:
             if word[:letters] in self.stems:
                 return self.stems[word[:letters]]
-        term = None if word in self.ordinary else self.near(word)
-        return MISSPELLED * self.weights[term] if term else 0.0
+        return 0.0 if word in self.ordinary else MISSPELLED * self.resembled(word)
 
 
 def terms_of(words: pa.StringArray) -> pa.StringArray:
@@ -196,7 +207,8 @@ def _document_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def split_stems(found: pd.DataFrame) -> tuple[dict[str, float], dict[str, float]]:
     """(term weights, stem weights) of marking terms and beginnings (term, toxic, weight).
 
-    A beginning counts as a stem if many words share it; its words need no terms of their own.
+    A beginning counts as a stem if many words share it. Its words stay terms, so that their misspellings
+    are found.
     """
     is_stem = found["term"].str.endswith("*").astype(bool)
     words, heads = found[~is_stem], found[is_stem]
@@ -206,7 +218,7 @@ def split_stems(found: pd.DataFrame) -> tuple[dict[str, float], dict[str, float]
             most[term[:n]] = max(toxic, most.get(term[:n], 0))
     stems = {t[:-1]: w for t, toxic, w in heads.itertuples(index=False)
              if toxic >= STEM_SPREAD * most.get(t[:-1], 0)}
-    return {t: w for t, _, w in words.itertuples(index=False) if not any(t[:n] in stems for n in STEM_LETTERS)}, stems
+    return {t: w for t, _, w in words.itertuples(index=False)}, stems
 
 
 def _marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,11 +240,11 @@ def without_copies(sample: DataFrame) -> DataFrame:
     return marked.select("text", "toxic")
 
 
-def _resembling(weights: dict[str, float]):
+def _resembling(weights: dict[str, float], stems: dict[str, float]):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon = Lexicon(weights)
+        lexicon = Lexicon(weights, stems=stems)
         for batch in batches:
-            yield batch[[t not in weights and lexicon.near(t) is not None for t in batch["term"]]]
+            yield batch[[t not in weights and lexicon.resembled(t) > 0 for t in batch["term"]]]
     return run
 
 
@@ -281,7 +293,8 @@ def learn_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> d
     marking = (lift >= TERM_LIFT) & (F.col("toxic") >= TERM_SHARE * n1) & (evidence >= TERM_EVIDENCE)
     found = terms.where(marking).select("term", "toxic", F.log(lift).alias("weight")).toPandas()
     model["weights"], model["stems"] = split_stems(found)
-    known = terms.where(~marking & (F.col("clean") > 0) & ~F.col("term").endswith("*")).mapInPandas(_resembling(model["weights"]), terms.schema)
+    known = terms.where(~marking & (F.col("clean") > 0) & ~F.col("term").endswith("*")).mapInPandas(_resembling(model["weights"], model["stems"]),
+                                                                                                       terms.schema)
     model["ordinary"] = frozenset(known.toPandas()["term"])
     scored = sample.mapInArrow(_found(model), "toxic int, found double").toPandas()
     x, y = np.log1p(scored["found"].to_numpy()), scored["toxic"].to_numpy()

@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -19,7 +20,7 @@ from hirelens.llm.licenses import scan_licenses
 from hirelens.llm.near_duplicates import near_duplicate_groups
 from hirelens.llm.packing import TOKENIZER_FILE, pack_documents
 from hirelens.llm.token_counts import VOCABULARY_FILE, PieceCounter, count_tokens, read_vocabulary
-from hirelens.llm.toxicity import LevenshteinAutomaton, Lexicon, learn_toxicity, score_toxicity
+from hirelens.llm.toxicity import LevenshteinAutomaton, Lexicon, learn_toxicity, score_toxicity, split_stems
 
 SCHEMA = "doc_id long, text string, fingerprint int, clusters string, word string"
 
@@ -223,3 +224,12 @@ def test_texts_of_a_language_not_learned_are_rejected(spark):
     known = [(100 + i, made_up_text(4000 + i, 60, stems["aa"])) for i in range(40)]
     got = {r.doc_id: r.lang_fits for r in identify(spark.createDataFrame(other + known, "doc_id long, text string"), model).collect()}
     assert not any(got[i] for i, _ in other) and all(got[i] for i, _ in known)
+
+
+def test_misspelled_terms_are_found_where_their_beginning_was_learned():
+    # Invented insults.
+    found = pd.DataFrame({"term": ["grumblox", "grumb*"], "toxic": [40, 80], "weight": [5.0, 5.0]})
+    weights, stems = split_stems(found)
+    lexicon = Lexicon(weights, frozenset({"grumpy"}), stems)
+    assert all(lexicon.weight(w) > 0 for w in ("grumblox", "grumbles", "grvmblox", "grvmbles", "gumbles"))
+    assert lexicon.weight("grumpy") == lexicon.weight("gvvmbles") == 0
