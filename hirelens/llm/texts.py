@@ -16,11 +16,11 @@ import xxhash
 SLICE_BYTES = 32 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows holding about SLICE_BYTES of ``column``."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows holding about ``most`` bytes of ``column``."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        run = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        run = np.cumsum(sizes, dtype=np.int64) // most
         cuts = np.flatnonzero(np.diff(run)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             if b > a:
