@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hirelens.session import run_dir
 
 # Text bytes of a block, of a bucket of blocks, and for each range of keys.
-BLOCK_BYTES, BUCKET_BYTES, RANGE_BYTES = 8 << 20, 32 << 20, 32 << 20
+BLOCK_BYTES, BUCKET_BYTES, RANGE_BYTES = 4 << 20, 32 << 20, 16 << 20
 QUESTION, ANSWER = "part int, block long, question binary", "block long, part int, answer binary"
 
 
