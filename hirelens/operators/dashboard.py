@@ -281,45 +281,53 @@ def view_postings(staged: DataFrame, view_rows: list[dict], invalid=()) -> DataF
     return explode_views(with_view_ids(staged, view_rows, invalid))
 
 
-def view_kpis(view_ids: DataFrame, view_jobs: DataFrame, view_mentions: DataFrame) -> DataFrame:
-    """Per view, including views that keep nothing: jobs, mentions, skills."""
-    jobs = view_jobs.groupBy("view_id").agg(F.count_distinct("job_id").alias("jobs"))
-    ments = view_mentions.groupBy("view_id").agg(
-        F.count(F.lit(1)).alias("mentions"), F.count_distinct("skill").alias("skills"))
-    return (view_ids.select("view_id").join(jobs, "view_id", "left").join(ments, "view_id", "left")
+def count_by_view(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows of each view per ``keys``, as ``mentions``, from rows carrying ``view_ids``.
+
+    Rows are counted once per distinct set of views, and only these counts are repeated for each view, so the
+    shuffle does not grow with the number of views that keep a posting.
+    """
+    counts = rows.groupBy("view_ids", *keys).agg(F.count(F.lit(1)).alias("n"))
+    return explode_views(counts).groupBy("view_id", *keys).agg(F.sum("n").alias("mentions"))
+
+
+def view_kpis(views: DataFrame, kept: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per view, including views that keep nothing: jobs, mentions, skills.
+
+    ``kept`` holds one row per posting with its ``view_ids``, ``mentions`` its skill rows with the same.
+    """
+    jobs = count_by_view(kept).withColumnRenamed("mentions", "jobs")
+    found = (count_by_view(mentions, "skill").groupBy("view_id")
+             .agg(F.sum("mentions").alias("mentions"), F.count("skill").alias("skills")))
+    return (views.select("view_id").join(jobs, "view_id", "left").join(found, "view_id", "left")
             .select("view_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                  for c in ("jobs", "mentions", "skills")]))
 
 
-def view_top_skills(view_mentions: DataFrame, views: DataFrame) -> DataFrame:
-    """Each view's ``top_n`` most-mentioned skills."""
-    counts = view_mentions.groupBy("view_id", "skill").agg(F.count(F.lit(1)).alias("mentions"))
+def view_top_skills(mentions: DataFrame, views: DataFrame) -> DataFrame:
+    """Each view's ``top_n`` most-mentioned skills, from skill rows carrying ``view_ids``."""
     w = Window.partitionBy("view_id").orderBy(F.desc("mentions"), F.asc("skill"))
-    ranked = counts.withColumn("_rank", F.row_number().over(w))
-    limits = views.select("view_id", "top_n")
-    return (ranked.join(limits, "view_id")
+    ranked = count_by_view(mentions, "skill").withColumn("_rank", F.row_number().over(w))
+    return (ranked.join(views.select("view_id", "top_n"), "view_id")
             .where(F.col("_rank") <= F.col("top_n"))
             .select("view_id", "skill", "mentions"))
 
 
-def view_skill_trend(view_mentions: DataFrame, views: DataFrame) -> DataFrame:
-    """Daily mentions of each view's trend skill, compared exactly."""
+def view_skill_trend(mentions: DataFrame, views: DataFrame) -> DataFrame:
+    """Daily mentions of each view's trend skill, compared exactly, from skill rows carrying ``view_ids``."""
     wanted = views.where(F.col("trend_skill").isNotNull()).select(
         "view_id", F.col("trend_skill").alias("skill"))
-    return (view_mentions.where(F.col("posted_date").isNotNull())
-            .join(wanted, ["view_id", "skill"])
-            .groupBy("view_id", "posted_date").agg(F.count(F.lit(1)).alias("mentions")))
+    return (count_by_view(mentions.where(F.col("posted_date").isNotNull())
+                          .join(wanted.select("skill").distinct(), "skill", "left_semi"), "skill", "posted_date")
+            .join(wanted, ["view_id", "skill"]).select("view_id", "posted_date", "mentions"))
 
 
-def view_top_skills_by_role(view_mentions: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """Each view's ``k`` most-mentioned skills within each role family."""
-    counts = (view_mentions.groupBy("view_id", "role_family", "skill")
-              .agg(F.count(F.lit(1)).alias("mentions")))
-    return top_per_group(counts, ["view_id", "role_family"], k)
+def view_top_skills_by_role(mentions: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Each view's ``k`` most-mentioned skills per role family, from skill rows carrying ``view_ids``."""
+    return top_per_group(count_by_view(mentions, "role_family", "skill"), ["view_id", "role_family"], k)
 
 
-def view_skill_options(view_mentions: DataFrame) -> DataFrame:
-    """Distinct non-null skills of each view."""
-    return (view_mentions.where(F.col("skill").isNotNull())
+def view_skill_options(mentions: DataFrame) -> DataFrame:
+    """Distinct non-null skills of each view, from skill rows carrying ``view_ids``."""
+    return (explode_views(mentions.where(F.col("skill").isNotNull()).select("view_ids", "skill").distinct())
             .select("view_id", "skill").distinct())
-

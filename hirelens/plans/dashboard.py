@@ -86,6 +86,7 @@ def category_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Staged columns the saved-view filters read.
 VIEW_COLUMNS = ("role_family", "location", "posted_date")
+VIEW_MENTION_COLUMNS = ("view_id", "job_id", "skill", "category", "role_family", "posted_date")
 
 
 def _views(spark: SparkSession, data_dir: str):
@@ -108,48 +109,43 @@ def view_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dash.explode_views(kept).select("view_id", "job_id")
 
 
-def _view_mentions_of(kept: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Skill rows of each kept posting, matched once per posting, then per view."""
-    found = skill_mentions(kept, phrases, carry=("view_ids", "role_family", "posted_date"))
-    return (dash.explode_views(found)
-            .select("view_id", "job_id", "skill", "category", "role_family", "posted_date"))
+def _kept_mentions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Saved views, the postings that any of them keeps, and their skill rows; both carry ``view_ids``."""
+    views, kept = _view_postings(spark, data_dir)
+    return views, kept, skill_mentions(kept, inputs.phrases(spark, data_dir),
+                                       carry=("view_ids", "role_family", "posted_date"))
 
 
 def view_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skill rows of the postings each saved view keeps."""
-    _, kept = _view_postings(spark, data_dir)
-    return _view_mentions_of(kept, inputs.phrases(spark, data_dir))
+    return dash.explode_views(_kept_mentions(spark, data_dir)[2]).select(*VIEW_MENTION_COLUMNS)
 
 
 def view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts of every saved view."""
-    views, kept = _view_postings(spark, data_dir)
-    return dash.view_kpis(views, dash.explode_views(kept).select("view_id", "job_id"),
-                          _view_mentions_of(kept, inputs.phrases(spark, data_dir)))
+    return dash.view_kpis(*_kept_mentions(spark, data_dir))
 
 
 def view_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved view's ``top_n`` most-mentioned skills."""
-    views, kept = _view_postings(spark, data_dir)
-    return dash.view_top_skills(_view_mentions_of(kept, inputs.phrases(spark, data_dir)), views)
+    views, _, mentions = _kept_mentions(spark, data_dir)
+    return dash.view_top_skills(mentions, views)
 
 
 def view_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mentions of each saved view's trend skill."""
-    views, kept = _view_postings(spark, data_dir)
-    return dash.view_skill_trend(_view_mentions_of(kept, inputs.phrases(spark, data_dir)), views)
+    views, _, mentions = _kept_mentions(spark, data_dir)
+    return dash.view_skill_trend(mentions, views)
 
 
 def view_top_skills_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved view's ten most-mentioned skills per role family."""
-    _, kept = _view_postings(spark, data_dir)
-    return dash.view_top_skills_by_role(_view_mentions_of(kept, inputs.phrases(spark, data_dir)))
+    return dash.view_top_skills_by_role(_kept_mentions(spark, data_dir)[2])
 
 
 def view_skill_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills each saved view offers in its trend selector."""
-    _, kept = _view_postings(spark, data_dir)
-    return dash.view_skill_options(_view_mentions_of(kept, inputs.phrases(spark, data_dir)))
+    return dash.view_skill_options(_kept_mentions(spark, data_dir)[2])
 
 
 # --------------------------------------------------------------- checking SQL
@@ -210,27 +206,21 @@ def refresh_views(spark: SparkSession, staged: DataFrame, skills: DataFrame,
     rows in a panel are absent from that panel's count).
     """
     rows = dash.read_views(views)
-    invalid = dash.invalid_location_views(spark, rows)
-    kept = dash.view_postings(staged.select("job_id", "role_family", "location", "posted_date"),
-                              rows, invalid)
-    replace_table(kept.select("view_id", "job_id", "role_family", "posted_date"), out_dir,
-                  "view_jobs")
-    jobs = read_table(spark, out_dir, "view_jobs")
-    mentions = (jobs.join(skills.select("job_id", "skill", "category"), "job_id")
-                .select("view_id", "job_id", "skill", "category", "role_family", "posted_date"))
-    replace_table(mentions, out_dir, "view_mentions")
-    mentions = read_table(spark, out_dir, "view_mentions")
+    kept = dash.with_view_ids(staged.select("job_id", "role_family", "location", "posted_date"), rows,
+                              dash.invalid_location_views(spark, rows))
+    replace_table(kept.drop("location"), out_dir, "kept_postings")
+    kept = read_table(spark, out_dir, "kept_postings")
+    mentions = kept.join(skills.select("job_id", "skill", "category"), "job_id")
     panels = {
-        "view_kpis": dash.view_kpis(views, jobs, mentions),
+        "view_jobs": dash.explode_views(kept).select("view_id", "job_id", "role_family", "posted_date"),
+        "view_mentions": dash.explode_views(mentions).select(*VIEW_MENTION_COLUMNS),
+        "view_kpis": dash.view_kpis(views, kept, mentions),
         "view_top_skills": dash.view_top_skills(mentions, views),
         "view_skill_trend": dash.view_skill_trend(mentions, views),
         "view_top_skills_by_role": dash.view_top_skills_by_role(mentions),
         "view_skill_options": dash.view_skill_options(mentions),
     }
-    counts = [jobs.groupBy("view_id").count().select(F.lit("view_jobs").alias("panel"), "view_id",
-                                                     F.col("count").alias("rows")),
-              mentions.groupBy("view_id").count().select(F.lit("view_mentions").alias("panel"),
-                                                         "view_id", F.col("count").alias("rows"))]
+    counts = []
     for name, panel in panels.items():
         replace_table(panel, out_dir, name)
         stored = read_table(spark, out_dir, name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.operators import pay
 from hirelens.operators import reports as rep
 from hirelens.operators.skills import extract_skills
 from hirelens.operators.staging import record_job_ids
@@ -18,6 +19,17 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.late_records(record_job_ids(inputs.raw_postings(spark, data_dir)).join(loads, "record_id"))
 
 
+def salary_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned salary texts, how many records carry each, and the yearly range each states."""
+    return pay.salary_text_audit(inputs.raw_postings(spark, data_dir))
+
+
+def skill_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median yearly pay of the postings that mention each skill and state a yearly range."""
+    return pay.skill_pay(inputs.staged(spark, data_dir, columns=("salary_raw",) + inputs.SKILL_TEXT),
+                         inputs.phrases(spark, data_dir))
+
+
 def skill_momentum(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Skills gaining or losing ground between the two latest windows of ``days`` posting dates."""
     staged = inputs.staged(spark, data_dir, columns=("posted_date",) + inputs.SKILL_TEXT)

@@ -9,7 +9,6 @@ a stop, writes the same rows again.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +23,9 @@ from hirelens.plans.sql_common import (
 from hirelens.functions.text import MISSING_MARKERS
 from hirelens.schemas import SCRAPED_COLUMNS, STAGED_COLUMNS
 from hirelens.session import run_dir
+from hirelens.sources.csv import read_raw_postings_csv
 from hirelens.sources.tables import read_table, replace_table
 
-log = logging.getLogger(__name__)
-
 STAGED_TABLE = "stg_job_postings"
 SKILLS_TABLE = "job_skills"
 RAW_TABLE = "raw_job_postings"
@@ -37,10 +35,13 @@ DEFAULT_CUTOFF = dt.datetime(2022, 11, 23, tzinfo=dt.timezone.utc)
 
 
 def store_and_report(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace table ``name`` under ``root`` with ``df``, log its size, return the stored table."""
+    """Replace table ``name`` under ``root`` with ``df`` and return the stored table.
+
+    Its row and column counts are stored beside it as table ``<name>_report``.
+    """
     replace_table(df, root, name)
     stored = read_table(df.sparkSession, root, name)
-    log.info("%s: %d rows, %d columns", name, stored.count(), len(stored.columns))
+    replace_table(profile(stored, name), root, f"{name}_report")
     return stored
 
 
@@ -53,6 +54,15 @@ def ingest_raw_postings(spark: SparkSession, data_dir: str, out_dir: str | None
     return store_and_report(raw, out_dir or run_dir(spark, "raw"), RAW_TABLE)
 
 
+def land_csv_extract(spark: SparkSession, paths: list[str], out_dir: str) -> DataFrame:
+    """Land scraped CSV files (or folders of them) as the raw table under ``out_dir``.
+
+    Every file is checked before any is read, so a missing file or column leaves the stored table as it is.
+    """
+    landed = staging.land_raw_postings(read_raw_postings_csv(spark, *paths))
+    return store_and_report(landed, out_dir, RAW_TABLE)
+
+
 def record_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting key of every raw record."""
     return staging.record_job_ids(inputs.raw_postings(spark, data_dir))

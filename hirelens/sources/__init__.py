@@ -1,7 +1,7 @@
 """Reading and writing tables: Parquet tables, CSV files, table replacement."""
 
 from hirelens.sources.csv import read_csv_table, read_raw_postings_csv, write_csv
-from hirelens.sources.tables import read_table, replace_table, table_path
+from hirelens.sources.tables import read_table, replace_table, superseded_versions, table_exists, table_path
 
 __all__ = ["read_csv_table", "read_raw_postings_csv", "read_table", "replace_table",
-           "table_path", "write_csv"]
+           "superseded_versions", "table_exists", "table_path", "write_csv"]

@@ -1,4 +1,10 @@
-"""Parquet tables in a folder, one ``<name>.parquet`` per table."""
+"""Parquet tables in a folder: plain ``<name>.parquet``, or versions of which readers follow the last committed.
+
+A table that a job replaces lies in ``<name>.versions``: every version in a folder of its own, and one empty
+file in ``_commits`` for each that is complete. That file appears in one step, so a stop at any point leaves
+either the old or the new table. Earlier versions stay, so that running readers finish; ``superseded_versions``
+lists what a clean-up of the store may remove once they have.
+"""
 
 from __future__ import annotations
 
@@ -8,37 +14,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``."""
+    """Location of the plain table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _versions(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.versions"
+
+
+def _store(spark: SparkSession, path: str):
+    """(the file system of ``path``, ``path`` as it takes it)."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Complete versions of a table, oldest first; none for a plain or missing table."""
+    store, commits = _store(spark, f"{_versions(root, name)}/_commits")
+    if not store.exists(commits):
+        return []
+    return [f"{_versions(root, name)}/{c}" for c in sorted(f.getPath().getName() for f in store.listStatus(commits))]
+
+
+def superseded_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of a table's versions that new readers no longer follow, those of unfinished writes included.
+
+    A write still going on is listed too, so look when no job replaces the table.
+    """
+    store, folder = _store(spark, _versions(root, name))
+    if not store.exists(folder):
+        return []
+    found = {f"{_versions(root, name)}/{f.getPath().getName()}" for f in store.listStatus(folder)}
+    return sorted(found - {f"{_versions(root, name)}/_commits", *committed_versions(spark, root, name)[-1:]})
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether there is a table to read."""
+    store, path = _store(spark, table_path(root, name))
+    return bool(committed_versions(spark, root, name)) or store.exists(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
     """Scan a stored table, optionally projected; a missing table is an error.
 
     The projection is a ``select`` so Catalyst prunes the Parquet read to
     those columns.
     """
-    df = spark.read.parquet(table_path(root, name))
+    versions = committed_versions(spark, root, name)
+    df = spark.read.parquet(versions[-1] if versions else table_path(root, name))
     return df.select(*columns) if columns else df
 
 
+def commit_version(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Make a written version the one that readers follow."""
+    store, marker = _store(spark, f"{_versions(root, name)}/_commits/{version}")
+    store.create(marker, False).close()
+
+
 def replace_table(df: DataFrame, root: str, name: str, partition_by=None) -> str:
     """Create or fully replace table ``name``; a rerun gives the same table.
 
-    The new version is written beside the table and takes its place by renames
-    when it is complete, so a stop leaves the old table readable and ``df`` may
-    read the table it replaces.  The old version stays as ``<table>.old-<id>``.
+    ``df`` may read the table it replaces. Returns the folder of the new version. One writer at a time: of two
+    that commit at once, readers follow one, whole.
     """
-    path, version = table_path(root, name), uuid.uuid4().hex
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{path}.new-{version}")
-    jvm, conf = df.sparkSession._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    place = jvm.org.apache.hadoop.fs.Path
-    store = place(path).getFileSystem(conf)
-    moves = [(f"{path}.new-{version}", path)]
-    if store.exists(place(path)):
-        moves.insert(0, (path, f"{path}.old-{version}"))
-    for old, new in moves:
-        if not store.rename(place(old), place(new)):
-            raise OSError(f"could not rename {old} to {new}")
+    spark = df.sparkSession
+    last = [v.rsplit("/", 1)[-1] for v in committed_versions(spark, root, name)[-1:]]
+    version = f"{int(last[0].split('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex}"
+    path = f"{_versions(root, name)}/{version}"
+    (df.write.partitionBy(*partition_by) if partition_by else df.write).parquet(path)
+    commit_version(spark, root, name, version)
     return path
