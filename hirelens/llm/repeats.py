@@ -19,13 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm.exchange import (BLOCK_BYTES, QUESTION, answered, cut, questions, range_bits, replies, stored_blocks,
+from hirelens.llm.exchange import (QUESTION, answered, cut, questions, range_bits, replies, stored_blocks,
                                    text_bytes, with_replies)
 from hirelens.llm.storage import stored
 from hirelens.llm.texts import mix, ranges, slices
 from hirelens.sources.tables import read_table
 
 LENGTH, ANCHOR = 100, 40
+# Text bytes of a block; its tasks hold several 64-bit numbers for each.
+BLOCK_BYTES = 2 << 20
 # Different surroundings of one anchor that a block has ranked; with more of them, all go to the second round.
 SURROUNDINGS = 64
 MANY = np.uint64(0)
@@ -68,7 +70,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return start, start, start
     at = np.arange(places)
     # The smallest hash of ever wider windows; the place below it makes the first of equal ones smallest.
-    least = Prints(data).of(at, at + ANCHOR) & np.uint64(0xFFFFFFFF << 32) | at.astype(np.uint64)
+    least = Prints(data).of(at, at + ANCHOR)
+    least &= np.uint64(0xFFFFFFFF << 32)
+    least |= at.astype(np.uint64)
     width, whole = 1, LENGTH - ANCHOR + 1
     while width < whole:
         step = min(width, whole - width)
@@ -110,7 +114,8 @@ class Block:
     def first_round(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(runs by anchor and surroundings, which of them are new in the block, which are asked)."""
         anchor = self.starts + self.leads
-        core = self.prints.of(anchor, anchor + ANCHOR)
+        # Anchors were chosen for their small hashes; mixed again, these spread over all ranges.
+        core = mix(self.prints.of(anchor, anchor + ANCHOR) + np.uint64(1))
         around = self.prints.of(self.starts, self.starts + self.counts - 1 + LENGTH)
         around = mix(around + (self.leads << 32 | self.counts).astype(np.uint64)) | np.uint64(1)
         order = np.lexsort((around, core))
