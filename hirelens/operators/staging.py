@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import DEFAULT_SNAPSHOT, resolve_posted_date
@@ -136,6 +136,25 @@ def keep_first_record(records: DataFrame, fields=None) -> DataFrame:
             .select("job_id", *[F.col(f"s.{c}").alias(c) for c in fields]))
 
 
+def survivors_with_texts(raw: DataFrame, fields, key_length: int = DEFAULT_KEY_LENGTH,
+                         only: DataFrame | None = None) -> DataFrame:
+    """``keep_first_record`` for rows with long texts: choose survivors first, then fetch their fields.
+
+    Survivors are chosen on keys and record ids alone, in a hash aggregate. The texts of the others are dropped
+    by the join on record_id, and of exact copies of a record the first one passes, so no text is sorted before
+    it is shuffled.
+    """
+    records = cleaned_records(raw, key_length, clean_long_text=False)
+    keys = records.select("job_id", "record_id")
+    if only is not None:
+        keys = keys.join(only, "job_id", "left_semi")
+    chosen = keys.groupBy("job_id").agg(F.min("record_id").alias("record_id"))
+    copies = Window.partitionBy("record_id").orderBy("record_id")
+    return (records.select(*fields).join(chosen, "record_id")
+            .withColumn("_copy", F.lag(F.lit(True)).over(copies)).where(F.col("_copy").isNull())
+            .select("job_id", *fields))
+
+
 def finish_staging(survivors: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
                    keep_record_id: bool = False, clean_long_text: bool = False) -> DataFrame:
     """Add ``posted_date`` and ``role_family`` and order the staged columns.
@@ -173,10 +192,13 @@ def stage_postings(raw: DataFrame, snapshot: dt.date = DEFAULT_SNAPSHOT,
     records drop out before the shuffle.
     """
     fields = survivor_fields(columns)
-    records = cleaned_records(raw, key_length, clean_long_text=False)
-    if only is not None:
-        records = records.join(only, "job_id", "left_semi")
-    survivors = keep_first_record(records, fields)
+    if set(fields) & set(_LONG_TEXT.values()):
+        survivors = survivors_with_texts(raw, fields, key_length, only)
+    else:
+        records = cleaned_records(raw, key_length)
+        if only is not None:
+            records = records.join(only, "job_id", "left_semi")
+        survivors = keep_first_record(records, fields)
     out = finish_staging(survivors, snapshot, keep_record_id, clean_long_text=True)
     if columns is None:
         return out
