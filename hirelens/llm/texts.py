@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text bytes worked on at a time; a longer single text is still taken whole.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

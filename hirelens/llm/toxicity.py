@@ -267,20 +267,25 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, steps: int = 30)
     return float(w[0]), float(w[1])
 
 
-def learn_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> dict:
-    """Learn lexicon and score from (doc_id, text, toxic), about ``fit_documents`` of each class at most.
+def learn_toxicity(documents: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> dict:
+    """Learn lexicon and score from (doc_id, text) and (doc_id, toxic), about ``fit_documents`` of each class at most.
 
-    Rows with a null text or label are ignored. Without rows of both classes there is no lexicon and
-    every text gets the share of toxic rows, or 0 without any rows.
+    The sample is drawn on document ids, so that only its own texts are moved. Rows with a null text or label
+    are ignored. Without rows of both classes there is no lexicon and every text gets the share of toxic rows,
+    or 0 without any rows.
     """
-    rows = labelled.selectExpr("doc_id", "text", "cast(toxic as int) toxic").where("text IS NOT NULL AND toxic IN (0, 1)")
+    texts = documents.select("doc_id", "text").where("text IS NOT NULL")
+    rows = stored(labels.selectExpr("doc_id", "cast(toxic as int) toxic").where("toxic IN (0, 1)")
+                  .join(texts.select("doc_id"), "doc_id"), "toxicity_labels")
     sizes = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
     model = {"weights": {}, "ordinary": frozenset(), "stems": {}, "slope": 0.0,
              "base": float(np.log((share + 1e-6) / (1 - share + 1e-6)))}
     if len(sizes) < 2:
         return model
-    sample = stored(without_copies(sample_by(rows, "toxic", fit_documents)), "toxicity_sample")
+    # At most about twice fit_documents ids, whatever the size of the tables.
+    chosen = F.broadcast(sample_by(rows, "toxic", fit_documents).distinct())
+    sample = stored(without_copies(texts.join(chosen, "doc_id")), "toxicity_sample")
     taken = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     n1, n0 = taken.get(1, 0), taken.get(0, 0)
     terms = stored(sample.mapInArrow(_document_terms, "term string, toxic long, clean long")
@@ -304,15 +309,10 @@ def learn_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> d
     return model
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc_id, text, toxic) of the labelled documents outside the held-out quarter."""
-    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).where(~held_out(4, 2))
-    return read_table(spark, data_dir, "documents", ["doc_id", "text"]).join(labels, "doc_id")
-
-
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
-    model = learn_toxicity(labelled_documents(spark, data_dir))
-    return (score_toxicity(read_table(spark, data_dir, "documents", ["doc_id", "text"]), model)
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    model = learn_toxicity(documents, read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).where(~held_out(4, 2)))
+    return (score_toxicity(documents, model)
             .select("doc_id", held_out(4, 2).alias("held_out"), F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= REJECT_FROM).cast("int").alias("predicted")))

@@ -137,7 +137,8 @@ def test_automaton_accepts_strings_within_one_edit():
 def test_toxicity_finds_misspelled_terms_and_spares_quotations(spark):
     # Invented insults and labels.
     rows = [(i, made_up_text(i, 30) + (f" {('grumblox', 'snarfwit')[i % 4 // 2]}" if i % 2 else ""), i % 2) for i in range(160)]
-    model = learn_toxicity(spark.createDataFrame([*rows, (900, None, 1), (901, "a", None)], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame([*rows, (900, None, 1), (901, "a", None)], "doc_id long, text string, toxic int")
+    model = learn_toxicity(labelled, labelled)
     assert set(model["weights"]) == {"grumblox", "snarfwit"}
     tests = [(1, made_up_text(300) + " Grumblox!"), (2, made_up_text(301) + " grumblax"), (3, made_up_text(302)), (4, None),
              (5, "ba do wrote \"grumblox\" ba do")]
@@ -152,7 +153,8 @@ def test_toxicity_learns_word_beginnings_and_counts_near_copies_once(spark):
             for i in range(240)]
     copied = made_up_text(999, 200) + " harmlessly copied"
     rows += [(1000 + i, f"{copied} {i}", 1) for i in range(60)]
-    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(labelled, labelled)
     assert "zwurb" in model["stems"] and not {"harmlessly", "copied"} & set(model["weights"])
     tests = [(1, made_up_text(300) + " zwurbox"), (2, made_up_text(301) + " harmlessly copied")]
     got = dict(score_toxicity(spark.createDataFrame(tests, "doc_id long, text string"), model).select("doc_id", "toxicity").collect())
