@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model, learned from the ``labels`` table, finds toxic."""
     labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"])
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs, labels)
     return score_toxicity(docs, model).where(f"toxicity < {TOXIC_FROM}").select(*docs.columns)
 
 
