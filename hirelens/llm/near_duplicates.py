@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.components import connected_components
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import most_of, stored
 from hirelens.llm.texts import distinct_words, hash_words, mix, slices
 from hirelens.sources.tables import read_table
 
@@ -176,9 +176,10 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
                      .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("doc_id")),
                      "classes")
     cells = stored(_cells(classes), "cells")
-    sets = stored(docs.join(cells.select("doc_id").distinct(), "doc_id", "left_semi")
-                  .dropDuplicates(["doc_id"]).mapInArrow(_sets(words), "doc_id long, shingles binary"), "sets")
-    links = (cells.join(sets, "doc_id").groupBy("cell", "part_a", "part_b")
+    # A few other documents pass this filter too; they drop out when the sets meet the cells.
+    sets = most_of(docs, cells.select("doc_id").distinct(), "doc_id").mapInArrow(
+        _sets(words), "doc_id long, shingles binary")
+    links = (cells.join(sets.dropDuplicates(["doc_id"]), "doc_id").groupBy("cell", "part_a", "part_b")
              .applyInPandas(_cell_links(percent), "src long, dst long"))
     found = connected_components(links).withColumnRenamed("id", "first_id")
     component = F.coalesce("component_id", "first_id", "doc_id")
