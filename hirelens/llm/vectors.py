@@ -2,9 +2,10 @@
 
 Vectors are dealt to their nearest clusters, several each. Every cluster builds a graph of robustly
 pruned neighbours, and the lists of a vector from all its clusters are united. Each vector then
-searches the graph around its nearest cluster from the cluster's medoid, and widens the search for
-as long as it meets vectors in range. Only exactly verified links count. Where the graph leads past too
-many links, blocks of vectors are compared in pairs instead.
+searches the graph of its nearest cluster from the cluster's medoid, and widens the search for as long
+as it meets vectors in range; one that meets very many is compared with the whole cluster. Large clusters
+are split, and every part searched by every other. Only exactly verified links count. Where the graph leads
+past too many links, blocks of vectors are compared in pairs instead.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.components import connected_components
 from hirelens.llm.storage import stored
+from hirelens.llm.texts import mix
 from hirelens.sources.tables import read_table
 
 COSINE = 0.95
@@ -28,7 +30,11 @@ OVERLAP = 3
 CANDIDATES, DEGREE, ALPHA = 48, 24, 1.2
 # Nearest vectors whose neighbours a search always looks at.
 BEAM = 24
+# Steps after which a search that still meets vectors in range gives way to a comparison with all.
+STEPS = 64
 BLOCK = 512
+# Most vectors of a cluster that one graph holds; larger clusters get several.
+SHARD = 4096
 # The audit: vectors compared with all others, and the share of their links that must be found.
 AUDITED, RECALL = 200, 0.98
 # Vectors per block aimed at when blocks are compared in pairs.
@@ -97,13 +103,17 @@ def range_search(queries: np.ndarray, rows: np.ndarray, offsets: np.ndarray, edg
                  least: float) -> np.ndarray:
     """Cosine of each query to each row it met, -2 elsewhere.
 
-    A search expands the nearest row not expanded yet, BEAM times and on while that row is in range.
+    A search expands the nearest row not expanded yet, BEAM times and on while that row is in range. After
+    STEPS it meets all rows.
     """
     met = np.full((len(queries), len(rows)), -2.0)
     met[:, start] = queries @ rows[start]
     open_ = met.copy()
     active, steps = np.arange(len(queries)), 0
     while len(active):
+        if steps == STEPS:
+            met[active] = queries[active] @ rows.T
+            break
         best = open_[active].argmax(axis=1)
         value = open_[active, best]
         going = (value > -2) & ((steps < BEAM) | (value >= least))
@@ -128,40 +138,62 @@ def joining(group: np.ndarray, i: int, to: np.ndarray) -> np.ndarray:
     return to[first[fresh]]
 
 
+def _edges(ids: np.ndarray, neighbours: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(where each row's list begins, row numbers of all neighbours that are among the sorted ``ids``)."""
+    every = np.concatenate([np.zeros(0, np.int64), *neighbours]).astype(np.int64)
+    owner = np.repeat(np.arange(len(ids)), [len(n) for n in neighbours])
+    at = np.minimum(np.searchsorted(ids, every), len(ids) - 1)
+    here = ids[at] == every
+    return np.concatenate([[0], np.cumsum(np.bincount(owner[here], minlength=len(ids)))]), at[here]
+
+
 def _links(least: float):
+    """Links from the vectors of one part of a cluster (``asks``) to those of another."""
     def run(region: pd.DataFrame) -> pd.DataFrame:
         region = region.sort_values("vec_id", ignore_index=True)
-        ids, rows = region["vec_id"].to_numpy(), unit_rows(region["embedding"])
-        lists = [np.searchsorted(ids, np.intersect1d(n, ids)) for n in region["neighbours"]]
-        offsets, edges = np.concatenate([[0], np.cumsum([len(n) for n in lists])]), np.concatenate(lists).astype(np.int64)
-        own = np.flatnonzero(region["home"].to_numpy())
-        medoid = own[int((rows[own] @ rows[own].mean(axis=0)).argmax())]
-        copies, group, out = region["copies"].to_numpy(), np.arange(len(ids)), []
+        asks = region["asks"].to_numpy()
+        ours, theirs = region[asks], region[~asks]
+        if ours.empty or theirs.empty:
+            return pd.DataFrame({"vec_id": [], "n_near": [], "joined": []})
+        own, ids = ours["vec_id"].to_numpy(), theirs["vec_id"].to_numpy()
+        queries, rows, copies = unit_rows(ours["embedding"]), unit_rows(theirs["embedding"]), theirs["copies"].to_numpy()
+        offsets, edges = _edges(ids, theirs["neighbours"].tolist())
+        medoid = int((rows @ rows.mean(axis=0)).argmax())
+        group, out = np.arange(len(own) + len(ids)), []
         for start in range(0, len(own), BLOCK):
-            part = own[start:start + BLOCK]
-            near = range_search(rows[part], rows, offsets, edges, medoid, least) >= least
-            near[np.arange(len(part)), part] = False
-            for i, found in zip(part, near, strict=True):
+            near = range_search(queries[start:start + BLOCK], rows, offsets, edges, medoid, least) >= least
+            near &= own[start:start + BLOCK, None] != ids
+            for i, found in enumerate(near, start):
                 to = np.flatnonzero(found)
-                out.append((ids[i], int(copies[to].sum()), ids[joining(group, i, to)].tolist()))
+                out.append((own[i], int(copies[to].sum()), ids[joining(group, i, to + len(own)) - len(own)].tolist()))
         return pd.DataFrame(out, columns=["vec_id", "n_near", "joined"])
     return run
 
 
+def _summed(links: DataFrame, name: str) -> DataFrame:
+    """One row per vector from what it found in several places."""
+    return stored(links.groupBy("vec_id").agg(F.sum("n_near").alias("n_near"), F.flatten(F.collect_list("joined")).alias("joined")),
+                  name)
+
+
 def _search(vectors: DataFrame, middle: np.ndarray, overlap: int, least: float) -> DataFrame:
     """(vec_id, n_near, joined) of each distinct vector: links to others, and links enough to join them."""
     dealt = stored(vectors.mapInPandas(_dealt(middle, overlap), "vec_id long, copies long, embedding array<double>, "
                                                                 "clusters array<int>"), "dealt_vectors")
-    members = dealt.select("vec_id", F.explode("clusters").alias("cluster"))
-    edges = stored(members.join(dealt.select("vec_id", "embedding"), "vec_id").groupBy("cluster")
-                   .applyInPandas(_neighbours, "vec_id long, neighbour long").distinct(), "vector_edges")
-    graph = stored(dealt.join(edges.groupBy("vec_id").agg(F.collect_list("neighbour").alias("neighbours")), "vec_id", "left")
+    members = dealt.select("vec_id", F.posexplode("clusters").alias("place", "cluster"))
+    # One row per cluster, of which there are at most MOST_CLUSTERS.
+    sizes = F.broadcast(members.groupBy("cluster").agg(F.ceil(F.count("*") / SHARD).alias("parts")))
+    members = stored(members.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts"))), "shards")
+    edges = (members.join(dealt.select("vec_id", "embedding"), "vec_id").groupBy("cluster", "part")
+             .applyInPandas(_neighbours, "vec_id long, neighbour long"))
+    graph = stored(dealt.drop("clusters").join(edges.groupBy("vec_id").agg(F.collect_set("neighbour").alias("neighbours")), "vec_id", "left")
                    .withColumn("neighbours", F.coalesce("neighbours", F.array().cast("array<long>"))), "vector_graph")
-    homes = dealt.select("vec_id", F.element_at("clusters", 1).alias("cluster"))
-    regions = members.union(edges.join(homes, "vec_id").select("neighbour", "cluster")).distinct()
-    return stored(regions.join(graph, "vec_id").withColumn("home", F.element_at("clusters", 1) == F.col("cluster"))
-                  .drop("clusters").groupBy("cluster")
-                  .applyInPandas(_links(least), "vec_id long, n_near long, joined array<long>"), "vector_links")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    targets = members.select("vec_id", "cluster", other.alias("ours"), F.col("part").alias("theirs"), F.lit(False).alias("asks"))
+    asking = (members.where("place = 0")
+              .select("vec_id", "cluster", F.col("part").alias("ours"), other.alias("theirs"), F.lit(True).alias("asks")))
+    return _summed(targets.union(asking).join(graph, "vec_id").groupBy("cluster", "ours", "theirs")
+                   .applyInPandas(_links(least), "vec_id long, n_near long, joined array<long>"), "vector_links")
 
 
 def _homes(middle: np.ndarray):
@@ -203,20 +235,30 @@ def _compare(vectors: DataFrame, sample: np.ndarray, total: int, least: float) -
     dealt = stored(vectors.mapInPandas(_homes(middle), "vec_id long, copies long, embedding array<double>, cluster long, "
                                                        "angle double"), "vector_homes")
     clusters = dealt.groupBy("cluster").agg(F.count("*").alias("n"), F.max("angle").alias("angle")).toPandas()
-    clusters["parts"] = -(-clusters["n"] // PAIRED)
-    clusters["first"] = clusters["parts"].cumsum() - clusters["parts"]
+    return _summed(dealt.drop("angle").mapInPandas(_meetings(clusters, middle, least), "low long, high long, block long, vec_id long, "
+                                                                                       "copies long, embedding array<double>")
+                   .groupBy("low", "high").applyInPandas(_met(least), "vec_id long, n_near long, joined array<long>"), "compared_vectors")
+
+
+def _meetings(clusters: pd.DataFrame, middle: np.ndarray, least: float):
+    """Send each vector to the meetings of its block with every block that can hold a vector in range.
+
+    Blocks are parts of clusters and numbered through them; ``clusters`` has at most MOST_CLUSTERS rows.
+    """
+    parts = (-(-clusters["n"] // PAIRED)).to_numpy()
+    first = np.cumsum(parts) - parts
     own, reach = middle[clusters["cluster"]], clusters["angle"].to_numpy()
-    apart = np.arccos(np.clip(own @ own.T, -1, 1)) - reach[:, None] - reach
-    of = np.repeat(np.arange(len(clusters)), clusters["parts"])
-    low, high = np.nonzero(np.triu((apart <= np.arccos(least) + 1e-6)[of][:, of]))
-    meetings = pd.DataFrame({"block": np.concatenate([low, high[low != high]]), "low": np.concatenate([low, low[low != high]]),
-                             "high": np.concatenate([high, high[low != high]])})
-    members = (dealt.join(F.broadcast(spark.createDataFrame(clusters[["cluster", "parts", "first"]])), "cluster")
-               .withColumn("block", F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts"))))
-    return stored(members.join(F.broadcast(spark.createDataFrame(meetings)), "block")
-                  .select("low", "high", "block", "vec_id", "copies", "embedding").groupBy("low", "high")
-                  .applyInPandas(_met(least), "vec_id long, n_near long, joined array<long>").groupBy("vec_id")
-                  .agg(F.sum("n_near").alias("n_near"), F.flatten(F.collect_list("joined")).alias("joined")), "compared_vectors")
+    near = np.arccos(np.clip(own @ own.T, -1, 1)) - reach[:, None] - reach <= np.arccos(least) + 1e-6
+    place = {c: i for i, c in enumerate(clusters["cluster"])}
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["cluster"].map(place).to_numpy(np.int64)
+            block = first[at] + mix(batch["vec_id"].to_numpy().astype(np.uint64)).astype(np.int64) % parts[at]
+            for (i, b), rows in batch.drop(columns="cluster").assign(block=block).groupby([at, block]):
+                for other in np.concatenate([np.arange(first[j], first[j] + parts[j]) for j in np.flatnonzero(near[i])]):
+                    yield rows.assign(low=min(b, other), high=max(b, other))
+    return run
 
 
 def audited_recall(vectors: DataFrame, found: DataFrame, least: float = COSINE, audited: int = AUDITED) -> float:
