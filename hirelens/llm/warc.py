@@ -1,12 +1,15 @@
 """WARC archives as a Spark data source, and crawled pages archived with revisit records.
 
-Each record is a gzip member of its own that carries its compressed length, so a reader can inflate
-the headers alone and jump over payloads that nobody asked for.
+Each record written here is a gzip member of its own that carries its compressed length, so a reader can
+inflate the headers alone and jump over payloads that nobody asked for. Other archives, compressed or plain,
+are read from start to end, and only wanted payloads are kept.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -79,6 +82,38 @@ def read_records(file, wanted: dict[str, set[str]], payloads: bool) -> Iterator[
         place += size
 
 
+def read_stream(stream: io.BufferedIOBase, wanted: dict[str, set[str]], payloads: bool) -> Iterator[tuple]:
+    """What ``read_records`` returns, from the text of any WARC file; payload_bytes is the content's length."""
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record starts with {line[:40]!r}")
+        headers = {}
+        while line := stream.readline().strip():
+            name, _, value = line.decode(errors="replace").partition(":")
+            headers[name.strip().lower()] = value.strip()
+        length = int(headers["content-length"])
+        values = {column: headers.get(name.lower()) for column, name in FIELDS.items()}
+        if payloads and all(values[c] in allowed for c, allowed in wanted.items()):
+            payload = stream.read(length)
+        else:
+            stream.seek(length, io.SEEK_CUR)
+            payload = None
+        if all(values[c] in allowed for c, allowed in wanted.items()):
+            values["payload_bytes"] = int(values["payload_bytes"] or length)
+            yield *values.values(), payload
+
+
+def read_file(file, wanted: dict[str, set[str]], payloads: bool) -> Iterator[tuple]:
+    """The records of one file, whichever way it is written."""
+    head = file.read(14)
+    file.seek(0)
+    if head[:4] == b"\x1f\x8b\x08\x04" and head[12:] == b"sl":
+        return read_records(file, wanted, payloads)
+    return read_stream(gzip.GzipFile(fileobj=file) if head[:2] == b"\x1f\x8b" else io.BufferedReader(file), wanted, payloads)
+
+
 def _store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     return fs.FileSystem.from_uri(path if ":" in path else f"file://{path}")
@@ -110,19 +145,19 @@ class WarcReader(DataSourceReader):
         store, root = _store(self.path)
         groups, room = [], 0
         for info in sorted(store.get_file_info(fs.FileSelector(root, recursive=True)), key=lambda i: i.path):
-            if info.is_file and info.path.endswith(".warc.gz"):
-                if info.size > room:
+            if info.is_file and info.path.endswith((".warc.gz", ".warc")):
+                if info.size > room or not groups:
                     groups.append(Files([]))
                     room = PARTITION_BYTES
                 groups[-1].paths.append(info.path)
                 room -= info.size
-        return groups
+        return groups or [Files([])]
 
     def read(self, partition: Files) -> Iterator[tuple]:
         store, _ = _store(self.path)
         for path in partition.paths if partition else []:
             with store.open_input_file(path) as file:
-                yield from read_records(file, self.wanted, self.payloads)
+                yield from read_file(file, self.wanted, self.payloads)
 
 
 class WarcSource(DataSource):
@@ -140,7 +175,7 @@ class WarcSource(DataSource):
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The records of all ``.warc.gz`` files under ``path``."""
+    """The records of all ``.warc.gz`` and ``.warc`` files under ``path``; none for empty files."""
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").option("payloads", str(payloads).lower()).load(path)
@@ -181,6 +216,8 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     Of pages with equal html of at least REVISIT_BYTES bytes, that of the smallest page_id is archived
     whole and the others as revisits of it. A null html is an empty payload; a null url is left out.
     """
+    store, root = _store(path)
+    store.create_dir(root)  # without pages no task would
     pages = pages.select("page_id", "url", "html")
     long = (pages.where(F.octet_length("html") >= REVISIT_BYTES)
             .select("page_id", F.sha2(F.col("html").cast("binary"), 256).alias("digest")))

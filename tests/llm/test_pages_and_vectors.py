@@ -1,5 +1,6 @@
 """Archives and embeddings: exact round trips and brute-force comparisons over made-up rows."""
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -30,6 +31,21 @@ def test_archived_pages_come_back_whole(spark):
     assert len(kept) == 2 and all(r.payload is None for r in kept)
 
 
+def test_empty_tables_and_ordinary_archives_are_read(spark, tmp_path):
+    path = run_dir(spark, "test-empty-warc")
+    archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert read_warc(spark, path).count() == 0
+    # Made-up records as crawlers write them.
+    records = [f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{i}>\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+               for i, (kind, body) in enumerate([("warcinfo", b""), ("response", b"a\r\n\r\nWARC/1.0\r\n" * 999), ("response", b"\xff")])]
+    (tmp_path / "0.warc.gz").write_bytes(b"")
+    (tmp_path / "1.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "2.warc").write_bytes(b"".join(records))
+    rows = read_warc(spark, str(tmp_path)).where("record_type = 'response'").collect()
+    assert sorted((r.record_id, r.payload_bytes, bytes(r.payload)) for r in rows) == sorted(
+        2 * [("<1>", 999 * 15, b"a\r\n\r\nWARC/1.0\r\n" * 999), ("<2>", 1, b"\xff")])
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     middles = rng.normal(size=(40, 16))
