@@ -24,6 +24,7 @@ from hirelens.functions.text import MISSING_MARKERS
 from hirelens.schemas import SCRAPED_COLUMNS, STAGED_COLUMNS
 from hirelens.session import run_dir
 from hirelens.sources.csv import read_raw_postings_csv
+from hirelens.sources.keyed import ensure_keyed, replace_keyed_table, replace_rows, touched_parts
 from hirelens.sources.tables import read_table, replace_table
 
 STAGED_TABLE = "stg_job_postings"
@@ -165,22 +166,34 @@ def merge_new_postings(spark: SparkSession, data_dir: str,
     landed = read_table(spark, data_dir, inputs.RAW, ["record_id", "loaded_at", *SCRAPED_COLUMNS])
     before = F.col("loaded_at") < F.lit(cutoff)
     existing = staging.stage_postings(landed.where(before).drop("loaded_at"), keep_record_id=True)
-    replace_table(existing, root, STAGED_TABLE)
+    replace_keyed_table(existing, root, STAGED_TABLE, "job_id")
     batch = landed.where(~before).drop("loaded_at")
     return upsert_staged_table(spark, root, batch).select(*STAGED_COLUMNS)
 
 
+def changed_postings(spark: SparkSession, root: str, new_raw: DataFrame, name: str = STAGED_TABLE) -> DataFrame:
+    """job_id of the postings that ``new_raw`` adds to a keyed staged table, or replaces by an earlier record.
+
+    Reads keys and record ids only, and only those of the parts that the records fall into.
+    """
+    first = staging.record_job_ids(new_raw).groupBy("job_id").agg(F.min("record_id").alias("first")).checkpoint()
+    parts = touched_parts(spark, root, name, first)
+    stored = read_table(spark, root, name, ["job_id", "record_id"], parts)
+    return (first.join(stored, "job_id", "left").where("record_id IS NULL OR first < record_id")
+            .select("job_id").checkpoint())
+
+
 def upsert_staged_table(spark: SparkSession, staged_path_root: str, new_raw: DataFrame,
                         name: str = STAGED_TABLE) -> DataFrame:
     """Merge ``new_raw`` into a stored staged table that carries ``record_id``.
 
-    The merged rows are checkpointed to the shared folder before the stored
-    table is replaced, so the write never reads the files it overwrites.
-    Re-applying the same batch leaves the table unchanged.
+    Only the parts of the table with added or replaced postings are rewritten. Re-applying the same batch
+    writes nothing.
     """
-    current = read_table(spark, staged_path_root, name)
-    merged = staging.merge_postings(current, new_raw).checkpoint(eager=True)
-    replace_table(merged, staged_path_root, name)
+    ensure_keyed(spark, staged_path_root, name, "job_id")
+    changed = changed_postings(spark, staged_path_root, new_raw, name)
+    replace_rows(spark, staged_path_root, name, changed,
+                 staging.stage_postings(new_raw, keep_record_id=True, only=changed))
     return read_table(spark, staged_path_root, name)
 
 
