@@ -49,17 +49,41 @@ def default_view_jobs(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("posted_date").isNotNull() | ~any_dated(staged))
 
 
-def kpis(jobs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """One row: distinct jobs kept, mention rows, distinct skills mentioned.
+def number_skills(phrases: DataFrame) -> DataFrame:
+    """Each skill of the taxonomy with a number from 0 and the categories that list it.
 
-    A single aggregation over the union of both inputs; no join.
+    The numbers follow code-point order, so they stay the same while the taxonomy does.
     """
-    rows = (jobs.select("job_id", F.lit(None).cast("string").alias("skill"), F.lit(0).alias("m"))
-            .unionByName(mentions.select("job_id", "skill", F.lit(1).alias("m"))))
-    return rows.agg(
-        F.count_distinct(F.when(F.col("m") == 0, F.col("job_id"))).alias("jobs"),
-        F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("mentions"),
-        F.count_distinct("skill").alias("skills"))
+    return (phrases.groupBy("skill").agg(F.count(F.lit(1)).alias("categories"))
+            .withColumn("number", F.row_number().over(Window.orderBy("skill")).cast("bigint") - 1))
+
+
+def headline_parts(postings: DataFrame, numbered: DataFrame, by=("posted_date",)) -> DataFrame:
+    """Headline counts of each group of postings in a form that can be merged over any groups.
+
+    ``postings`` has one row per posting with its ``skills`` and the ``by`` columns, ``numbered`` comes from
+    ``number_skills``. Postings and mentions are sums. Distinct skills, which cannot be added up, are bits of a
+    bitmap, in several rows (``bucket``) where a taxonomy outgrows one. All come from one pass over the postings.
+    """
+    rows = postings.select(*by, F.posexplode_outer("skills").alias("at", "skill")).join(numbered, "skill", "left")
+    bit = F.col("number") + 1  # bitmap positions are counted from 1
+    return (rows.groupBy(*by, F.bitmap_bucket_number(F.coalesce(bit, F.lit(1))).alias("bucket"))
+            .agg(F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("jobs"),
+                 F.coalesce(F.sum("categories"), F.lit(0)).alias("mentions"),
+                 F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("skills")))
+
+
+def merge_headlines(parts: DataFrame, by=()) -> DataFrame:
+    """Jobs, mentions and distinct skills of merged ``headline_parts``: per ``by`` group, or in one row."""
+    buckets = parts.groupBy(*by, "bucket").agg(F.sum("jobs").alias("jobs"), F.sum("mentions").alias("mentions"),
+                                               F.bitmap_count(F.bitmap_or_agg("skills")).alias("skills"))
+    return buckets.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("jobs", "mentions", "skills")])
+
+
+def default_view_parts(parts: DataFrame) -> DataFrame:
+    """The parts that the default view shows: those with a date, or all where none has one."""
+    dated = F.max(F.col("posted_date").isNotNull()).over(Window.partitionBy())
+    return parts.withColumn("any_dated", dated).where("posted_date IS NOT NULL OR NOT any_dated").drop("any_dated")
 
 
 def skill_counts(mentions: DataFrame) -> DataFrame:

@@ -160,28 +160,50 @@ def skill_mentions(postings: DataFrame, phrases: DataFrame, carry=(),
     ``INLINE_REGEX_LIMIT`` span more than one token).
     """
     carry = [c for c in carry if c not in ("job_id", "skill", "category")]
-    inline = None
-    if method in ("auto", "inline"):
-        inline = _collect_bounded(phrases, INLINE_PHRASE_LIMIT)
-        if inline is not None and method == "auto":
-            regexes = {s for _, s in inline if not is_single_token(s)}
-            if len(regexes) > INLINE_REGEX_LIMIT:
-                inline = None
-        if inline is None and method == "inline":
-            raise ValueError(f"more than {INLINE_PHRASE_LIMIT} phrases; use method='anchored'")
+    inline = _inline_phrases(phrases, method)
     if inline is None:
         return _anchored_mentions(postings, phrases, carry, title_col, description_col)
-    spark = postings.sparkSession
     # The size check above bounds this table, so broadcasting it is safe.
-    categories = F.broadcast(spark.createDataFrame(inline, "category string, skill string"))
+    categories = F.broadcast(postings.sparkSession.createDataFrame(inline, "category string, skill string"))
+    found = (_inline_hits(postings, inline, carry, title_col, description_col)
+             .select("job_id", *carry, F.explode("skills").alias("skill")))
+    return found.join(categories, "skill").select("job_id", "skill", "category", *carry)
+
+
+def posting_skills(postings: DataFrame, phrases: DataFrame, carry=(), method: str = "auto") -> DataFrame:
+    """Every posting once, with the distinct skills it mentions: job_id, the ``carry`` columns and ``skills``.
+
+    Postings without any skill stay, with an empty array or null.
+    """
+    carry = [c for c in carry if c != "job_id"]
+    inline = _inline_phrases(phrases, method)
+    if inline is not None:
+        return _inline_hits(postings, inline, carry, "title", "description_full").select("job_id", *carry, "skills")
+    found = (_anchored_mentions(postings, phrases, [], "title", "description_full")
+             .groupBy("job_id").agg(F.collect_set("skill").alias("skills")))
+    return postings.select("job_id", *carry).join(found, "job_id", "left")
+
+
+def _inline_phrases(phrases: DataFrame, method: str) -> list[tuple[str, str]] | None:
+    """The phrases if ``method`` and their number allow the inline plan."""
+    if method not in ("auto", "inline"):
+        return None
+    inline = _collect_bounded(phrases, INLINE_PHRASE_LIMIT)
+    if inline is None and method == "inline":
+        raise ValueError(f"more than {INLINE_PHRASE_LIMIT} phrases; use method='anchored'")
+    if inline is not None and method == "auto" and len({s for _, s in inline if not is_single_token(s)}) > INLINE_REGEX_LIMIT:
+        return None
+    return inline
+
+
+def _inline_hits(postings: DataFrame, inline: list[tuple[str, str]], carry, title_col: str,
+                 description_col: str) -> DataFrame:
     text = searched_text(F.col(title_col), F.col(description_col))
     skills = [s for _, s in inline]
-    docs = (postings.select("job_id", *carry, text.alias("_text"))
+    return (postings.select("job_id", *carry, text.alias("_text"))
             .withColumn("_tokens", text_tokens(F.col("_text")))
-            .withColumn("_present", present_anchors("_tokens", skills)))
-    hits = inline_skill_hits("_text", "_tokens", "_present", skills)
-    found = docs.select("job_id", *carry, F.explode(hits).alias("skill"))
-    return found.join(categories, "skill").select("job_id", "skill", "category", *carry)
+            .withColumn("_present", present_anchors("_tokens", skills))
+            .withColumn("skills", inline_skill_hits("_text", "_tokens", "_present", skills)))
 
 
 def _anchored_mentions(postings: DataFrame, phrases: DataFrame, carry, title_col: str,

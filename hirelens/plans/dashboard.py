@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import dashboard as dash
-from hirelens.operators.skills import skill_mentions
+from hirelens.operators.skills import posting_skills, skill_mentions
 from hirelens.plans import inputs
-from hirelens.plans.sql_common import DEFAULT_VIEW_CTE, STAGED_POSTINGS_CTE
+from hirelens.plans.sql_common import DEFAULT_VIEW_CTE, MENTIONS_CTE, STAGED_POSTINGS_CTE
 from hirelens.plans.warehouse import SKILLS_TABLE, STAGED_TABLE, write_warehouse
 from hirelens.session import run_dir
 from hirelens.sources.tables import read_table, replace_table
@@ -29,10 +29,22 @@ def role_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return dash.role_options(inputs.staged(spark, data_dir, columns=("role_family",)))
 
 
+def _headline_parts(spark: SparkSession, data_dir: str, by) -> DataFrame:
+    """Mergeable headline counts of all staged postings, one group per value of the ``by`` columns."""
+    phrases = inputs.phrases(spark, data_dir)
+    staged = inputs.staged(spark, data_dir, columns=(*inputs.SKILL_TEXT, *by))
+    return dash.headline_parts(posting_skills(staged, phrases, by), dash.number_skills(phrases), by)
+
+
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts of the default view."""
-    jobs, mentions = inputs.default_view(spark, data_dir, carry=())
-    return dash.kpis(jobs, mentions)
+    return dash.merge_headlines(dash.default_view_parts(_headline_parts(spark, data_dir, ("posted_date",))))
+
+
+def daily_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings, skill mentions and distinct skills of every day and role family, undated postings included."""
+    by = ("posted_date", "role_family")
+    return dash.merge_headlines(_headline_parts(spark, data_dir, by), by)
 
 
 def skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +173,14 @@ SELECT (SELECT count(DISTINCT job_id) FROM view_jobs) AS jobs,
        (SELECT count(*) FROM view_mentions) AS mentions,
        (SELECT count(DISTINCT skill) FROM view_mentions) AS skills"""
 
+DAILY_HEADLINES_SQL = f"""WITH {MENTIONS_CTE},
+jobs AS (SELECT posted_date, role_family, count(*) AS jobs FROM staged GROUP BY ALL),
+found AS (SELECT posted_date, role_family, count(*) AS mentions, count(DISTINCT skill) AS skills
+          FROM mentions GROUP BY ALL)
+SELECT j.posted_date, j.role_family, jobs, coalesce(mentions, 0) AS mentions, coalesce(skills, 0) AS skills
+FROM jobs j LEFT JOIN found f ON j.posted_date IS NOT DISTINCT FROM f.posted_date
+                             AND j.role_family IS NOT DISTINCT FROM f.role_family"""
+
 SKILL_COUNTS_SQL = f"""WITH {DEFAULT_VIEW_CTE}
 SELECT skill, count(*) AS mentions FROM view_mentions GROUP BY skill"""
 

@@ -31,6 +31,7 @@ PAIRS = [
     (dashboard.date_bounds, dashboard.DATE_BOUNDS_SQL),
     (dashboard.role_options, dashboard.ROLE_OPTIONS_SQL),
     (dashboard.kpis, dashboard.KPIS_SQL),
+    (dashboard.daily_headlines, dashboard.DAILY_HEADLINES_SQL),
     (dashboard.skill_counts, dashboard.SKILL_COUNTS_SQL),
     (dashboard.top_skills, dashboard.TOP_SKILLS_SQL),
     (dashboard.skill_options, dashboard.SKILL_OPTIONS_SQL),
