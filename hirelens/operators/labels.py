@@ -109,26 +109,25 @@ def training_set(labelled: DataFrame, postings: DataFrame, check: bool = True) -
     return out
 
 
-def split_quotas(class_sizes: dict[str, int], test_size: float) -> dict[str, int]:
-    """Test rows per class: ceil(test_size x n) shared by largest remainder.
+def split_quotas(sizes: DataFrame, test_size: float, label_col: str = LABEL) -> DataFrame:
+    """Add ``quota``, the test rows of each class, to one row per class with its size ``n``.
 
-    Each class gets the floor of its proportional share; leftover rows go one
-    each to the largest fractional parts, ties by label ascending.
+    ceil(test_size x all rows) are shared by largest remainder: each class gets the floor of its proportional
+    share, and leftover rows go one each to the largest fractional parts, ties by label ascending. A class with
+    a single row is an error, unless it is the only class.
     """
-    n = sum(class_sizes.values())
-    n_test = math.ceil(test_size * n)
-    if len(class_sizes) < 2:
-        return {label: n_test for label in class_sizes}
-    for label, size in class_sizes.items():
-        if size < 2:
-            raise SingletonClassError(f"class {label!r} has a single row")
-    exact = {label: n_test * size / n for label, size in class_sizes.items()}
-    quotas = {label: math.floor(v) for label, v in exact.items()}
-    leftover = n_test - sum(quotas.values())
-    order = sorted(class_sizes, key=lambda label: (-(exact[label] - quotas[label]), label))
-    for label in order[:leftover]:
-        quotas[label] += 1
-    return quotas
+    rows, classes, single = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
+                                      F.min(F.when(F.col("n") < 2, F.col(label_col)))).first()
+    if classes > 1 and single is not None:
+        raise SingletonClassError(f"class {single!r} has a single row")
+    if not rows:
+        return sizes.withColumn("quota", F.lit(0).cast("bigint"))
+    n_test = math.ceil(test_size * rows)
+    share = f"cast(n as decimal(19,0)) * {n_test}BD"  # over all rows, in whole numbers so that ties are ties
+    left = F.lit(n_test) - F.sum("_floor").over(Window.partitionBy())
+    place = F.row_number().over(Window.orderBy(F.desc("_part"), label_col))
+    return (sizes.withColumn("_floor", F.expr(f"{share} div {rows}")).withColumn("_part", F.expr(f"{share} % {rows}"))
+            .withColumn("quota", F.col("_floor") + F.when(place <= left, 1).otherwise(0)).drop("_floor", "_part"))
 
 
 def stratified_split(training: DataFrame, test_size: float = 0.2, seed: int = 42,
@@ -142,38 +141,18 @@ def stratified_split(training: DataFrame, test_size: float = 0.2, seed: int = 42
     only the boundary bucket is ranked.  Identical rows are collapsed into
     one unit with a count first, so a row repeated many times is one unit.
     """
-    spark = training.sparkSession
     cols = training.columns
-    sizes = {r[label_col]: r["n"] for r in
-             training.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not sizes:
-        return training.withColumn("split", F.lit("train"))
-    quotas = split_quotas(sizes, test_size)
-    single_class = len(sizes) < 2
-    group = F.lit("") if single_class else F.col(label_col)
     units = (training.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-             .withColumn("_g", group)
              .withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
              .withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - buckets_log2)))
-    wanted = ({"": sum(quotas.values())} if single_class else quotas)
-    hist = (units.groupBy("_g", "_b").agg(F.sum("_copies").alias("n")).collect())
-    per_group: dict[str, list[tuple[int, int]]] = {}
-    for r in hist:
-        per_group.setdefault(r["_g"], []).append((r["_b"], r["n"]))
-    bounds = []
-    for g, rows in per_group.items():
-        need, before = wanted.get(g, 0), 0
-        boundary, rest = -1, 0
-        for b, cnt in sorted(rows):
-            if before + cnt >= need:
-                boundary, rest = b, need - before
-                break
-            before += cnt
-        else:
-            boundary, rest = (1 << buckets_log2), 0
-        bounds.append((g, int(boundary), int(rest)))
-    limits = F.broadcast(spark.createDataFrame(bounds, "_g string, _bound long, _rest long"))
-    placed = units.join(limits, "_g")
+    sizes = training.groupBy(F.col(label_col).alias("_g")).agg(F.count(F.lit(1)).alias("n"))
+    # The boundary is the first bucket with which a class reaches its quota.
+    upto = F.sum("n").over(Window.partitionBy("_g").orderBy("_b"))
+    buckets = (units.groupBy(F.col(label_col).alias("_g"), "_b").agg(F.sum("_copies").alias("n"))
+               .withColumn("_upto", upto).withColumn("_rest", F.col("n") - F.col("_upto")))
+    limits = (buckets.join(split_quotas(sizes, test_size, "_g").select("_g", "quota"), "_g").where("_upto >= quota")
+              .groupBy("_g").agg(F.min("_b").alias("_bound"), F.max(F.col("quota") + F.col("_rest")).alias("_rest")))
+    placed = units.withColumn("_g", F.col(label_col)).join(limits, "_g")
     inside = placed.where(F.col("_b") == F.col("_bound"))
     w = (Window.partitionBy("_g").orderBy("_h", *cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -67,3 +67,12 @@ def assert_same_rows(spark_df, con, sql):
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns) or set(cols) <= set(want.columns)
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def plain_quotas(class_sizes, test_size):
+    """Test rows per class by largest remainder, in plain Python."""
+    n = sum(class_sizes.values())
+    n_test = math.ceil(test_size * n)
+    shares = {label: divmod(n_test * size, n) for label, size in class_sizes.items()}
+    last = sorted(shares, key=lambda label: (-shares[label][1], label))[:n_test - sum(s[0] for s in shares.values())]
+    return {label: share[0] + (label in last) for label, share in shares.items()}

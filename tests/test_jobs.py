@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hirelens.operators import labels as lab
 from hirelens.plans import approx, dashboard, inputs, model
 
-from conftest import data_dir
+from conftest import data_dir, plain_quotas
 
 
 def test_approx_kpis_are_close_to_exact(spark, small_dir):
@@ -57,7 +57,7 @@ def test_train_job_reports_on_the_exact_test_split(spark, mid_dir):
     report = {r["class"]: r for r in model.train_role_classifier(spark, mid_dir).collect()}
     training = model.training_examples(spark, mid_dir)
     sizes = {r[lab.LABEL]: r["count"] for r in training.groupBy(lab.LABEL).count().collect()}
-    quotas = lab.split_quotas(sizes, 0.2)
+    quotas = plain_quotas(sizes, 0.2)
     assert report["accuracy"].support == sum(quotas.values())
     for cls, q in quotas.items():
         if q:

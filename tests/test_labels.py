@@ -10,13 +10,28 @@ from hirelens.plans import inputs, labelling
 from hirelens.sources.csv import read_csv_table, write_csv
 from hirelens.schemas import LABELS
 
+from conftest import plain_quotas
 
-def test_split_quotas_largest_remainder():
-    q = lab.split_quotas({"a": 10, "b": 7, "c": 3}, 0.2)
+
+def test_split_quotas_largest_remainder(spark):
+    def quotas(sizes):
+        classes = spark.createDataFrame(list(sizes.items()), f"{lab.LABEL} string, n long")
+        got = {r[lab.LABEL]: r.quota for r in lab.split_quotas(classes, 0.2).collect()}
+        assert got == plain_quotas(sizes, 0.2)
+        return got
+
+    q = quotas({"a": 10, "b": 7, "c": 3})
     assert sum(q.values()) == math.ceil(0.2 * 20) and q == {"a": 2, "b": 1, "c": 1}
     with pytest.raises(lab.SingletonClassError):
-        lab.split_quotas({"a": 5, "b": 1}, 0.2)
-    assert lab.split_quotas({"only": 9}, 0.2) == {"only": 2}
+        quotas({"a": 5, "b": 1})
+    assert quotas({"only": 9}) == {"only": 2}
+    assert quotas({"only": 1}) == {"only": 1}
+    quotas({f"made up {i}": 2 + i * i % 11 for i in range(40)})
+
+
+def test_no_rows_split_into_none(spark):
+    assert lab.stratified_split(spark.createDataFrame([], LABELS)).columns == [*LABELS.fieldNames(), "split"]
+    assert lab.stratified_split(spark.createDataFrame([], LABELS)).isEmpty()
 
 
 def _made_up_training(spark, n_per_class):
@@ -35,7 +50,7 @@ def test_stratified_split_sizes_are_exact(spark, buckets_log2):
     total = training.count()
     assert split.count() == total
     sizes = {r[lab.LABEL]: r["count"] for r in training.groupBy(lab.LABEL).count().collect()}
-    quotas = lab.split_quotas(sizes, 0.2)
+    quotas = plain_quotas(sizes, 0.2)
     got = {r[lab.LABEL]: r["count"] for r in
            split.where(F.col("split") == "test").groupBy(lab.LABEL).count().collect()}
     assert got == {k: v for k, v in quotas.items() if v}
