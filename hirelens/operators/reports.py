@@ -146,3 +146,31 @@ def skill_momentum(staged: DataFrame, mentions: DataFrame, days: int = 28) -> Da
     return (counts.withColumn("recent_share", share("recent_postings", recent))
             .withColumn("earlier_share", share("earlier_postings", earlier))
             .withColumn("share_change", F.col("recent_share") - F.col("earlier_share")))
+
+
+# Postal codes of the 50 US states and the District of Columbia.
+STATES = ("AL AK AZ AR CA CO CT DE DC FL GA HI ID IL IN IA KS KY LA ME MD MA MI MN MS MO MT NE NV NH NJ NM NY NC ND OH OK OR "
+          "PA RI SC SD TN TX UT VT VA WA WV WI WY").split()
+# The code ends the location, or a ZIP code after it does.
+STATE_PATTERN = rf"(?:^|, )({'|'.join(STATES)})(?: [0-9]{{5}})?\z"
+
+
+def state_skill_demand(postings: DataFrame) -> DataFrame:
+    """Per US state and skill: postings, their share of the state's, and that share relative to all postings.
+
+    ``postings`` has one row per posting with its location and array of distinct ``skills``, which may be empty or
+    null. Each state's row without a skill counts its postings, so that one pass gives all numbers.
+    """
+    state = F.nullif(F.regexp_extract("location", STATE_PATTERN, 1), F.lit(""))
+    skills = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("skills", F.array().cast("array<string>")))
+    no_skill = F.col("skill").isNull()
+    in_state = Window.partitionBy("state")
+    return (postings.select(state.alias("state"), F.explode(skills).alias("skill"))
+            .groupBy("state", "skill").agg(F.count(F.lit(1)).alias("postings"))
+            .withColumn("everywhere", F.sum("postings").over(Window.partitionBy("skill")))
+            .withColumn("state_postings", F.max(F.when(no_skill, F.col("postings"))).over(in_state))
+            .withColumn("all_postings", F.max(F.when(no_skill, F.col("everywhere"))).over(in_state))
+            .where(F.col("state").isNotNull() & ~no_skill)
+            .withColumn("share", F.col("postings") / F.col("state_postings"))
+            .select("state", "skill", "postings", "state_postings", "share",
+                    (F.col("share") / (F.col("everywhere") / F.col("all_postings"))).alias("relative_share")))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import pay
 from hirelens.operators import reports as rep
-from hirelens.operators.skills import extract_skills
+from hirelens.operators import candidates, learning
+from hirelens.operators.skills import extract_skills, posting_skills
 from hirelens.operators.staging import record_job_ids
 from hirelens.plans import inputs
 from hirelens.sources.tables import read_table
-from hirelens.plans.sql_common import MENTIONS_CTE, STAGED_POSTINGS_CTE
+from hirelens.plans.sql_common import MENTIONS_CTE, PHRASES_CTE, STAGED_POSTINGS_CTE
 
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +88,24 @@ def company_role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.company_role_mix(inputs.staged(spark, data_dir, columns=("company", "role_family")))
 
 
+def state_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill demand per US state, and how it compares with demand overall."""
+    staged = inputs.staged(spark, data_dir, columns=("location",) + inputs.SKILL_TEXT)
+    return rep.state_skill_demand(posting_skills(staged, inputs.phrases(spark, data_dir), ("location",)))
+
+
+def taxonomy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that postings list among known skills but the taxonomy lacks."""
+    staged = inputs.staged(spark, data_dir, columns=("company", "description_full"))
+    return candidates.taxonomy_candidates(staged, inputs.phrases(spark, data_dir))
+
+
+def skill_learning_path(spark: SparkSession, data_dir: str, known=(), reach: float = 0.5, n: int = 20) -> DataFrame:
+    """In which order to learn skills, beginning with those ``known``."""
+    staged = inputs.staged(spark, data_dir, columns=inputs.SKILL_TEXT)
+    return learning.skill_learning_path(posting_skills(staged, inputs.phrases(spark, data_dir)), known, reach, n)
+
+
 # --------------------------------------------------------------- checking SQL
 
 LOCATION_ROLE_MIX_SQL = f"""WITH {STAGED_POSTINGS_CTE}
@@ -138,3 +157,32 @@ c AS (SELECT company, count(*) AS company_postings FROM staged GROUP BY company)
 SELECT s.company, s.role_family, count(*) AS postings, c.company_postings,
        c.company_postings / (SELECT count(*) FROM staged) AS company_share
 FROM staged s JOIN c USING (company) GROUP BY s.company, s.role_family, c.company_postings"""
+
+STATE_SKILL_DEMAND_SQL = f"""WITH {MENTIONS_CTE},
+places AS (SELECT job_id, nullif(regexp_extract(location, '{rep.STATE_PATTERN}', 1), '') AS state FROM staged),
+d AS (SELECT DISTINCT job_id, skill FROM mentions),
+states AS (SELECT state, count(*) AS state_postings FROM places WHERE state IS NOT NULL GROUP BY state),
+overall AS (SELECT skill, count(*) / (SELECT count(*) FROM staged) AS share FROM d GROUP BY skill)
+SELECT state, skill, count(*) AS postings, state_postings, count(*) / state_postings AS share,
+       count(*) / state_postings / any_value(overall.share) AS relative_share
+FROM d JOIN places USING (job_id) JOIN states USING (state) JOIN overall USING (skill)
+GROUP BY state, skill, state_postings"""
+
+
+def _items_sql(text: str) -> str:
+    """SQL for a list of lists of items; full stops inside words are set aside as chr(1) while cutting."""
+    safe = f"regexp_replace({text}, '\\.([a-zA-Z0-9])', chr(1) || '\\1', 'g')"
+    item = "regexp_replace(trim(i, ' '), '^(and|or) ', '')"
+    cut = f"string_split_regex(replace(l, chr(1), '.'), '[,;/\u2022]')"
+    return f"list_transform(string_split_regex({safe}, '[:().]'), lambda l: list_transform({cut}, lambda i: {item}))"
+
+
+TAXONOMY_CANDIDATES_SQL = f"""WITH {STAGED_POSTINGS_CTE}, {PHRASES_CTE},
+known AS (SELECT skill AS item FROM phrases UNION SELECT unnest(flatten({_items_sql('skill')})) FROM phrases),
+lists AS (SELECT job_id, company, unnest({_items_sql('lower(description_full)')}) AS items FROM staged),
+numbered AS (SELECT *, row_number() OVER () AS list FROM lists),
+items AS (SELECT job_id, company, list, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM numbered),
+marked AS (SELECT *, item <> '' AND item IN (SELECT item FROM known) AS hit FROM items),
+ends AS (SELECT list, min(place) AS first, max(place) AS last FROM marked WHERE hit GROUP BY list)
+SELECT item AS term, count(DISTINCT job_id) AS postings, count(DISTINCT company) AS companies
+FROM marked JOIN ends USING (list) WHERE NOT hit AND item <> '' AND place > first AND place < last GROUP BY item"""

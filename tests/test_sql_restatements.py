@@ -28,6 +28,8 @@ PAIRS = [
     (reports.unmatched_labels, reports.UNMATCHED_LABELS_SQL),
     (reports.skill_cooccurrence_lift, reports.SKILL_COOCCURRENCE_LIFT_SQL),
     (reports.company_role_mix, reports.COMPANY_ROLE_MIX_SQL),
+    (reports.state_skill_demand, reports.STATE_SKILL_DEMAND_SQL),
+    (reports.taxonomy_candidates, reports.TAXONOMY_CANDIDATES_SQL),
     (dashboard.date_bounds, dashboard.DATE_BOUNDS_SQL),
     (dashboard.role_options, dashboard.ROLE_OPTIONS_SQL),
     (dashboard.kpis, dashboard.KPIS_SQL),
