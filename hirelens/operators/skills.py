@@ -165,15 +165,18 @@ def skill_mentions(postings: DataFrame, phrases: DataFrame, carry=(),
         return _anchored_mentions(postings, phrases, carry, title_col, description_col)
     # The size check above bounds this table, so broadcasting it is safe.
     categories = F.broadcast(postings.sparkSession.createDataFrame(inline, "category string, skill string"))
+    # The join drops postings without skills. A plain explode would filter them out first, and Spark would
+    # evaluate the whole matching expression in that filter, tokens anew for every phrase.
     found = (_inline_hits(postings, inline, carry, title_col, description_col)
-             .select("job_id", *carry, F.explode("skills").alias("skill")))
+             .select("job_id", *carry, F.explode_outer("skills").alias("skill")))
     return found.join(categories, "skill").select("job_id", "skill", "category", *carry)
 
 
 def posting_skills(postings: DataFrame, phrases: DataFrame, carry=(), method: str = "auto") -> DataFrame:
     """Every posting once, with the distinct skills it mentions: job_id, the ``carry`` columns and ``skills``.
 
-    Postings without any skill stay, with an empty array or null.
+    Postings without any skill stay, with an empty array or null. Store the result before filtering by ``skills``:
+    Spark moves such a filter below the matching, which then runs again for every phrase.
     """
     carry = [c for c in carry if c != "job_id"]
     inline = _inline_phrases(phrases, method)

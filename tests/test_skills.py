@@ -99,3 +99,10 @@ def test_phrases_without_ascii_letters_are_found_by_either_plan(spark, method):
     phrases = spark.createDataFrame([("l", "データ"), ("l", "++")], "category string, skill string")
     got = {tuple(r) for r in extract_skills(staged, phrases, method=method).collect()}
     assert got == {("a", "データ", "l"), ("b", "データ", "l"), ("b", "++", "l")}
+
+
+def test_each_text_is_split_into_tokens_once(spark, phrases):
+    posts = spark.createDataFrame([("a", "Senior Power", "BI reports"), ("b", "", "none")],
+                                  "job_id string, title string, description_full string")
+    found = skill_mentions(posts, phrases, method="inline")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
