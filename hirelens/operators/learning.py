@@ -17,8 +17,8 @@ def skill_learning_path(postings: DataFrame, known=(), reach: float = 0.5, n: in
     which the driver gets two rows.
     """
     spark = postings.sparkSession
-    sets = (postings.where(F.size("skills") > 0).groupBy(F.array_sort("skills").alias("skills"))
-            .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    sets = (postings.groupBy(F.array_sort("skills").alias("skills")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+            .where(F.size("skills") > 0))
     total = sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     learned, steps = list(known), []
     while True:

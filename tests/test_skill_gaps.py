@@ -57,3 +57,16 @@ def test_learning_path_matches_plain_steps(spark, name):
 def test_learning_path_of_no_postings_is_empty(spark):
     none = spark.createDataFrame([([],), (None,)], "skills array<string>")
     assert skill_learning_path(none).isEmpty()
+
+
+def test_learning_path_finds_the_skills_of_each_posting_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def skills(text):
+        calls.add(1)
+        return text.split()
+
+    postings = spark.createDataFrame([("python sql",), ("python",), ("",)], "text string").select(skills("text").alias("skills"))
+    assert [r.skill for r in skill_learning_path(postings).collect()] == ["python"]
+    assert calls.value == 3
