@@ -67,8 +67,11 @@ def _words(table: pa.Table | pa.RecordBatch, row: int = 0) -> pa.BinaryArray:
 
 
 def _word_keys(lang: str, words: pa.BinaryArray) -> np.ndarray:
-    """A key for each word of a language, the same in every block."""
-    return permute(hash_words(words) + hash_words(pa.array([lang]))[0])
+    """A key for each word of a language, the same in every block.
+
+    Words are permuted apart from the language, so that "es" in "de" differs from "de" in "es".
+    """
+    return permute(permute(hash_words(words)) + hash_words(pa.array([lang]))[0])
 
 
 def _filters(keys: np.ndarray, counts: np.ndarray, bits: int) -> list[tuple[int, bytes]]:

@@ -88,6 +88,13 @@ def test_phrases_match_plain_counts(spark, rows, most):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_words_named_like_another_language_are_counted_apart(spark):
+    rows = [(i, text, lang, "s", 1, "x", 2) for i, (text, lang) in
+            enumerate([("la casa de es " * 40, "es"), ("es war de facto " * 50, "de")])]
+    got = collocations(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(tuple, got.collect())) == plain_phrases(rows, 30, 2000)
+
+
 def test_packed_terms_sort_like_their_letters():
     import pyarrow as pa
     terms = ["b", "ab", "a", "été", "abcdefgh", "abcdefg", "ß"]
