@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hirelens.llm.byte_words import byte_table, split_bytes
 from hirelens.llm.exchange import (BLOCK_BYTES, QUESTION, answered, cut, questions, range_bits, replies, stored_blocks,
                                    text_bytes, with_replies)
-from hirelens.llm.quotient_filters import merge_filters, permute, read_filter, restore, write_filter
+from hirelens.llm.quotient_filters import merge_in_runs, permute, read_filter, restore, write_filter
 from hirelens.llm.storage import stored
 from hirelens.llm.texts import hash_words, slices
 from hirelens.sources.tables import read_table
@@ -97,19 +97,21 @@ def _numbers(least: int, bits: int):
     counts of the negated ones follow in the same order.
     """
     def answer(part: int, asked: list[bytes]) -> list[bytes]:
-        filters = [read_filter(q, part, bits) for q in asked]
-        keys, counts, place = merge_filters(filters)
-        frequent = counts >= least
-        number = np.where(frequent, (np.cumsum(frequent) << bits) + part, 0)
-        if number.max(initial=0) >= 1 << 31:
-            raise OverflowError("too many frequent phrases for 31-bit numbers; ask for more occurrences")
-        first = np.full(len(keys), len(place))
-        np.minimum.at(first, place, np.arange(len(place)))
-        got = np.where(first[place] == np.arange(len(place)), -number[place], number[place])
-        edges = np.cumsum([0, *(len(k) for k, _ in filters)])
-        return [np.int64(b - a).tobytes() + got[a:b].astype(np.int32).tobytes()
-                + counts[place[a:b][got[a:b] < 0]].astype(np.int64).tobytes()
-                for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        filters, seen = [read_filter(q, part, bits) for q in asked], 0
+        numbers, named = [[] for _ in asked], [[] for _ in asked]
+        for keys, counts, places in merge_in_runs(filters, part, bits):
+            frequent = counts >= least
+            number = np.where(frequent, (seen + np.cumsum(frequent) << bits) + part, 0)
+            if number.max(initial=0) >= 1 << 31:
+                raise OverflowError("too many frequent phrases for 31-bit numbers; ask for more occurrences")
+            seen += int(frequent.sum())
+            fresh = frequent  # frequent keys that no block has asked for yet
+            for block, place in enumerate(places):
+                own = fresh[place]
+                numbers[block].append(np.where(own, -number[place], number[place]).astype(np.int32).tobytes())
+                named[block].append(counts[place[own]].astype(np.int64).tobytes())
+                fresh[place] = False
+        return [b"".join([np.int64(len(keys)).tobytes(), *numbers[i], *named[i]]) for i, (keys, _) in enumerate(filters)]
     return answer
 
 
@@ -179,10 +181,10 @@ def _ask_longer(bits: int):
 def _merged(least: int, bits: int):
     def run(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
-        keys, counts, _ = merge_filters([read_filter(q, part // 2, bits) for q in group["question"].to_pylist()])
-        keep = counts >= least
-        return pa.table({"size": pa.array(np.full(keep.sum(), 3 + part % 2)), "key": restore(keys[keep]).view(np.int64),
-                         "n": counts[keep]})
+        filters = [read_filter(q, part // 2, bits) for q in group["question"].to_pylist()]
+        frequent = [(keys[counts >= least], counts[counts >= least]) for keys, counts, _ in merge_in_runs(filters, part // 2, bits)]
+        keys, counts = map(np.concatenate, zip(*frequent, strict=True))
+        return pa.table({"size": pa.array(np.full(len(keys), 3 + part % 2)), "key": restore(keys).view(np.int64), "n": counts})
     return run
 
 

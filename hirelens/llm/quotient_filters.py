@@ -8,6 +8,8 @@ their remainders, and filters of the same range merge like sorted lists.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from hirelens.llm.texts import mix
@@ -16,6 +18,8 @@ from hirelens.llm.texts import mix
 _BACK = (np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64)), np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64)))
 # Counters are bytes; larger ones follow apart.
 _LARGE = 255
+# Keys merged at a time, about.
+MERGED_KEYS = 1 << 18
 
 permute = mix
 
@@ -81,3 +85,19 @@ def merge_filters(filters: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndar
     place[order] = np.cumsum(fresh) - 1
     distinct = keys[order[fresh]]
     return distinct, np.bincount(place, np.concatenate([f[1] for f in filters]), len(distinct)).astype(np.int64), place
+
+
+def merge_in_runs(filters: list[tuple[np.ndarray, np.ndarray]], part: int, range_bits: int,
+                  most: int = MERGED_KEYS) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Merge all filters of range ``part``, one run of about ``most`` keys after another in ascending order.
+
+    Merging takes several times the room of the keys, so only a run at a time gets it. Yields (distinct keys,
+    summed counts, for each filter the places among them of its own keys).
+    """
+    more = min((sum(len(k) for k, _ in filters) // most).bit_length(), 64 - range_bits)
+    limits = np.array([(part << more) + i << (64 - range_bits - more) for i in range(1, 1 << more)], np.uint64)
+    cuts = [np.concatenate([[0], np.searchsorted(k, limits), [len(k)]]).astype(np.int64) for k, _ in filters]
+    for i in range(1 << more):
+        run = [(k[c[i]:c[i + 1]], n[c[i]:c[i + 1]]) for (k, n), c in zip(filters, cuts, strict=True)]
+        keys, counts, place = merge_filters(run)
+        yield keys, counts, np.split(place, np.cumsum([len(k) for k, _ in run])[:-1])

@@ -10,7 +10,7 @@ import pytest
 
 from hirelens.llm import repeats
 from hirelens.llm.phrases import collocations
-from hirelens.llm.quotient_filters import merge_filters, permute, read_filter, restore, write_filter
+from hirelens.llm.quotient_filters import merge_filters, merge_in_runs, permute, read_filter, restore, write_filter
 from hirelens.llm.repeats import remove_repeats
 from hirelens.llm.source_divergence import packed, radix_order, share, source_divergence, unpacked
 
@@ -55,6 +55,21 @@ def test_filters_keep_every_key_and_count():
     assert place.tolist() == [*range(10), *range(5, 20)]
 
 
+@pytest.mark.parametrize("bits, part", [(0, 0), (3, 5)])
+def test_filters_merge_in_small_runs(bits, part):
+    rng = np.random.default_rng(2)
+    filters = [(np.unique(permute(rng.integers(0, 4000, n).astype(np.uint64)) >> np.uint64(bits)) | np.uint64(part << 61),
+                rng.integers(1, 600, n)) for n in (0, 1, 900, 3000)]
+    filters = [(keys, counts[:len(keys)]) for keys, counts in filters]
+    keys, counts, place = merge_filters(filters)
+    runs = list(merge_in_runs(filters, part, bits, most=100))
+    assert max(sum(map(len, places)) for _, _, places in runs) < 400 < len(keys)
+    assert (np.concatenate([r[0] for r in runs]) == keys).all() and (np.concatenate([r[1] for r in runs]) == counts).all()
+    starts = np.cumsum([0, *(len(r[0]) for r in runs)])
+    own = [np.concatenate([start + r[2][i] for start, r in zip(starts, runs)]) for i in range(len(filters))]
+    assert (np.concatenate(own) == place).all()
+
+
 def plain_phrases(rows, least, most):
     f, n = collections.defaultdict(collections.Counter), collections.Counter()
     for _, text, lang, *_ in rows:
