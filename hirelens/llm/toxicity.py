@@ -157,7 +157,8 @@ def abuse(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
               for x in (REPORTING, ADDRESSING)]
     quoted = _around(marks, first, hits + 1) & _around(marks, hits, last) | _around(listed[0], first, hits)
     factor = np.where(quoted, QUOTED, np.where(_around(listed[1], first, last), ADDRESSED, 1.0))
-    return np.bincount(text, weight[codes[hits]] * factor, len(offsets) - 1)
+    # Without any hit, bincount returns integers.
+    return np.bincount(text, weight[codes[hits]] * factor, len(offsets) - 1).astype(np.float64)
 
 
 def _scored(model: dict):

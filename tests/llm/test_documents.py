@@ -7,6 +7,7 @@ import random
 import zlib
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -20,7 +21,7 @@ from hirelens.llm.licenses import scan_licenses
 from hirelens.llm.near_duplicates import near_duplicate_groups
 from hirelens.llm.packing import TOKENIZER_FILE, pack_documents
 from hirelens.llm.token_counts import VOCABULARY_FILE, PieceCounter, count_tokens, read_vocabulary
-from hirelens.llm.toxicity import LevenshteinAutomaton, Lexicon, learn_toxicity, score_toxicity, split_stems
+from hirelens.llm.toxicity import LevenshteinAutomaton, Lexicon, abuse, learn_toxicity, score_toxicity, split_stems
 
 SCHEMA = "doc_id long, text string, fingerprint int, clusters string, word string"
 
@@ -134,6 +135,11 @@ def test_automaton_accepts_strings_within_one_edit():
     assert lexicon.weight("plonkars") > 0 and lexicon.weight("plonkern") == lexicon.weight("plonk") == 0
 
 
+def test_texts_without_any_hit_weigh_zero_as_a_fraction():
+    for texts in (["plain words", None], ["grumblox"]):  # an invented insult
+        assert abuse(Lexicon({"grumblox": 5.0}), pa.array(texts, pa.string())).dtype == float
+
+
 def test_toxicity_finds_misspelled_terms_and_spares_quotations(spark):
     # Invented insults and labels.
     rows = [(i, made_up_text(i, 30) + (f" {('grumblox', 'snarfwit')[i % 4 // 2]}" if i % 2 else ""), i % 2) for i in range(160)]
