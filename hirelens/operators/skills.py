@@ -12,7 +12,7 @@ so all such phrases are found at once by a hash-based ``array_intersect``
 with the posting's distinct tokens.  Any other phrase ("power bi", "c++",
 ".net") contains an anchor, its longest letter-digit run, which must then
 also be a token of the text; only phrases whose anchor is present are
-checked with their boundary regex.
+searched for, and only those found are checked with their boundary regex.
 
 Two plans use this:
 
@@ -123,8 +123,10 @@ def inline_skill_hits(text_col: str, tokens_col: str, present_col: str, skills)
         tests = []
         for s in other:
             a = phrase_anchor(s)
-            gate = (f"array_contains({present_col}, {_sql_string(a)})" if a
-                    else f"contains({text_col}, {_sql_string(s)})")
+            # A plain search is many times faster than the regex and rules out nearly all texts.
+            gate = f"contains({text_col}, {_sql_string(s)})"
+            if a:
+                gate = f"array_contains({present_col}, {_sql_string(a)}) AND {gate}"
             tests.append(f"IF({gate} AND {text_col} RLIKE {_sql_string(phrase_pattern(s))}, "
                          f"{_sql_string(s)}, NULL)")
         parts.append(f"array_compact(array({', '.join(tests)}))")

@@ -106,3 +106,9 @@ def test_each_text_is_split_into_tokens_once(spark, phrases):
                                   "job_id string, title string, description_full string")
     found = skill_mentions(posts, phrases, method="inline")
     assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_texts_without_the_phrase_are_not_searched_by_regex(spark, phrases):
+    posts = spark.createDataFrame([("a", "", "power and bi")], "job_id string, title string, description_full string")
+    plan = skill_mentions(posts, phrases, method="inline")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Contains(_text" in plan and plan.index("Contains(_text") < plan.index("RLIKE(_text")
