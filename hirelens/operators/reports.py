@@ -84,13 +84,14 @@ def skill_cooccurrence_lift(staged: DataFrame, mentions: DataFrame) -> DataFrame
     support = pair postings / all postings; confidence = pair postings /
     postings of skill_a; lift = support / (share of skill_a x share of
     skill_b), above 1 when the two are asked for together more often than
-    chance.  Per-skill totals have one row per mentioned skill; adaptive
-    execution broadcasts them once their measured size allows.  The posting
-    total is a scalar subquery.
+    chance.  The postings' skills are checkpointed, as pairs and per-skill
+    totals both count them.  Per-skill totals have one row per mentioned
+    skill; adaptive execution broadcasts them once their measured size
+    allows.  The posting total is a scalar subquery.
     """
-    pairs = skill_pairs(mentions)
-    per_skill = (mentions.select("job_id", "skill").distinct()
-                 .groupBy("skill").agg(F.count(F.lit(1)).alias("n")))
+    found = mentions.select("job_id", "skill").distinct().checkpoint()
+    pairs = skill_pairs(found)
+    per_skill = found.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
     total = staged.select(F.count(F.lit(1)).alias("n")).scalar()
     a = per_skill.select(F.col("skill").alias("skill_a"), F.col("n").alias("postings_a"))
     b = per_skill.select(F.col("skill").alias("skill_b"), F.col("n").alias("postings_b"))
