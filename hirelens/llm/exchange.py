@@ -49,6 +49,33 @@ def cut(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     return ((int(of[a]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:], strict=True) if b > a)
 
 
+def packed(*columns: np.ndarray) -> bytes:
+    """Arrays of whole numbers from 0 as planes of bytes, lowest bytes first; high ones compress to almost nothing."""
+    out = []
+    for column in columns:
+        width = -(-int(column.max(initial=0)).bit_length() // 8)
+        planes = column.astype(np.uint64).view(np.uint8).reshape(len(column), 8)[:, :width].T
+        out += [np.array([len(column), width], np.int64).tobytes(), planes.tobytes()]
+    return b"".join(out)
+
+
+def unpacked(data: bytes) -> list[np.ndarray]:
+    """The arrays that ``packed`` was given, as 64-bit integers."""
+    columns, at = [], 0
+    while at < len(data):
+        size, width = map(int, np.frombuffer(data, np.int64, 2, at))
+        numbers = np.zeros((size, 8), np.uint8)
+        numbers[:, :width] = np.frombuffer(data, np.uint8, size * width, at + 16).reshape(width, size).T
+        columns.append(numbers.view(np.int64).ravel())
+        at += 16 + size * width
+    return columns
+
+
+def gaps(numbers: np.ndarray) -> np.ndarray:
+    """Steps between sorted numbers, the first from 0; ``np.cumsum`` turns them back."""
+    return np.diff(numbers, prepend=numbers.dtype.type(0))
+
+
 def questions(block: int, parts: list[tuple[int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([p for p, _ in parts], pa.int32()), pa.array([block] * len(parts), pa.int64()),

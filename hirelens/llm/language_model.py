@@ -5,31 +5,34 @@ the end of the one before. The tables of these restaurants are the customers of
 whose base is a uniform choice among the learned words and one outcome for any other. Seating is sampled by
 Gibbs sweeps, and table counts are averaged over the samples.
 
-The corpus is kept as blocks of documents with coded words. Counts of words and of word pairs are tables of
-their own, as both grow with the corpus; a block gets back those of its own words and pairs. Words are told
-apart by 64-bit hashes, which differ for all words of any real vocabulary.
+The corpus is kept as blocks of documents with coded words. Counts of words and of word pairs grow with the
+corpus, so each lies in ranges, one row each with all its numbers packed. Blocks and ranges exchange such packed
+numbers: words get their numbers, pairs are counted, pairs report their tables to words between sweeps, and in
+the end a block gets back what was learned of its own words and pairs. Words are told apart by 64-bit hashes,
+which differ for all words of any real vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.exchange import (BLOCK_BYTES, cut, gaps, packed, range_bits, replies, stored_blocks, text_bytes, unpacked,
+                                   with_replies)
 from hirelens.llm.samples import held_out
 from hirelens.llm.storage import stored
-from hirelens.llm.texts import distinct_words, hash_words, slices
+from hirelens.llm.texts import distinct_words, hash_words, mix, slices
 from hirelens.sources.tables import read_table
 
 # The token after the last word of a text; no word is empty.
 END = ""
 STRENGTH = 1.0
-# Rows handed to Spark at a time.
-BATCH_ROWS = 500_000
 # Gibbs sweeps, those left out of the averages, and those between two exchanges of table counts.
 SWEEPS, BURN_IN, EXCHANGE = 12, 4, 4
 
@@ -58,154 +61,312 @@ def seat(customers: np.ndarray, base: np.ndarray, others: np.ndarray, discount:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents with coded words, one row per slice; each text ends with the code of END, the last one."""
-    for i, batch in enumerate(slices(batches, "text")):
+    """One row for each slice of documents: coded words, each text ending with END, and the sorted word hashes."""
+    for i, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
         words, codes, offsets = distinct_words(batch.column("text"))
         codes = np.insert(codes, offsets[1:], len(words))
-        offsets = offsets + np.arange(len(offsets))
-        held = batch.column("held_out")
-        learned = np.repeat(~held.to_numpy(zero_copy_only=False), np.diff(offsets))
-        counts = np.bincount(codes[learned], minlength=len(words) + 1)
-        ids = hash_words(pa.concat_arrays([words, pa.array([END])])).view(np.int64)
+        sizes, held = np.diff(offsets) + 1, batch.column("held_out")
+        ids = hash_words(pa.concat_arrays([words, pa.array([END])]))
+        order, place = np.argsort(ids), np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        codes, learned = place[codes], np.repeat(~held.to_numpy(zero_copy_only=False), sizes)
         whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
         yield pa.RecordBatch.from_arrays(
             [pa.array([(TaskContext.get().partitionId() << 24) + i]), whole(batch.column("doc_id")), whole(held),
-             whole(pa.array(offsets)), pa.array([codes.astype(np.int32).tobytes()]), whole(pa.array(ids)), whole(pa.array(counts))],
-            names=["block", "doc_ids", "held_out", "offsets", "codes", "words", "counts"])
+             pa.array([packed(codes, sizes)]), pa.array([packed(gaps(ids[order]), np.bincount(codes[learned], minlength=len(ids)))])],
+            names=["block", "doc_ids", "held_out", "codes", "words"])
 
 
-_BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, offsets array<long>, codes binary, " \
-         "words array<long>, counts array<long>"
+_BLOCK = "block long, doc_ids array<long>, held_out array<boolean>, codes binary, words binary"
+# What a block, a range of words and a range of pairs tell each other; ``part`` is the sender.
+MESSAGE = "block long, part long, answer binary"
+# The sender of what a range of words or pairs is to keep itself.
+SELF = -1
 
 
-def block_pairs(codes: np.ndarray, offsets: np.ndarray, held: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
-    """(code before, code, learned occurrences) of each distinct pair of a block, and the pair of every token."""
-    pair = np.concatenate([[words - 1], codes[:-1]]).astype(np.int64) * words + codes
-    pairs, place = np.unique(pair, return_inverse=True)
-    own = np.bincount(place[np.repeat(~held, np.diff(offsets))], minlength=len(pairs))
-    return pairs // words, pairs % words, own, place
+def _messages(rows: list[tuple[int, int, bytes]]) -> pa.Table:
+    block, part, answer = zip(*rows, strict=True) if rows else ([], [], [])
+    return pa.table({"block": pa.array(block, pa.int64()), "part": pa.array(part, pa.int64()), "answer": pa.array(answer, pa.binary())})
 
 
-def _opened(column) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(codes, offsets, held_out, word ids) of a block, given a function from column name to value."""
-    return (np.frombuffer(column("codes").as_buffer(), np.int32), column("offsets").values.to_numpy(),
-            column("held_out").values.to_numpy(zero_copy_only=False), column("words").values.to_numpy())
+def _mapped(use: Callable[[pa.RecordBatch], pa.Table]):
+    """Apply ``use`` to every row of all batches, one at a time."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield from use(batch.slice(row, 1)).to_batches()
+    return run
 
 
-def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            codes, offsets, held, ids = _opened(lambda c: batch.column(c)[row])
-            before, word, own, _ = block_pairs(codes, offsets, held, len(ids))
-            for a in range(0, len(own), BATCH_ROWS):
-                part = slice(a, a + BATCH_ROWS)
-                size = len(own[part])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[before[part]]), pa.array(ids[word[part]]),
-                     pa.array(np.full(size, batch.column("block")[row].as_py())), pa.array(np.arange(a, a + size)),
-                     pa.array(own[part])], names=["before", "word", "block", "place", "own"])
+def _value(table: pa.Table | pa.RecordBatch, column: str):
+    return table.column(column)[0].as_py()
 
 
-def _seated(discount: float, exchange: int):
-    """Replace tables by those after some sweeps, and add their mean to ``total`` once burnt in.
+def _received(answers: pa.Table) -> list[np.ndarray]:
+    """Columns of all answers, one sender after another."""
+    return [np.concatenate(c) for c in zip(*map(unpacked, replies(answers)), strict=True)]
 
-    Rows have customers, the parent's probability ``base`` of the dish, and ``others``, the restaurant's tables
-    with other dishes at the last exchange.
-    """
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([exchange, TaskContext.get().partitionId()])
-        for batch in batches:
-            get = lambda c: batch.column(c).to_numpy().astype(np.float64)
-            customers, base, others = get("customers"), get("base"), get("others")
-            draws = [seat(customers, base, others, discount, rng) for _ in range(EXCHANGE)]
-            total = get("total") + (np.mean(draws, axis=0) if exchange * EXCHANGE >= BURN_IN else 0)
-            yield batch.drop_columns(["base", "others", "total", "tables"]).append_column("tables", pa.array(draws[-1])) \
-                .append_column("total", pa.array(total))
+
+def _ask_words(bits: int):
+    """Deal a block's words and their learned occurrences to ranges of hashes."""
+    def use(block: pa.RecordBatch) -> pa.Table:
+        steps, counts = unpacked(_value(block, "words"))
+        ids = np.cumsum(steps.view(np.uint64))
+        return _messages([(part, _value(block, "block"), packed(gaps(ids[at]), counts[at])) for part, at in cut(ids, bits)])
+    return use
+
+
+def _merged(group: pa.Table) -> tuple[list[int], np.ndarray, np.ndarray, list[np.ndarray]]:
+    """(blocks that ask, distinct keys, summed counts, places of each block's keys among them)."""
+    asked = [unpacked(q) for q in group["answer"].to_pylist()]
+    keys, place = np.unique(np.concatenate([np.cumsum(k) for k, _ in asked]), return_inverse=True)
+    n = np.bincount(place, np.concatenate([c for _, c in asked]), len(keys)).astype(np.int64)
+    return group["part"].to_pylist(), keys, n, np.split(place, np.cumsum([len(k) for k, _ in asked])[:-1])
+
+
+def _number_words(bits: int):
+    """Number the learned words of a range from 1, with the range as last bits; other words get 0."""
+    def run(group: pa.Table) -> pa.Table:
+        part = _value(group, "block")
+        blocks, _, n, places = _merged(group)
+        number = np.where(n > 0, (np.cumsum(n > 0) << bits) + part, 0)
+        if number.max(initial=0) >= 1 << 31:
+            raise OverflowError("too many different words for 31-bit numbers")
+        return _messages([(block, part, packed(number[at], n[at])) for block, at in zip(blocks, places, strict=True)]
+                         + [(part, SELF, packed(n[n > 0]))])
     return run
 
 
-def _with_moved(words: DataFrame, pairs: DataFrame, tables: str) -> DataFrame:
-    """Add to each word its customers in the restaurant of all words and the tables of its own restaurant.
+def block_pairs(codes: np.ndarray, number: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sorted distinct pairs of numbered words, learned occurrences of each, the pair of every token).
 
-    Pairs seen once have one table each, so that only the others make these differ from the word's count.
+    A pair has the number of the word before in its upper half. All pairs with an unknown word are pair 0.
     """
-    for key, name in (("word", "customers"), ("before", "opened")):
-        moved = pairs.groupBy(F.col(key).alias("id")).agg(F.sum(F.col(tables) - F.col("n")).alias("moved"))
-        words = words.join(moved, "id", "left").withColumn(name, F.col("n") + F.coalesce("moved", F.lit(0.0))).drop("moved")
-    return words
+    word = number[codes]
+    before = np.append(word[-1:], word[:-1])
+    pairs, place = np.unique(np.where((word > 0) & (before > 0), before << 32 | word, 0), return_inverse=True)
+    return pairs, np.bincount(place[learned], minlength=len(pairs)), place
+
 
+def _dealt(pairs: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(range, places of its pairs in ascending order) of all known pairs, spread evenly."""
+    known = np.flatnonzero(pairs)
+    of = mix(pairs[known].view(np.uint64)) >> np.uint64(64 - bits) if bits else np.zeros(len(known), np.uint64)
+    order = np.argsort(of, kind="stable")
+    edges = np.flatnonzero(np.diff(of[order], prepend=np.uint64(1 << 63)))
+    return ((int(of[at[0]]), known[at]) for at in np.split(order, edges[1:]) if len(at))
 
-def _learn(blocks: DataFrame, repeated: DataFrame) -> tuple[dict, DataFrame, DataFrame]:
-    """(totals and discounts, learned words, learned pairs seen more than once) after sampling.
 
-    Words have n, their probability ``base`` in the restaurant of all words and the tables ``opened`` in their
-    own; pairs have n and tables.
+def _opened(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(codes, words of each text, whether each word is learned) of a block."""
+    codes, sizes = unpacked(_value(block, "codes"))
+    return codes, sizes, ~np.repeat(np.array(_value(block, "held_out"), bool), sizes)
+
+
+def _ask_pairs(bits: int):
+    def use(block: pa.Table, answers: pa.Table) -> pa.Table:
+        codes, _, learned = _opened(block)
+        pairs, own, _ = block_pairs(codes, _received(answers)[0], learned)
+        return _messages([(part, _value(block, "block"), packed(gaps(pairs[at]), own[at])) for part, at in _dealt(pairs, bits)])
+    return use
+
+
+def _count_pairs(group: pa.Table) -> pa.Table:
+    """Keep the pairs of a range that are learned more than once or that another block asks for.
+
+    Each block is to be told about those of its pairs that are kept: the range notes which, and their places.
     """
-    words = stored(blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
-                   .select(F.col("w.words").alias("id"), F.col("w.counts").alias("n")).where("n > 0")
-                   .groupBy("id").agg(F.sum("n").alias("n"))
-                   .selectExpr("id", "n", "1D tables", "0D total", "0D guests"), "vocabulary")
-    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    pairs = repeated.where("first AND n > 1").selectExpr("before", "word", "n", "1D tables", "0D total")
-    more, twice = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 2)).first()
-    model = {"tokens": tokens, "types": types, "discount": discount_of(tokens - more, twice)}
-    tables, samples = float(types), (SWEEPS - BURN_IN) // EXCHANGE
+    part = _value(group, "block")
+    blocks, pairs, n, places = _merged(group)
+    kept = (n > 1) | (n > 0) & (np.bincount(np.concatenate(places), minlength=len(pairs)) > 1)
+    rank = np.cumsum(kept) - 1
+    return _messages([(part, block, packed(np.array([len(at)]), np.packbits(kept[at]), gaps(rank[at[kept[at]]])))
+                      for block, at in zip(blocks, places, strict=True)] + [(part, SELF, packed(gaps(pairs[kept]), n[kept]))])
+
+
+_WORDS = "block long, words binary, n long, types long, customers long, once long, twice long, tables long, guests long, total long"
+
+
+def _words_row(block: int, n, customers, opened, tables, total, guests) -> pa.Table:
+    """The words of a range: occurrences, customers among all words, tables of the own restaurant, tables among all
+    words, and sums of tables and customers over the samples."""
+    sums = {"n": n.sum(), "types": len(n), "customers": customers.sum(), "once": (customers == 1).sum(),
+            "twice": (customers == 2).sum(), "tables": tables.sum(), "guests": guests.sum(), "total": total.sum()}
+    return pa.table({"block": [block], "words": pa.array([packed(n, customers, opened, tables, total, guests)], pa.binary()),
+                     **{name: pa.array([int(x)], pa.int64()) for name, x in sums.items()}})
+
+
+def _first_words(row: pa.RecordBatch) -> pa.Table:
+    n, = unpacked(_value(row, "answer"))
+    return _words_row(_value(row, "block"), n, n, n, np.ones_like(n), np.zeros_like(n), np.zeros_like(n))
+
 
-    def chance(customers: str, seats: str, of: float, guests: float):
-        floor = (STRENGTH + discount * of) / (types + 1)
-        return floor / (STRENGTH + guests), (F.col(customers) - discount * F.col(seats) + floor) / (STRENGTH + guests)
+_PAIRS = "block long, pairs binary, more long, twice long"
 
+
+def _pairs_row(block: int, pairs, n, tables, total) -> pa.Table:
+    return pa.table({"block": [block], "pairs": pa.array([packed(gaps(pairs), n, tables, total)], pa.binary()),
+                     "more": pa.array([int(n[n > 1].sum())], pa.int64()), "twice": pa.array([int((n == 2).sum())], pa.int64())})
+
+
+def _first_pairs(row: pa.RecordBatch) -> pa.Table:
+    steps, n = unpacked(_value(row, "answer"))
+    return _pairs_row(_value(row, "block"), np.cumsum(steps), n, np.ones_like(n), np.zeros_like(n))
+
+
+def _words_of(pairs: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sorted places of all words in pairs, range first; the word before and the word of each pair among them)."""
+    words = np.concatenate([pairs >> 32, pairs & 0xFFFFFFFF])
+    words, place = np.unique((words & ((1 << bits) - 1)) << 32 | (words >> bits) - 1, return_inverse=True)
+    return words, place[:len(pairs)], place[len(pairs):]
+
+
+def _report(bits: int, samples: int):
+    """Tell ranges of words how many fewer tables than customers their words have, summed over ``samples`` if any."""
+    def use(row: pa.RecordBatch) -> pa.Table:
+        steps, n, tables, total = unpacked(_value(row, "pairs"))
+        again, fewer = n > 1, samples * n - total if samples else n - tables
+        words, before, word = _words_of(np.cumsum(steps)[again], bits)
+        by_word, by_before = (np.bincount(p, fewer[again], len(words)).astype(np.int64) for p in (word, before))
+        edges = np.flatnonzero(np.diff(words >> 32, prepend=-1))
+        return _messages([(int(words[at[0]] >> 32), _value(row, "block"), packed(gaps(words[at] & 0xFFFFFFFF), by_word[at], by_before[at]))
+                          for at in np.split(np.arange(len(words)), edges[1:]) if len(at)])
+    return use
+
+
+def _with_customers(samples: int, kept: bool):
+    """Count customers among all words and tables of each word's restaurant from the reports of all pairs."""
+    def use(words: pa.Table, reports: pa.Table) -> pa.Table:
+        n, _, _, tables, total, guests = unpacked(_value(words, "words"))
+        customers, opened = n * max(samples, 1), n * max(samples, 1)
+        for steps, by_word, by_before in map(unpacked, replies(reports)):
+            at = np.cumsum(steps)
+            customers[at] -= by_word
+            opened[at] -= by_before
+        return _words_row(_value(words, "block"), n, customers, opened, tables, total, guests + customers if kept else guests)
+    return use
+
+
+def _seat_words(discount: float, types: int, all_tables: int, exchange: int):
+    def use(row: pa.RecordBatch) -> pa.Table:
+        n, customers, opened, tables, total, guests = unpacked(_value(row, "words"))
+        rng = np.random.default_rng([exchange, 0, _value(row, "block")])
+        draws = [seat(customers, np.full(len(n), 1 / (types + 1)), all_tables - tables, discount, rng) for _ in range(EXCHANGE)]
+        total = total + (np.sum(draws, axis=0).astype(np.int64) if exchange * EXCHANGE >= BURN_IN else 0)
+        return _words_row(_value(row, "block"), n, customers, opened, draws[-1].astype(np.int64), total, guests)
+    return use
+
+
+def _tell_pairs(words: pa.Table, reports: pa.Table) -> pa.Table:
+    """Answer each range of pairs with customers, tables and opened tables of the words that it reported."""
+    _, customers, opened, tables, _, _ = unpacked(_value(words, "words"))
+    places = [(sender, np.cumsum(unpacked(report)[0])) for sender, report in
+              zip(reports["part"].to_pylist(), reports["answer"].to_pylist(), strict=True)]
+    return _messages([(sender, _value(words, "block"), packed(customers[at], tables[at], opened[at])) for sender, at in places])
+
+
+def _seat_pairs(discount: float, chance: Callable, bits: int, exchange: int):
+    def use(row: pa.Table, answers: pa.Table) -> pa.Table:
+        steps, n, tables, total = unpacked(_value(row, "pairs"))
+        pairs, again, sampled = np.cumsum(steps), n > 1, exchange * EXCHANGE >= BURN_IN
+        if again.any():
+            _, before, word = _words_of(pairs[again], bits)
+            customers, seats, opened = _received(answers)
+            rng = np.random.default_rng([exchange, 1, _value(row, "block")])
+            base, others = chance(customers, seats)[word], opened[before] - tables[again]
+            draws = [seat(n[again], base, others, discount, rng) for _ in range(EXCHANGE)]
+            tables[again] = draws[-1]
+            total[again] += np.sum(draws, axis=0).astype(np.int64) if sampled else 0
+        total[~again] += EXCHANGE if sampled else 0
+        return _pairs_row(_value(row, "block"), pairs, n, tables, total)
+    return use
+
+
+def _sums(table: DataFrame, *columns: str) -> list[int]:
+    return list(table.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in columns]).first())
+
+
+def _chance(types: int, discount: float, tables: float, guests: float):
+    """Probability of words in the restaurant of all words, given their customers and tables there."""
+    floor = (STRENGTH + discount * tables) / (types + 1)
+    return lambda customers, seats: (customers - discount * seats + floor) / (STRENGTH + guests)
+
+
+def _learn(words: DataFrame, pairs: DataFrame, bits: int, total: int) -> tuple[dict, DataFrame, DataFrame]:
+    """(totals and discounts, ranges of words, ranges of pairs) after sampling."""
+    tokens, types = _sums(words, "n", "types")
+    more, twice = _sums(pairs, "more", "twice")
+    model = {"tokens": tokens, "types": types, "discount": discount_of(tokens - more, twice)}
+    tables = types
     for exchange in range(SWEEPS // EXCHANGE):
-        words = stored(_with_moved(words, pairs, "tables"), "word_customers")
-        guests, once, twice = words.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count_if(F.col("customers") == 1),
-                                        F.count_if(F.col("customers") == 2)).first()
+        reports = pairs.select("block", "pairs").mapInArrow(_mapped(_report(bits, 0)), MESSAGE)
+        words = stored_blocks(with_replies(words, reports, _with_customers(0, exchange * EXCHANGE >= BURN_IN), _WORDS),
+                              "word_customers", total)
+        guests, once, twice = _sums(words, "customers", "once", "twice")
         discount = discount_of(once, twice)
-        kept = F.col("customers") if exchange * EXCHANGE >= BURN_IN else F.lit(0.0)
-        words = stored(words.withColumn("guests", F.col("guests") + kept)
-                       .select("id", "n", "guests", "opened", "customers", "tables", "total", F.lit(1 / (types + 1)).alias("base"),
-                               (F.lit(tables) - F.col("tables")).alias("others"))
-                       .mapInArrow(_seated(discount, exchange), "id long, n long, guests double, opened double, "
-                                                                "customers double, tables double, total double"), "seated_words")
-        tables = words.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-        base = chance("customers", "tables", tables, guests)[1]
-        pairs = stored(pairs.join(words.select(F.col("id").alias("word"), base.alias("base")), "word")
-                       .join(words.select(F.col("id").alias("before"), "opened"), "before")
-                       .select("before", "word", "n", F.col("n").alias("customers"), "tables", "total", "base",
-                               (F.col("opened") - F.col("tables")).alias("others"))
-                       .mapInArrow(_seated(model["discount"], exchange), "before long, word long, n long, customers long, "
-                                                                         "tables double, total double")
-                       .drop("customers"), "seated_pairs")
-        words = words.drop("opened", "customers")
-    pairs = pairs.select("before", "word", "n", (F.col("total") / samples).alias("tables"))
-    words = words.select("id", "n", (F.col("guests") / samples).alias("guests"), (F.col("total") / samples).alias("seats"))
-    guests, tables = words.agg(F.coalesce(F.sum("guests"), F.lit(0.0)), F.coalesce(F.sum("seats"), F.lit(0.0))).first()
-    model["unknown"], base = chance("guests", "seats", tables, guests)
-    return model, _with_moved(words, pairs, "tables").select("id", "n", base.alias("base"), "opened"), pairs
+        words = stored_blocks(words.mapInArrow(_mapped(_seat_words(discount, types, tables, exchange)), _WORDS), "seated_words", total)
+        tables, = _sums(words, "tables")
+        pairs = stored_blocks(with_replies(pairs, with_replies(words, reports, _tell_pairs, MESSAGE),
+                                           _seat_pairs(model["discount"], _chance(types, discount, tables, guests), bits, exchange),
+                                           _PAIRS), "seated_pairs", total)
+    samples = SWEEPS - BURN_IN
+    reports = pairs.select("block", "pairs").mapInArrow(_mapped(_report(bits, samples)), MESSAGE)
+    words = stored_blocks(with_replies(words, reports, _with_customers(samples, False), _WORDS), "learned_words", total)
+    guests, tables = _sums(words, "guests", "total")
+    exchanges = samples // EXCHANGE  # customers are counted once in each
+    return model | {"chance": (types, discount, tables / samples, guests / exchanges)}, words, pairs
+
+
+def _tell_words(bits: int):
+    """Tell each block about its words: number, occurrences, and sums over the samples of customers, tables and opened tables."""
+    def use(words: pa.Table, asked: pa.Table) -> pa.Table:
+        _, _, opened, _, total, guests = (np.append(c, 0) for c in unpacked(_value(words, "words")))
+        out = []
+        for block, data in zip(asked["part"].to_pylist(), asked["answer"].to_pylist(), strict=True):
+            number, n = unpacked(data)
+            at = (number >> bits) - 1  # the zero at the end is for unknown words
+            at[number == 0] = -1
+            out.append((block, _value(words, "block"), packed(number, n, guests[at], total[at], opened[at])))
+        return _messages(out)
+    return use
+
+
+def _tell_blocks(pairs: pa.Table, noted: pa.Table) -> pa.Table:
+    """Tell each block which of its pairs in this range were kept, their occurrences and tables, summed over the samples."""
+    _, n, _, total = unpacked(_value(pairs, "pairs"))
+    out = []
+    for block, data in zip(noted["part"].to_pylist(), noted["answer"].to_pylist(), strict=True):
+        size, kept, steps = unpacked(data)
+        at = np.cumsum(steps)
+        out.append((block, _value(pairs, "block"), packed(size, kept, n[at], total[at])))
+    return _messages(out)
 
 
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def _scored(model: dict):
-    def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        get = lambda c: block.column(c)[0]
-        codes, offsets, held, ids = _opened(get)
-        before, word, own, place = block_pairs(codes, offsets, held, len(ids))
-        at, is_pair = known.column("place").to_numpy(), known.column("pair").to_numpy()
-        count, x, y = (known.column(c).to_numpy() for c in ("n", "x", "y"))
-        n, base, opened = np.zeros(len(ids)), np.full(len(ids), model["unknown"]), np.zeros(len(ids))
-        n[at[~is_pair]], base[at[~is_pair]], opened[at[~is_pair]] = count[~is_pair], x[~is_pair], y[~is_pair]
-        # Pairs that don't come back occur here alone, once at most.
+def _scored(model: dict, bits: int):
+    def use(block: pa.Table, known: pa.Table) -> pa.Table:
+        of_pairs, samples = known["pairs"], SWEEPS - BURN_IN
+        number, n, guests, seats, opened = _received(known.filter(pc.invert(of_pairs)))
+        codes, sizes, learned = _opened(block)
+        pairs, own, place = block_pairs(codes, number, learned)
+        # Pairs that were not kept occur here alone, once at most.
         customers, tables = own.astype(np.float64), own.astype(np.float64)
-        customers[at[is_pair]], tables[at[is_pair]] = count[is_pair], x[is_pair]
-        discount = model["discount"]
-        score = np.log10((customers - discount * tables + (STRENGTH + discount * opened[before]) * base[word])
-                         / (STRENGTH + n[before]))
+        for (_, at), data in zip(_dealt(pairs, bits), replies(known.filter(of_pairs)), strict=True):
+            size, kept, count, total = unpacked(data)
+            at = at[np.unpackbits(kept.astype(np.uint8), count=size[0]).astype(bool)]
+            customers[at], tables[at] = count, total / samples
+        base = _chance(*model["chance"])(guests * EXCHANGE / samples, seats / samples)
+        before, discount = np.append(codes[-1:], codes[:-1]), model["discount"]
+        score = np.log10(((customers - discount * tables)[place] + (STRENGTH + discount * opened / samples)[before] * base[codes])
+                         / (STRENGTH + n)[before])
         plain = np.log10((n + 0.5) / (model["tokens"] + 0.5 * (model["types"] + 1)))
-        sums = [np.add.reduceat(v, offsets[:-1]) for v in ((n > 0).astype(np.int64)[codes], plain[codes], score[place])]
-        return pa.table({"doc_id": get("doc_ids").values, "held_out": get("held_out").values, "n_tokens": np.diff(offsets),
+        starts = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(v, starts) for v in ((n > 0).astype(np.int64)[codes], plain[codes], score)]
+        return pa.table({"doc_id": _value(block, "doc_ids"), "held_out": _value(block, "held_out"), "n_tokens": sizes,
                          "n_known": sums[0], "base_score": sums[1], "score": sums[2]})
-    return run
+    return use
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -215,19 +376,21 @@ def score_texts(documents: DataFrame) -> DataFrame:
     base_score (log10 under smoothed word frequencies) and score (log10 under the model). A null or empty
     text is an end alone. Repeated rows count and are returned as often as they occur.
     """
-    blocks = stored(documents.select("doc_id", "text", "held_out").mapInArrow(_blocks, _BLOCK), "text_blocks")
-    same = Window.partitionBy("before", "word")
-    repeated = stored(blocks.select("block", "offsets", "codes", "held_out", "words")
-                      .mapInArrow(_pairs, "before long, word long, block long, place long, own long")
-                      .withColumn("n", F.sum("own").over(same)).withColumn("first", F.min("block").over(same) == F.col("block"))
-                      .where("n > 1 OR n > own").drop("own"), "word_pairs")
-    model, words, pairs = _learn(blocks, repeated)
-    places = blocks.select("block", F.posexplode("words").alias("place", "id"))
-    known = (places.join(words, "id")
-             .selectExpr("block home", "cast(place as long) place", "false pair", "cast(n as double) n", "base x", "opened y")
-             .union(repeated.join(pairs.drop("n"), ["before", "word"], "left")
-                    .selectExpr("block", "place", "true", "cast(n as double)", "coalesce(tables, 1D)", "0D")))
-    return (blocks.drop("counts").groupBy("block").cogroup(known.groupBy("home")).applyInArrow(_scored(model), _SCORES)
+    total = text_bytes(documents)
+    bits = range_bits(total)
+    blocks = stored_blocks(documents.select("doc_id", "text", "held_out").mapInArrow(_blocks, _BLOCK), "text_blocks", total)
+    numbered = stored(blocks.select("block", "words").mapInArrow(_mapped(_ask_words(bits)), MESSAGE)
+                      .groupBy("block").applyInArrow(_number_words(bits), MESSAGE), "numbered_words")
+    own, told = F.col("part") == SELF, F.col("part") != SELF
+    texts = blocks.drop("words")
+    noted = stored(with_replies(texts.drop("doc_ids"), numbered.where(told), _ask_pairs(bits), MESSAGE)
+                   .groupBy("block").applyInArrow(_count_pairs, MESSAGE), "word_pairs")
+    model, words, pairs = _learn(stored_blocks(numbered.where(own).mapInArrow(_mapped(_first_words), _WORDS), "words", total),
+                                 stored_blocks(noted.where(own).mapInArrow(_mapped(_first_pairs), _PAIRS), "pairs", total), bits, total)
+    asked = numbered.where(told).select(F.col("part").alias("block"), F.col("block").alias("part"), "answer")
+    known = (with_replies(words, asked, _tell_words(bits), MESSAGE).withColumn("pairs", F.lit(False))
+             .union(with_replies(pairs, noted.where(told), _tell_blocks, MESSAGE).withColumn("pairs", F.lit(True))))
+    return (with_replies(texts, known, _scored(model, bits), _SCORES)
             .withColumn("train_tokens", F.lit(model["tokens"]).cast("long")))
 
 

@@ -5,7 +5,9 @@ import math
 import os
 import random
 import zlib
+from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -14,6 +16,7 @@ from tokenizers import Tokenizer, models
 
 from hirelens.llm.components import connected_components
 from hirelens.llm.decontamination import benchmark_leaks
+from hirelens.llm.exchange import gaps, packed, unpacked
 from hirelens.llm.language_model import score_texts
 from hirelens.llm.languages import identify, learn_languages
 from hirelens.llm.license_texts import LICENSES
@@ -22,6 +25,7 @@ from hirelens.llm.near_duplicates import near_duplicate_groups
 from hirelens.llm.packing import TOKENIZER_FILE, pack_documents
 from hirelens.llm.token_counts import VOCABULARY_FILE, PieceCounter, count_tokens, read_vocabulary
 from hirelens.llm.toxicity import LevenshteinAutomaton, Lexicon, abuse, learn_toxicity, score_toxicity, split_stems
+from hirelens.session import shared_dir
 
 SCHEMA = "doc_id long, text string, fingerprint int, clusters string, word string"
 
@@ -213,6 +217,24 @@ def test_language_model_learns_what_follows_rare_words(spark):
     assert got[1000].score > got[1001].score + 3
 
 
+def test_language_model_keeps_its_work_tables_small(spark):
+    # 2,000 made-up words in random order, twice: nearly every pair of neighbours is different and learned twice.
+    rng = random.Random(1)
+    texts = {i: " ".join(f"w{rng.randrange(2000)}" for _ in range(1000)) for i in range(100)}
+    rows = frame(spark, texts | {i + 100: t for i, t in texts.items()}).withColumn("held_out", F.lit(False))
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = size()
+    assert score_texts(rows).count() == 200
+    assert size() - before < 2 * 2 * sum(map(len, texts.values()))
+
+
+def test_packed_numbers_come_back():
+    columns = [np.array([0, 255, 256, 1 << 40]), np.array([], np.int64), np.zeros(3, np.int64)]
+    assert [c.tolist() for c in unpacked(packed(*columns))] == [c.tolist() for c in columns]
+    assert np.cumsum(gaps(np.array([3, 5, 9]))).tolist() == [3, 5, 9]
+
+
 def test_licences_that_differ_in_a_version_are_both_found(spark):
     short = "\nLicensed under the GNU General Public License, version {}.\n"
     long = LICENSES["GPL-2.0"][1], LICENSES["GPL-3.0"][1]
