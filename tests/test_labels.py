@@ -1,6 +1,7 @@
 """Labelling: exact sample and split sizes, partition independence, CSV round trip."""
 
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,16 @@ def test_training_set_fails_without_overlap(spark):
         lab.training_set(labels, postings)
 
 
+def test_training_set_computes_postings_once(spark):
+    labels = spark.createDataFrame([("yes", "t", "l", "d", "other")], LABELS)
+    # Each computation of these made-up postings gives other descriptions.
+    now = F.udf(lambda: str(time.time_ns())).asNondeterministic()
+    postings = spark.range(1).select(F.lit("yes").alias("posting_id"), F.lit("t").alias("title"), F.lit("l").alias("location"),
+                                     now().alias("description"))
+    rows = lab.training_set(labels, postings)
+    assert rows.select("*").collect() == rows.select("*").collect()
+
+
 def test_prepare_label_set_uses_rule_labels(spark, small_dir):
     out = labelling.prepare_label_set(spark, small_dir, n=40)
     assert out.count() == min(40, inputs.staged(spark, small_dir).count())
