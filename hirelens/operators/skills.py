@@ -8,8 +8,8 @@ and "python3" contain neither "sql" nor "python".
 The rule has a token form that makes matching cheap.  Split the text into
 its maximal runs of ``[a-z0-9]``: a phrase that is itself one such run
 ("python", "sql", "r") occurs exactly when it is one of the text's tokens,
-so all such phrases are found at once by a hash-based ``array_intersect``
-with the posting's distinct tokens.  Any other phrase ("power bi", "c++",
+so all such phrases are found at once by looking the posting's tokens up in
+a hash set of the taxonomy.  Any other phrase ("power bi", "c++",
 ".net") contains an anchor, its longest letter-digit run, which must then
 also be a token of the text; only phrases whose anchor is present are
 searched for, and only those found are checked with their boundary regex.
@@ -103,22 +103,21 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _sql_array(values) -> str:
-    return "array(" + ", ".join(_sql_string(v) for v in values) + ")"
+def _sql_list(values) -> str:
+    return ", ".join(_sql_string(v) for v in values)
 
 
-def inline_skill_hits(text_col: str, tokens_col: str, present_col: str, skills) -> Column:
+def inline_skill_hits(text_col: str, known_col: str, skills) -> Column:
     """Array of the distinct ``skills`` found, as one literal expression.
 
-    ``text_col`` holds the searched text, ``tokens_col`` its ``text_tokens``
-    and ``present_col`` the anchors found among them (``present_anchors``).
+    ``text_col`` holds the searched text and ``known_col`` its ``known_tokens``.
     """
     skills = sorted(set(skills))
     single = [s for s in skills if is_single_token(s)]
     other = [s for s in skills if not is_single_token(s)]
     parts = []
     if single:
-        parts.append(f"array_intersect({tokens_col}, {_sql_array(single)})")
+        parts.append(f"filter({known_col}, t -> t IN ({_sql_list(single)}))")
     if other:
         tests = []
         for s in other:
@@ -126,7 +125,7 @@ def inline_skill_hits(text_col: str, tokens_col: str, present_col: str, skills)
             # A plain search is many times faster than the regex and rules out nearly all texts.
             gate = f"contains({text_col}, {_sql_string(s)})"
             if a:
-                gate = f"array_contains({present_col}, {_sql_string(a)}) AND {gate}"
+                gate = f"array_contains({known_col}, {_sql_string(a)}) AND {gate}"
             tests.append(f"IF({gate} AND {text_col} RLIKE {_sql_string(phrase_pattern(s))}, "
                          f"{_sql_string(s)}, NULL)")
         parts.append(f"array_compact(array({', '.join(tests)}))")
@@ -135,13 +134,16 @@ def inline_skill_hits(text_col: str, tokens_col: str, present_col: str, skills)
     return F.expr(parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})")
 
 
-def present_anchors(tokens_col: str, skills) -> Column:
-    """Anchors of the multi-token ``skills`` that occur among the tokens."""
-    anchors = sorted({phrase_anchor(s) for s in set(skills)
-                      if not is_single_token(s) and phrase_anchor(s)})
-    if not anchors:
+def known_tokens(text: Column, skills) -> Column:
+    """Distinct tokens of a lower-cased text that are one of the ``skills`` or the anchor of one.
+
+    Each token is looked up in a set that Spark builds once. ``array_intersect`` would build one of the whole
+    taxonomy for every text.
+    """
+    known = sorted({phrase_anchor(s) for s in skills} - {None})
+    if not known:
         return F.array().cast("array<string>")
-    return F.expr(f"array_intersect({tokens_col}, {_sql_array(anchors)})")
+    return F.array_distinct(F.filter(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda t: t.isin(known)))
 
 
 def _collect_bounded(phrases: DataFrame, limit: int) -> list[tuple[str, str]] | None:
@@ -206,9 +208,8 @@ def _inline_hits(postings: DataFrame, inline: list[tuple[str, str]], carry, titl
     text = searched_text(F.col(title_col), F.col(description_col))
     skills = [s for _, s in inline]
     return (postings.select("job_id", *carry, text.alias("_text"))
-            .withColumn("_tokens", text_tokens(F.col("_text")))
-            .withColumn("_present", present_anchors("_tokens", skills))
-            .withColumn("skills", inline_skill_hits("_text", "_tokens", "_present", skills)))
+            .withColumn("_known", known_tokens(F.col("_text"), skills))
+            .withColumn("skills", inline_skill_hits("_text", "_known", skills)))
 
 
 def _anchored_mentions(postings: DataFrame, phrases: DataFrame, carry, title_col: str,

@@ -112,3 +112,9 @@ def test_texts_without_the_phrase_are_not_searched_by_regex(spark, phrases):
     posts = spark.createDataFrame([("a", "", "power and bi")], "job_id string, title string, description_full string")
     plan = skill_mentions(posts, phrases, method="inline")._jdf.queryExecution().optimizedPlan().toString()
     assert "Contains(_text" in plan and plan.index("Contains(_text") < plan.index("RLIKE(_text")
+
+
+def test_tokens_are_looked_up_in_a_set_that_is_not_built_for_every_text(spark, phrases):
+    posts = spark.createDataFrame([("a", "", "python, sql")], "job_id string, title string, description_full string")
+    plan = skill_mentions(posts, phrases, method="inline")._jdf.queryExecution().optimizedPlan().toString()
+    assert "INSET" in plan and "array_intersect" not in plan
